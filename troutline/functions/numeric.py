@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 from troutline.functions.text import col_
 
 
+# Computed doubles are first snapped to this many decimals, so a value that is
+# a tie in decimal (a mean of 7.1 and 7.2 is 7.15) rounds as a tie even when
+# binary arithmetic left it at 7.1499999999.
+SNAP_DIGITS = 9
+
+
 def round_half_even(c: str | Column, digits: int = 0) -> Column:
     """Round ties to even (banker's rounding), as base R's ``round`` does."""
-    return F.bround(col_(c), digits)
+    return F.bround(F.round(col_(c), SNAP_DIGITS), digits)
 
 
 def round_half_up(c: str | Column, digits: int = 0) -> Column:
     """Round halves away from zero."""
-    return F.round(col_(c), digits)
+    return F.round(F.round(col_(c), SNAP_DIGITS), digits)
 
 
 def round_to_multiple(c: str | Column, multiple: float) -> Column:
     """Nearest multiple of ``multiple``, ties to the even multiple."""
-    return F.bround(col_(c) / F.lit(multiple), 0) * F.lit(multiple)
+    return round_half_even(col_(c) / F.lit(multiple), 0) * F.lit(multiple)
 
 
 def row_mean(cols: list[str]) -> Column:

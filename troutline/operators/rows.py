@@ -49,3 +49,15 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number", pa
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One whole row per key: the smallest by ``order``, then by the other columns.
+
+    Written as ``min(struct(...))`` so Spark aggregates partially before the
+    shuffle: a key holding a large share of the rows never lands whole in one
+    task, unlike a window over that key.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    best = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest])

@@ -18,7 +18,9 @@ from troutline.functions.text import (
     squish,
     yes_no_flag,
 )
+from troutline.functions.numeric import round_half_even, round_to_multiple
 from troutline.functions.time import instant_as_utc_clock
+from troutline.operators.joins import left_join_nonnull
 from troutline.sources.sinks import write_csv_table
 from troutline.sources.tables import read_table
 from troutline.sources.versions import VersionedTable
@@ -85,11 +87,9 @@ def add_crossing_keys(assessments: DataFrame, xwalk: DataFrame) -> DataFrame:
     ``aggregated_crossings_id`` keeps a 10-digit reference and lifts shorter
     ones by 10^9 so they cannot collide with official IDs.
     """
-    joined = assessments.join(
-        xwalk,
-        assessments["my_crossing_reference"] == xwalk["external_crossing_reference"],
-        "left",
-    ).drop("external_crossing_reference")
+    joined = left_join_nonnull(
+        assessments, xwalk, ["my_crossing_reference"], ["external_crossing_reference"]
+    )
     ref = F.col("my_crossing_reference")
     official = F.coalesce(F.col("pscis_crossing_id"), F.col("stream_crossing_id"))
     ten_digits = (ref >= F.lit(1_000_000_000)) & (ref < F.lit(10_000_000_000))
@@ -237,7 +237,7 @@ def size_structures(
     wide_culvert = blocked & (w > 2) & (w <= 3.5) & (f > 5)
     fix = F.when(wide_culvert, F.lit(SS_CBS)).otherwise(fix)
     span = F.when(wide_culvert, F.lit(wide_culvert_span)).otherwise(span)
-    span = F.bround(span * 2.0, 0) / 2.0
+    span = round_to_multiple(span, 0.5)
     return df.withColumn("crossing_fix_code", fix).withColumn("recommended_diameter_or_span_meters", span.cast("double"))
 
 
@@ -331,13 +331,13 @@ def priced_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("stream_crossing_id").alias("_model_id"), *MODEL_ATTRIBUTES
     )
     df = size_structures(score_barriers(keyed_assessments(spark, tables_dir)))
-    df = df.join(model, df["official_id"] == model["_model_id"], "left").drop("_model_id")
+    df = left_join_nonnull(df, model, ["official_id"], ["_model_id"])
     df = df.join(F.broadcast(rates_frame(spark)), ["road_class", "road_surface"], "left")
     cost = (
         F.when(F.col("crossing_fix_code") == SS_CBS, F.col("culvert_rate"))
         .when(F.col("crossing_fix_code") == OBS, F.col("bridge_rate") * F.col("recommended_diameter_or_span_meters"))
     )
-    return df.withColumn("cost_est_1000s", F.bround(cost, 0)).drop("bridge_rate", "culvert_rate")
+    return df.withColumn("cost_est_1000s", round_half_even(cost, 0)).drop("bridge_rate", "culvert_rate")
 
 
 def replacement_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,7 +355,7 @@ def replacement_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _per_cost(km: Column, cost: Column, width: Column | None = None) -> Column:
     value = km * 1000.0 if width is None else km * 1000.0 * width * 0.5
-    return F.when(cost.isNotNull() & (cost != 0) & km.isNotNull(), F.bround(value / cost, 1))
+    return F.when(cost.isNotNull() & (cost != 0) & km.isNotNull(), round_half_even(value / cost, 1))
 
 
 def cost_benefit_phase1(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -609,8 +609,7 @@ def _with_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = latest_model(spark, tables_dir).select(
         F.col("stream_crossing_id").alias("_model_id"), "watershed_group_code"
     )
-    keyed = keyed_assessments(spark, tables_dir)
-    return keyed.join(model, keyed["official_id"] == model["_model_id"], "left").drop("_model_id")
+    return left_join_nonnull(keyed_assessments(spark, tables_dir), model, ["official_id"], ["_model_id"])
 
 
 def activity_counts_with_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

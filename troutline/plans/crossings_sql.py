@@ -69,7 +69,7 @@ z4 AS (SELECT *, CASE WHEN span1 < w + 4 AND w > 10 THEN span1 + w - 10 ELSE spa
 sz AS (
   SELECT *,
     CASE WHEN blk AND w > 2 AND w <= 3.5 AND fd > 5 THEN 'SS-CBS' ELSE fix0 END AS crossing_fix_code,
-    round_even(CASE WHEN blk AND w > 2 AND w <= 3.5 AND fd > 5 THEN 4.5 ELSE span2 END * 2, 0) / 2
+    round_even(round(CASE WHEN blk AND w > 2 AND w <= 3.5 AND fd > 5 THEN 4.5 ELSE span2 END * 2, 9), 0) / 2
       AS recommended_diameter_or_span_meters
   FROM z4)"""
 
@@ -137,9 +137,9 @@ _PRICED = f"""{_SIZED}, {_KEYED}, {_LATEST_MODEL}, {_RATES},
 p AS (
   SELECT k.*, rc.road_class, rc.road_surface, rc.st_network_km, rc.st_belowupstrbarriers_network_km,
          rc.watershed_group_code,
-         round_even(CASE WHEN k.crossing_fix_code = 'SS-CBS' THEN rates.culvert_rate
+         round_even(round(CASE WHEN k.crossing_fix_code = 'SS-CBS' THEN rates.culvert_rate
                          WHEN k.crossing_fix_code = 'OBS'
-                           THEN rates.bridge_rate * k.recommended_diameter_or_span_meters END::DOUBLE, 0)
+                           THEN rates.bridge_rate * k.recommended_diameter_or_span_meters END::DOUBLE, 9), 0)
            AS cost_est_1000s
   FROM k LEFT JOIN rc ON k.official_id = rc.stream_crossing_id
   LEFT JOIN rates ON rc.road_class = rates.road_class AND rc.road_surface = rates.road_surface)"""
@@ -157,11 +157,11 @@ q AS (SELECT *, cost_est_1000s AS c, downstream_channel_width_meters AS w FROM p
       WHERE source LIKE 'pscis_phase1%' AND barrier_result IN ('Barrier', 'Potential'))
 SELECT assessment_id, official_id, barrier_result, cost_est_1000s, st_network_km,
        st_belowupstrbarriers_network_km,
-       CASE WHEN c <> 0 THEN round_even(st_network_km * 1000 / c, 1) END AS gross_linear_m_per_1000,
-       CASE WHEN c <> 0 THEN round_even(st_network_km * 1000 * w * 0.5 / c, 1) END AS gross_area_m2_per_1000,
-       CASE WHEN c <> 0 THEN round_even(st_belowupstrbarriers_network_km * 1000 / c, 1) END
+       CASE WHEN c <> 0 THEN round_even(round(st_network_km * 1000 / c, 9), 1) END AS gross_linear_m_per_1000,
+       CASE WHEN c <> 0 THEN round_even(round(st_network_km * 1000 * w * 0.5 / c, 9), 1) END AS gross_area_m2_per_1000,
+       CASE WHEN c <> 0 THEN round_even(round(st_belowupstrbarriers_network_km * 1000 / c, 9), 1) END
          AS net_linear_m_per_1000,
-       CASE WHEN c <> 0 THEN round_even(st_belowupstrbarriers_network_km * 1000 * w * 0.5 / c, 1) END
+       CASE WHEN c <> 0 THEN round_even(round(st_belowupstrbarriers_network_km * 1000 * w * 0.5 / c, 9), 1) END
          AS net_area_m2_per_1000
 FROM q
 """
