@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troutline.operators.rows import bounded_broadcast
+from troutline.operators.stage import stage
 
 
 def polygon_edges(polygons: DataFrame, id_col: str, rings_col: str = "boundary") -> DataFrame:
@@ -96,7 +97,7 @@ def nearest_join(points: DataFrame, targets: DataFrame, point_id: str, target_id
     the block is more than one cell away. Points still unresolved move to the
     next, coarser level, until the cell spans all the data. Ties go to the
     smaller target id; points whose zone has no target get nulls. Each level
-    is checkpointed, so lineage stays short and a lost executor only costs
+    is staged in the checkpoint folder, so lineage stays short and a lost executor only costs
     the current level.
     """
     box = (
@@ -141,12 +142,12 @@ def nearest_join(points: DataFrame, targets: DataFrame, point_id: str, target_id
             .agg(F.min(F.struct(d.alias("d"), F.col(target_id).alias("t"))).alias("b"))
             .select(point_id, F.col("b.t").alias(target_id), F.col("b.d").alias("distance_m"))
             .where(F.col("distance_m") <= F.lit(cell))
-            .checkpoint()
+            .transform(stage)
         )
         resolved.append(best)
         if cell > extent:
             break
-        pending = pending.join(best.select(point_id), point_id, "left_anti").checkpoint()
+        pending = pending.join(best.select(point_id), point_id, "left_anti").transform(stage)
         if pending.isEmpty():
             break
         cell *= 2.0
