@@ -22,7 +22,7 @@ from troutline.functions.numeric import round_half_even, round_to_multiple
 from troutline.functions.time import instant_as_utc_clock
 from troutline.operators.joins import left_join_nonnull
 from troutline.sources.sinks import write_csv_table
-from troutline.sources.tables import read_table
+from troutline.sources.tables import CROSSING_ASSESSMENTS, read_table
 from troutline.sources.versions import VersionedTable
 from troutline.sources.workspace import job_dir
 
@@ -34,6 +34,7 @@ from troutline.sources.workspace import job_dir
 PHASE_OF_SOURCE = [("pscis_phase1", 1), ("pscis_phase2", 2), ("pscis_reassessments", 3)]
 
 BARRIER_STATUSES = ["BARRIER", "POTENTIAL"]
+CROSSING_ASSESSMENTS_COLUMNS = [f.name for f in CROSSING_ASSESSMENTS.fields]
 
 
 def phase_of_source(source: str | Column = "source") -> Column:

@@ -38,3 +38,10 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str | None = None) -> str
         return base
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{base}/{digest}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
