@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troutline.operators.joins import left_join_nonnull
-from troutline.operators.stage import stage
+from troutline.operators.stage import stage_counting
 
 MAX_ROUNDS = 64
 
@@ -52,11 +52,12 @@ def path_to_outlet(nodes: DataFrame, sums: dict[str, Column], maxes: dict[str, C
         F.lit(1).cast("long").alias("n_path"),
         *[expr.alias(name) for name, expr in sums.items()],
         *[expr.alias(name) for name, expr in maxes.items()],
-    ).transform(stage)
+    )
+    state, n_active = stage_counting(state, F.col("jump").isNotNull(), "paths")
     for _ in range(MAX_ROUNDS):
-        active = state.where(F.col("jump").isNotNull())
-        if active.isEmpty():
+        if n_active == 0:
             break
+        active = state.where(F.col("jump").isNotNull())
         look = state.select(
             F.col("segment_id").alias("_j"),
             F.col("jump").alias("_jump"),
@@ -72,7 +73,9 @@ def path_to_outlet(nodes: DataFrame, sums: dict[str, Column], maxes: dict[str, C
             *[(F.coalesce(F.col(c), F.lit(0.0)) + F.coalesce(F.col(f"_{c}"), F.lit(0.0))).alias(c) for c in sums],
             *[F.greatest(F.col(c), F.col(f"_{c}")).alias(c) for c in maxes],
         )
-        state = state.where(F.col("jump").isNull()).unionByName(step).transform(stage)
+        state, n_active = stage_counting(
+            state.where(F.col("jump").isNull()).unionByName(step), F.col("jump").isNotNull(), "paths"
+        )
     return state.drop("jump").withColumnRenamed("last", "outlet_id")
 
 
@@ -85,18 +88,21 @@ def nearest_marked_below(nodes: DataFrame, marked: Column) -> DataFrame:
         "segment_id",
         F.when(marked, F.lit(None).cast("long")).otherwise(F.col("parent")).alias("jump"),
         F.when(marked, F.col("segment_id")).alias("found"),
-    ).transform(stage)
+    )
+    state, n_active = stage_counting(state, F.col("jump").isNotNull(), "marked")
     for _ in range(MAX_ROUNDS):
-        active = state.where(F.col("jump").isNotNull())
-        if active.isEmpty():
+        if n_active == 0:
             break
+        active = state.where(F.col("jump").isNotNull())
         look = state.select(F.col("segment_id").alias("_j"), F.col("jump").alias("_jump"), F.col("found").alias("_found"))
         step = active.join(look, active["jump"] == look["_j"]).select(
             "segment_id",
             F.when(F.col("_found").isNotNull(), F.lit(None).cast("long")).otherwise(F.col("_jump")).alias("jump"),
             F.col("_found").alias("found"),
         )
-        state = state.where(F.col("jump").isNull()).unionByName(step).transform(stage)
+        state, n_active = stage_counting(
+            state.where(F.col("jump").isNull()).unionByName(step), F.col("jump").isNotNull(), "marked"
+        )
     return state.select("segment_id", F.col("found").alias("marked_below"))
 
 
@@ -109,11 +115,12 @@ def chain_below(tree: DataFrame, items: str, total: str) -> DataFrame:
     """
     state = tree.select(
         "node", F.col("up").alias("jump"), F.col(items).alias("chain"), F.col(total).alias("chain_total")
-    ).transform(stage)
+    )
+    state, n_active = stage_counting(state, F.col("jump").isNotNull(), "chain")
     for _ in range(MAX_ROUNDS):
-        active = state.where(F.col("jump").isNotNull())
-        if active.isEmpty():
+        if n_active == 0:
             break
+        active = state.where(F.col("jump").isNotNull())
         look = state.select(
             F.col("node").alias("_j"), F.col("jump").alias("_jump"), F.col("chain").alias("_chain"), F.col("chain_total").alias("_t")
         )
@@ -123,7 +130,9 @@ def chain_below(tree: DataFrame, items: str, total: str) -> DataFrame:
             F.concat(F.col("chain"), F.col("_chain")).alias("chain"),
             (F.col("chain_total") + F.col("_t")).alias("chain_total"),
         )
-        state = state.where(F.col("jump").isNull()).unionByName(step).transform(stage)
+        state, n_active = stage_counting(
+            state.where(F.col("jump").isNull()).unionByName(step), F.col("jump").isNotNull(), "chain"
+        )
     return state.drop("jump")
 
 
@@ -156,19 +165,21 @@ def euler_ranks(nodes: DataFrame) -> DataFrame:
     state = (
         down.unionByName(up)
         .withColumn("d", F.when(F.col("snode").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"))
-        .transform(stage)
     )
+    state, n_active = stage_counting(state, F.col("snode").isNotNull(), "tour")
     for _ in range(MAX_ROUNDS):
-        active = state.where(F.col("snode").isNotNull())
-        if active.isEmpty():
+        if n_active == 0:
             break
+        active = state.where(F.col("snode").isNotNull())
         look = state.select(
             F.col("node").alias("_n"), F.col("kind").alias("_k"), F.col("snode").alias("_sn"), F.col("skind").alias("_sk"), F.col("d").alias("_d")
         )
         step = active.join(look, (active["snode"] == look["_n"]) & (active["skind"] == look["_k"])).select(
             "node", "kind", F.col("_sn").alias("snode"), F.col("_sk").alias("skind"), (F.col("d") + F.col("_d")).alias("d")
         )
-        state = state.where(F.col("snode").isNull()).unionByName(step).transform(stage)
+        state, n_active = stage_counting(
+            state.where(F.col("snode").isNull()).unionByName(step), F.col("snode").isNotNull(), "tour"
+        )
     return state.groupBy(F.col("node").alias("segment_id")).agg(
         F.max(F.when(F.col("kind") == 0, F.col("d"))).alias("rank_down"),
         F.max(F.when(F.col("kind") == 1, F.col("d"))).alias("rank_up"),

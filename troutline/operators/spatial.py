@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troutline.operators.rows import bounded_broadcast
-from troutline.operators.stage import stage
+from troutline.operators.stage import stage, stage_counting
 
 
 def polygon_edges(polygons: DataFrame, id_col: str, rings_col: str = "boundary") -> DataFrame:
@@ -147,8 +147,10 @@ def nearest_join(points: DataFrame, targets: DataFrame, point_id: str, target_id
         resolved.append(best)
         if cell > extent:
             break
-        pending = pending.join(best.select(point_id), point_id, "left_anti").transform(stage)
-        if pending.isEmpty():
+        pending, n_pending = stage_counting(
+            pending.join(best.select(point_id), point_id, "left_anti"), F.lit(True), "pending"
+        )
+        if n_pending == 0:
             break
         cell *= 2.0
     out = resolved[0]

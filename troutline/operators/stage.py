@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from troutline.sources.workspace import checkpoint_root
 
@@ -22,3 +23,14 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     path = f"{checkpoint_root(spark)}/troutline/_stages/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stage_counting(df: DataFrame, condition: Column, label: str = "stage") -> tuple[DataFrame, int]:
+    """Stage ``df`` and count its rows matching ``condition`` in the same pass.
+
+    The count is an observed metric of the write itself, so an iterative
+    loop learns whether another round is needed without a second job.
+    """
+    obs = Observation(label)
+    staged = stage(df.observe(obs, F.count_if(condition).alias("n")), label)
+    return staged, int(obs.get["n"])
