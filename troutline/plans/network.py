@@ -24,7 +24,9 @@ from troutline.operators.network import (
     with_parent,
 )
 from troutline.plans.crossings import BARRIER_STATUSES, latest_model
-from troutline.sources.tables import read_table
+from troutline.sources.tables import read_table, table_path
+from troutline.sources.versions import VersionedTable
+from troutline.sources.workspace import input_fingerprint, job_dir
 
 # A segment blocks passage when it is this long (m) and steeper than the
 # species' access gradient, or has a fall higher than this (m).
@@ -73,6 +75,30 @@ def segment_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seg.join(paths, "segment_id")
 
 
+def stored_result(spark: SparkSession, tables_dir: str, name: str, inputs: list[str], build) -> DataFrame:
+    """Result of ``build()``, stored under the job workspace and reused while
+    the named input tables are unchanged (keyed by their fingerprint)."""
+    table = VersionedTable(spark, job_dir(spark, name, tables_dir))
+    version = "v" + input_fingerprint(spark, [table_path(tables_dir, t) for t in inputs])
+    if version not in table.versions():
+        table.commit(build(), version)
+    return table.read(version)
+
+
+def network_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream segments with parent, outlet, path aggregates and Euler-tour ranks.
+
+    This is the topology every network job needs; it is built once per
+    version of the segment table and stored.
+    """
+
+    def build() -> DataFrame:
+        p = segment_paths(spark, tables_dir)
+        return p.join(euler_ranks(p.select("segment_id", "parent")), "segment_id")
+
+    return stored_result(spark, tables_dir, "network_index", ["stream_segments"], build)
+
+
 def _accessible(thr: float) -> Column:
     steep_ok = F.coalesce(F.col("path_max_steep") <= F.lit(thr), F.col("path_max_steep").isNull())
     fall_ok = F.coalesce(F.col("path_max_fall") <= F.lit(BLOCKING_FALL_M), F.col("path_max_fall").isNull())
@@ -81,7 +107,7 @@ def _accessible(thr: float) -> Column:
 
 def segment_outlet_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outlet of every segment, and the segments and km below it."""
-    p = segment_paths(spark, tables_dir)
+    p = network_index(spark, tables_dir)
     return p.select(
         "segment_id",
         "outlet_id",
@@ -97,7 +123,7 @@ def accessible_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     the per-species expansion needs no join.
     """
     species = latest_thresholds(spark, tables_dir)
-    p = segment_paths(spark, tables_dir)
+    p = network_index(spark, tables_dir)
     g, w = F.col("gradient"), F.col("channel_width_m")
     steps, top = GRADIENT_CLASSES
     cls = F.when(g.isNull(), F.lit(None))
@@ -157,8 +183,7 @@ def _clean(c: Column) -> Column:
 
 def upstream_habitat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accessible steelhead km upstream of each crossing by gradient class, plus lake and wetland ha."""
-    p = _habitat_values(segment_paths(spark, tables_dir), _report_threshold(spark, tables_dir))
-    ranked = p.join(euler_ranks(p.select("segment_id", "parent")), "segment_id")
+    ranked = _habitat_values(network_index(spark, tables_dir), _report_threshold(spark, tables_dir))
     up = subtree_sums(ranked, HABITAT_COLUMNS)
     x = _model_crossings(spark, tables_dir)
     j = left_join_nonnull(x, up.withColumnRenamed("segment_id", "_sid"), ["segment_id"], ["_sid"])
@@ -176,8 +201,19 @@ def barrier_network(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     crossings on segments strictly upstream of ``s``; ``barrier_below`` is
     the nearest barrier segment strictly downstream.
     """
-    p = _habitat_values(segment_paths(spark, tables_dir), _report_threshold(spark, tables_dir))
     x = _model_crossings(spark, tables_dir)
+    seg = stored_result(
+        spark,
+        tables_dir,
+        "barrier_index",
+        ["stream_segments", "modelled_crossings", "species_thresholds"],
+        lambda: _build_barrier_network(spark, tables_dir, x),
+    )
+    return seg, x
+
+
+def _build_barrier_network(spark: SparkSession, tables_dir: str, x: DataFrame) -> DataFrame:
+    p = _habitat_values(network_index(spark, tables_dir), _report_threshold(spark, tables_dir))
     per_seg = (
         x.where(F.col("barrier_status").isin(*BARRIER_STATUSES))
         .groupBy("segment_id")
@@ -193,8 +229,7 @@ def barrier_network(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
         "region_km", F.when(F.col("is_barrier"), F.coalesce(F.col("region_km"), F.lit(0.0))).otherwise(F.lit(0.0))
     ).withColumn("n_barriers", F.coalesce(F.col("n_barriers"), F.lit(0)).cast("double"))
     p = p.transform(stage)
-    ranked = p.join(euler_ranks(p.select("segment_id", "parent")), "segment_id")
-    up = subtree_sums(ranked, ["total_km", "region_km", "n_barriers"])
+    up = subtree_sums(p, ["total_km", "region_km", "n_barriers"])
     seg = p.join(up, "segment_id").select(
         "segment_id",
         "parent",
@@ -209,7 +244,7 @@ def barrier_network(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     below = seg.select("segment_id", "parent").join(
         nb.select(F.col("segment_id").alias("parent"), F.col("marked_below").alias("barrier_below")), "parent", "left"
     ).select("segment_id", "barrier_below")
-    return seg.join(below, "segment_id").transform(stage), x
+    return seg.join(below, "segment_id")
 
 
 def habitat_below_barriers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,15 +290,14 @@ def upstream_catchment(spark: SparkSession, tables_dir: str) -> DataFrame:
     Counts every upstream segment whatever its accessibility: the catchment,
     not the habitat.
     """
-    p = segment_paths(spark, tables_dir).withColumns(
+    p = network_index(spark, tables_dir).withColumns(
         {
             "one": F.lit(1.0),
             "km": F.col("length_m") / 1000.0,
             "water_ha": F.coalesce(F.col("waterbody_area_ha"), F.lit(0.0)),
         }
     )
-    ranked = p.join(euler_ranks(p.select("segment_id", "parent")), "segment_id")
-    up = subtree_sums(ranked, ["one", "km", "water_ha"]).withColumnRenamed("segment_id", "_sid")
+    up = subtree_sums(p, ["one", "km", "water_ha"]).withColumnRenamed("segment_id", "_sid")
     j = left_join_nonnull(_model_crossings(spark, tables_dir), up, ["segment_id"], ["_sid"])
     return j.select(
         "stream_crossing_id",

@@ -45,3 +45,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Short digest of the size, file count and modification time of input paths.
+
+    Used to key stored intermediate results: when an input changes, so does
+    the key, and the result is rebuilt.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        summary = fs.getContentSummary(hpath)
+        status = fs.getFileStatus(hpath)
+        parts.append(f"{p}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
