@@ -17,17 +17,19 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    When the session names none (a local run or a test), a fresh folder is
-    created and registered as the checkpoint folder, so later calls agree.
+    The configured ``spark.checkpoint.dir`` itself is used (not the
+    per-application subfolder Spark creates inside it), so stored tables
+    outlive one application. When the session names none (a local run or a
+    test), a fresh folder is created and registered, so later calls agree.
     """
     sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="troutline-")
-    sc.setCheckpointDir(root)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="troutline-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
