@@ -22,9 +22,14 @@ def _jobs():
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            returns = inspect.signature(fn).return_annotation
-            if params[:2] == ["spark", "tables_dir"] and returns in ("DataFrame", "DataFrame | None"):
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            names = [p.name for p in params]
+            # A job runs on (spark, tables_dir) alone; helpers with required
+            # extra arguments are not jobs.
+            extra_required = [p for p in params[2:] if p.default is inspect.Parameter.empty]
+            returns = sig.return_annotation
+            if names[:2] == ["spark", "tables_dir"] and not extra_required and returns in ("DataFrame", "DataFrame | None"):
                 out.append((f"{mod.__name__.split('.')[-1]}.{name}", fn))
     return out
 
