@@ -22,6 +22,7 @@ CASES = {
     "barrier_chain": (N.barrier_chain, Q.BARRIER_CHAIN_SQL),
     "remediation_gain": (N.remediation_gain, Q.REMEDIATION_GAIN_SQL),
     "habitat_long": (N.habitat_long, Q.HABITAT_LONG_SQL),
+    "channel_width_model": (N.channel_width_model, Q.CHANNEL_WIDTH_MODEL_SQL),
 }
 
 
@@ -46,3 +47,21 @@ def test_subtree_sums_on_a_small_forest(spark):
     ranked = nodes.join(paths.select("segment_id", "outlet_id"), "segment_id").join(euler_ranks(nodes), "segment_id")
     sums = {r.segment_id: r.up_v for r in subtree_sums(ranked, ["v"], bucket=2).collect()}
     assert sums == {1: 10.0, 2: 6.0, 3: 3.0, 4: 4.0, 10: 21.0, 11: 11.0, 99: 99.0}
+
+
+def test_power_fit_recovers_an_exact_line_and_flags_constant_sizes(spark):
+    # Group "a": y = 2 + 0.5 x exactly; group "b": every x equal, so no slope.
+    rows = [("a", x, 2.0 + 0.5 * x) for x in (0.0, 1.0, 2.5, 4.0)] + [("b", 1.0, 3.0), ("b", 1.0, 5.0)]
+    train = spark.createDataFrame(rows, "g string, x double, y double")
+    fit = {r.g: r for r in N._power_fit(train, ["g"]).collect()}
+    assert fit["a"].n_fit == 4
+    assert abs(fit["a"].exponent - 0.5) < 1e-12 and abs(fit["a"].log_coef - 2.0) < 1e-12
+    assert fit["b"].exponent is None and fit["b"].log_coef is None
+
+
+def test_channel_width_falls_back_to_the_pooled_fit(spark):
+    tables = data_dir("sf0.01")
+    df = N.channel_width_model(spark, tables, min_group_segments=10**9)
+    scopes = {r.fit_scope for r in df.select("fit_scope").distinct().collect()}
+    assert scopes == {"all"}
+    assert df.where(F.col("predicted_width_m").isNull() | (F.col("predicted_width_m") <= 0)).count() == 0

@@ -338,3 +338,105 @@ def habitat_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = m.unpivot("stream_crossing_id", LONG_HABITAT_METRICS, "metric", "value_km")
     long = long.withColumn("value_km", round_half_even(F.col("value_km"), 1))
     return long.where(F.col("value_km") > 0)
+
+
+# ---------------------------------------------------------------------------
+# Channel width for segments without a surveyed site
+# ---------------------------------------------------------------------------
+
+# Fewest surveyed segments for a watershed group to get a fit of its own;
+# groups with fewer use the fit over all groups.
+MIN_GROUP_FIT_SEGMENTS = 5
+
+
+def surveyed_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean surveyed channel width per stream segment.
+
+    Upstream and downstream site cards (not electrofishing units), one card
+    per normalised key, are placed on the segment of the crossing named in
+    their key (latest model run). Returns ``segment_id, observed_width_m,
+    n_cards``.
+    """
+    from troutline.plans.habitat import chosen_cards, prepared_cards
+
+    cards = (
+        chosen_cards(prepared_cards(spark, tables_dir))
+        .where(F.col("ef").isNull() & F.col("location").isin("us", "ds") & (F.col("channel_width_avg") > 0))
+        .select(F.col("site").alias("stream_crossing_id"), "channel_width_avg")
+    )
+    model = latest_model(spark, tables_dir).select("stream_crossing_id", "segment_id")
+    return (
+        cards.join(model, "stream_crossing_id")
+        .groupBy("segment_id")
+        .agg(F.avg("channel_width_avg").alias("observed_width_m"), F.count(F.lit(1)).alias("n_cards"))
+    )
+
+
+def _power_fit(train: DataFrame, by: list[str]) -> DataFrame:
+    """Least-squares fit of ``y`` on ``x`` per group from five sums.
+
+    Returns ``by`` plus ``n_fit``, ``exponent`` (slope) and ``log_coef``
+    (intercept). The slope is null when ``x`` does not vary.
+    """
+    sums = train.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_fit"),
+        F.sum("x").alias("sx"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    )
+    n = F.col("n_fit")
+    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    slope = F.when(sxx_c > 1e-12 * F.greatest(F.abs(F.col("sxx")), F.lit(1.0)), sxy_c / sxx_c)
+    return sums.select(
+        *by, "n_fit", slope.alias("exponent"), ((F.col("sy") - slope * F.col("sx")) / n).alias("log_coef")
+    )
+
+
+def channel_width_model(spark: SparkSession, tables_dir: str, min_group_segments: int = MIN_GROUP_FIT_SEGMENTS) -> DataFrame:
+    """Predicted bankfull channel width of every stream or river segment with no surveyed site.
+
+    Channel width grows as a power of drainage size, ``width = a * size^b``.
+    Drainage size is the length of the network upstream of a segment,
+    itself included (an Euler-tour subtree sum, so no ancestor pairs are
+    built). ``ln(width)`` is regressed on ``ln(km)`` over surveyed segments
+    by least squares, from five sums per watershed group: one aggregation,
+    partial before the shuffle, whose result has a row per group. Groups
+    with fewer than ``min_group_segments`` surveyed segments, or whose sizes
+    do not vary, use the fit over all groups (exponent 0, the mean log
+    width, when even that cannot be fitted). Lakes and wetlands have no
+    channel and are not predicted.
+    """
+    idx = network_index(spark, tables_dir).withColumn("km", F.col("length_m") / 1000.0)
+    up = subtree_sums(idx, ["km"])
+    seg = idx.select("segment_id", "watershed_group_code", "edge_type", "stream_order").join(up, "segment_id")
+    seg = seg.withColumn("upstream_km", _clean(F.col("up_km"))).drop("up_km")
+    observed = surveyed_widths(spark, tables_dir)
+    train = seg.join(observed, "segment_id").where(F.col("upstream_km") > 0).select(
+        "watershed_group_code", F.ln("upstream_km").alias("x"), F.ln("observed_width_m").alias("y")
+    )
+    per_group = _power_fit(train, ["watershed_group_code"])
+    pooled = _power_fit(train.withColumn("_all", F.lit(0)), ["_all"]).first()
+    all_n = pooled.n_fit if pooled else 0
+    all_b = pooled.exponent if pooled and pooled.exponent is not None else 0.0
+    all_a = None
+    if pooled:
+        all_a = pooled.log_coef if pooled.exponent is not None else train.select(F.avg("y")).first()[0]
+    use_group = (F.col("n_fit") >= min_group_segments) & F.col("exponent").isNotNull()
+    targets = seg.where(F.col("edge_type").isin(*STREAM_EDGES) & (F.col("upstream_km") > 0)).join(
+        observed.select("segment_id"), "segment_id", "left_anti"
+    )
+    j = targets.join(per_group, "watershed_group_code", "left")
+    b = F.when(use_group, F.col("exponent")).otherwise(F.lit(all_b))
+    a = F.when(use_group, F.col("log_coef")).otherwise(F.lit(all_a).cast("double"))
+    return j.select(
+        "segment_id",
+        "watershed_group_code",
+        "stream_order",
+        "upstream_km",
+        F.exp(a + b * F.ln("upstream_km")).alias("predicted_width_m"),
+        F.when(use_group, F.lit("watershed_group")).otherwise(F.lit("all")).alias("fit_scope"),
+        F.when(use_group, F.col("n_fit")).otherwise(F.lit(all_n)).cast("bigint").alias("n_fit_segments"),
+        b.alias("exponent"),
+    )

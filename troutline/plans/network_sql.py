@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the network jobs, by brute force: a
 recursive closure of every segment with every segment below it."""
 
+from troutline.plans.survey_sql import _CARDS
+
 _CLOSURE = """
 seg AS (
   SELECT s.*, CASE WHEN p.segment_id IS NOT NULL THEN s.downstream_segment_id END AS parent
@@ -119,3 +121,37 @@ WITH m AS (SELECT * FROM modelled_crossings WHERE model_run_id = (SELECT max(mod
 l AS (UNPIVOT m ON st_spawning_km, st_rearing_km, bt_spawning_km, bt_rearing_km INTO NAME metric VALUE v)
 SELECT stream_crossing_id, metric, round_even(round(v, 9), 1) AS value_km FROM l WHERE round_even(round(v, 9), 1) > 0
 """
+
+# Power-law channel width: ln(width) on ln(upstream km) by least squares per
+# watershed group (five or more surveyed segments), else over all groups.
+CHANNEL_WIDTH_MODEL_SQL = f"""
+WITH RECURSIVE {_CLOSURE}, {_CARDS},
+up AS (
+  SELECT a.anc_id AS segment_id, round(sum(u.length_m) / 1000, 9) AS upstream_km
+  FROM anc a JOIN seg u ON a.segment_id = u.segment_id GROUP BY a.anc_id),
+obs AS (
+  SELECT m.segment_id, avg(c.channel_width_avg) AS w
+  FROM chosen c JOIN m ON c.site = m.stream_crossing_id
+  WHERE c.ef IS NULL AND c.location IN ('us', 'ds') AND c.channel_width_avg > 0
+  GROUP BY m.segment_id),
+train AS (
+  SELECT s.watershed_group_code AS g, ln(up.upstream_km) AS x, ln(obs.w) AS y
+  FROM obs JOIN up ON up.segment_id = obs.segment_id JOIN seg s ON s.segment_id = obs.segment_id
+  WHERE up.upstream_km > 0),
+grp AS (SELECT g, count(*) AS n, regr_slope(y, x) AS b, regr_intercept(y, x) AS a FROM train GROUP BY g),
+allfit AS (SELECT count(*) AS n, regr_slope(y, x) AS b, regr_intercept(y, x) AS a, avg(y) AS my FROM train),
+t AS (
+  SELECT s.segment_id, s.watershed_group_code, s.stream_order, up.upstream_km,
+         coalesce(grp.n >= 5 AND grp.b IS NOT NULL, FALSE) AS own, grp.n AS gn, grp.a AS ga, grp.b AS gb
+  FROM seg s JOIN up ON up.segment_id = s.segment_id LEFT JOIN grp ON grp.g = s.watershed_group_code
+  WHERE s.edge_type IN ('stream', 'river') AND up.upstream_km > 0
+    AND s.segment_id NOT IN (SELECT segment_id FROM obs))
+SELECT t.segment_id, t.watershed_group_code, t.stream_order, t.upstream_km,
+       CASE WHEN own THEN exp(ga + gb * ln(upstream_km))
+            ELSE exp(CASE WHEN allfit.b IS NULL THEN allfit.my ELSE allfit.a END
+                     + coalesce(allfit.b, 0) * ln(upstream_km)) END AS predicted_width_m,
+       CASE WHEN own THEN 'watershed_group' ELSE 'all' END AS fit_scope,
+       CASE WHEN own THEN gn ELSE allfit.n END AS n_fit_segments,
+       CASE WHEN own THEN gb ELSE coalesce(allfit.b, 0) END AS exponent
+FROM t, allfit
+"""
