@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import os
 
 import pytest
@@ -86,3 +88,78 @@ def test_nearest_join_equals_brute_force(spark):
         best = min((((x - tx) ** 2 + (y - ty) ** 2) ** 0.5, tid) for tid, z, tx, ty in targets if z == zone)
         assert got[pid][0] == best[1] and abs(got[pid][1] - best[0]) < 1e-9
     assert got[500][0] == 999
+
+
+def _brute_lines_near(points, lines, cutoff, k):
+    def dist(px, py, a, b):
+        dx, dy = b[0] - a[0], b[1] - a[1]
+        l2 = dx * dx + dy * dy
+        t = 0.0 if l2 == 0 else min(1.0, max(0.0, ((px - a[0]) * dx + (py - a[1]) * dy) / l2))
+        return math.hypot(px - (a[0] + t * dx), py - (a[1] + t * dy))
+
+    out = []
+    for pid, pz, px, py in points:
+        if px is None or py is None or pz is None:
+            continue
+        near = []
+        for lid, lz, verts in lines:
+            if lz != pz:
+                continue
+            pairs = [(verts[0], verts[0])] if len(verts) == 1 else list(zip(verts[:-1], verts[1:]))
+            d = min(dist(px, py, a, b) for a, b in pairs)
+            if d < cutoff:
+                near.append((d, lid))
+        near.sort()
+        out += [(pid, lid, d, i + 1) for i, (d, lid) in enumerate(near[:k])]
+    return out
+
+
+def test_lines_near_points_against_brute_force(spark):
+    from troutline.operators.spatial import lines_near_points
+
+    lines = [
+        (1, 9, [(0.0, 0.0), (5000.0, 0.0)]),  # long line over many grid cells
+        (2, 9, [(100.0, 100.0)]),  # a single vertex
+        (3, 9, [(200.0, 10.0), (200.0, 10.0)]),  # zero-length piece
+        (4, 10, [(0.0, 0.0), (10.0, 0.0)]),  # same place, other zone
+        (5, 9, [(2500.0, -40.0), (2500.0, 40.0), (2600.0, 40.0)]),
+        (6, 9, [(-10.0, 29.0), (10.0, 29.0)]),
+        (7, 9, [(-10.0, -29.0), (10.0, -29.0)]),  # ties with line 6 at the origin
+    ]
+    points = [
+        (10, 9, 0.0, 0.0),
+        (11, 9, 2500.0, 30.0),  # exactly on the cutoff from line 1: excluded
+        (12, 9, 2510.0, 20.0),
+        (13, 9, 100.0, 129.999),
+        (14, 9, 200.0, 40.0),
+        (15, 9, None, 5.0),
+        (16, None, 1.0, 1.0),
+        (17, 10, 5.0, 3.0),
+        (18, 9, 4999.0, -29.5),
+    ]
+    pdf = spark.createDataFrame(points, "pid long, utm_zone int, px double, py double")
+    ldf = spark.createDataFrame(
+        [(lid, z, [{"x": x, "y": y} for x, y in v]) for lid, z, v in lines],
+        "lid long, utm_zone int, vertices array<struct<x:double,y:double>>",
+    )
+    for k in (None, 2):
+        got = sorted(
+            (r.pid, r.lid, r.distance_m, r.line_rank)
+            for r in lines_near_points(pdf, ldf, "pid", "lid", 30.0, k).collect()
+        )
+        want = sorted(_brute_lines_near(points, lines, 30.0, k or 100))
+        assert [g[:2] + g[3:] for g in got] == [w[:2] + w[3:] for w in want]
+        assert all(abs(g[2] - w[2]) < 1e-9 for g, w in zip(got, want))
+
+
+def test_tenure_holder_short_names(spark):
+    names = [
+        "CANADIAN FOREST PRODUCTS LTD.",
+        "DISTRICT MANAGER NADINA (DND)",
+        "DISTRICT MANAGER SOMEWHERE ELSE",
+        "Some Other Holder Ltd.",
+        None,
+    ]
+    df = spark.createDataFrame([(n,) for n in names], "client_name string")
+    got = [r.s for r in df.select(SP.tenure_holder_short("client_name").alias("s")).collect()]
+    assert got == ["Canfor", "FLNR DND", "MoF", "Some Other Holder Ltd.", None]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from troutline.operators.rows import bounded_broadcast
@@ -157,3 +157,101 @@ def nearest_join(points: DataFrame, targets: DataFrame, point_id: str, target_id
     for r in resolved[1:]:
         out = out.unionByName(r)
     return points.select(point_id).join(out, point_id, "left")
+
+
+def line_segments(lines: DataFrame, line_id: str, vertices: str = "vertices") -> DataFrame:
+    """One row per straight piece of each line: ``(line_id, utm_zone, x1, y1, x2, y2)``.
+
+    A line of a single vertex gives one zero-length piece, so it still
+    counts as a point.
+    """
+    v = F.col(vertices)
+    pairs = F.when(F.size(v) == 1, F.array(F.struct(F.get(v, 0).alias("a"), F.get(v, 0).alias("b")))).otherwise(
+        F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("a"), F.slice(v, 2, F.size(v)).alias("b"))
+    )
+    return lines.where(v.isNotNull() & (F.size(v) > 0)).select(line_id, "utm_zone", F.explode(pairs).alias("e")).select(
+        line_id,
+        "utm_zone",
+        F.col("e.a.x").alias("x1"),
+        F.col("e.a.y").alias("y1"),
+        F.col("e.b.x").alias("x2"),
+        F.col("e.b.y").alias("y2"),
+    ).where(F.col("x1").isNotNull() & F.col("y1").isNotNull() & F.col("x2").isNotNull() & F.col("y2").isNotNull())
+
+
+def point_segment_distance(px, py, x1, y1, x2, y2) -> F.Column:
+    """Planar distance from a point to the closest point of a segment."""
+    dx, dy = x2 - x1, y2 - y1
+    len2 = dx * dx + dy * dy
+    t = F.when(len2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((px - x1) * dx + (py - y1) * dy) / len2))).otherwise(
+        F.lit(0.0)
+    )
+    return F.hypot(px - (x1 + t * dx), py - (y1 + t * dy))
+
+
+def lines_near_points(
+    points: DataFrame,
+    lines: DataFrame,
+    point_id: str,
+    line_id: str,
+    cutoff: float,
+    k: int | None = None,
+    cell: float | None = None,
+) -> DataFrame:
+    """Lines passing strictly closer than ``cutoff`` to each point, nearest first.
+
+    ``points`` has ``(point_id, utm_zone, px, py)`` and ``lines`` has
+    ``(line_id, utm_zone, vertices)`` with vertices an array of ``{x, y}``.
+    Returns ``(point_id, line_id, distance_m, line_rank)``, one row per pair
+    within the cutoff in the same zone; with ``k`` only the ``k`` nearest
+    lines of each point (ties to the smaller line id).
+
+    Line pieces are cut to at most one grid cell (``cell``, default four
+    cutoffs) and listed under every cell their box, widened by the cutoff,
+    touches: at most 3 x 3 cells per piece. A point meets only the pieces
+    listed under its own cell, an equi-join; the exact distance is then
+    taken to those few. The ``k`` limit is a ``row_number`` filter, which
+    Spark applies as a per-partition group limit before the shuffle.
+    """
+    cell = float(cell or 4.0 * cutoff)
+    seg = line_segments(lines, line_id)
+    n_pieces = F.greatest(F.ceil(F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")) / cell), F.lit(1)).cast("int")
+    seg = seg.withColumn("_n", n_pieces).withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+    t0, t1 = F.col("_i") / F.col("_n"), (F.col("_i") + 1) / F.col("_n")
+    pieces = seg.select(
+        line_id,
+        "utm_zone",
+        (F.col("x1") + t0 * (F.col("x2") - F.col("x1"))).alias("x1"),
+        (F.col("y1") + t0 * (F.col("y2") - F.col("y1"))).alias("y1"),
+        (F.col("x1") + t1 * (F.col("x2") - F.col("x1"))).alias("x2"),
+        (F.col("y1") + t1 * (F.col("y2") - F.col("y1"))).alias("y2"),
+    )
+
+    def cells(lo, hi):
+        return F.sequence(F.floor((lo - cutoff) / cell).cast("long"), F.floor((hi + cutoff) / cell).cast("long"))
+
+    keyed = pieces.withColumn("cx", F.explode(cells(F.least("x1", "x2"), F.greatest("x1", "x2")))).withColumn(
+        "cy", F.explode(cells(F.least("y1", "y2"), F.greatest("y1", "y2")))
+    )
+    pts = points.where(F.col("px").isNotNull() & F.col("py").isNotNull() & F.col("utm_zone").isNotNull()).select(
+        point_id,
+        "utm_zone",
+        "px",
+        "py",
+        F.floor(F.col("px") / cell).cast("long").alias("cx"),
+        F.floor(F.col("py") / cell).cast("long").alias("cy"),
+    )
+    d = point_segment_distance(F.col("px"), F.col("py"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
+    near = (
+        pts.join(keyed, ["utm_zone", "cx", "cy"])
+        .select(point_id, line_id, d.alias("d"))
+        .where(F.col("d") < F.lit(cutoff))
+        .groupBy(point_id, line_id)
+        .agg(F.min("d").alias("distance_m"))
+    )
+    ranked = near.withColumn(
+        "line_rank", F.row_number().over(Window.partitionBy(point_id).orderBy("distance_m", line_id))
+    )
+    if k is not None:
+        ranked = ranked.where(F.col("line_rank") <= k)
+    return ranked

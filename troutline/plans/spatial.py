@@ -1,5 +1,5 @@
 """Spatial jobs: projections, watershed membership, bounding boxes, species by
-watershed and nearest modelled crossing.
+watershed, nearest modelled crossing and road tenure near field points.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from troutline.functions.geo import lonlat_to_utm, utm_to_lonlat
 from troutline.functions.keys import clean_site_key
 from troutline.operators.rows import bounded_broadcast
-from troutline.operators.spatial import nearest_join, point_in_polygon_join
+from troutline.operators.spatial import lines_near_points, nearest_join, point_in_polygon_join
 from troutline.plans.crossings import distinct_assessments, latest_model
 from troutline.plans.fish import keyed_fish
 from troutline.plans.habitat import site_cards
@@ -120,3 +120,85 @@ def nearest_modelled_crossing(spark: SparkSession, tables_dir: str) -> DataFrame
     return nearest_join(pts, tg, "assessment_id", "nearest_crossing_id").select(
         "assessment_id", "nearest_crossing_id", "distance_m"
     )
+
+
+# Short names of road tenure holders for report tables: (client name as
+# registered, short name). Other district managers become "MoF" below.
+TENURE_HOLDER_ALIASES = [
+    ("DISTRICT MANAGER NADINA (DND)", "FLNR DND"),
+    ("CANADIAN FOREST PRODUCTS LTD.", "Canfor"),
+    ("SOLID GROUND CONTRACTING LTD", "Solid Ground"),
+    ("CHINOOK COMFOR LIMITED", "Chinook Comfor"),
+    ("Wetzinkwa Community Forest Corporation", "Wetzinkwa Community Forest"),
+    ("West Fraser Mills Ltd.", "West Fraser"),
+    ("Timber Sales Manager", "BCTS"),
+    ("DISTRICT MANAGER SKEENA STIKINE (DSS)", "MoF"),
+    ("DISTRICT MANAGER PRINCE GEORGE", "MoF"),
+    ("Winton Global Lumber Ltd.", "Winton"),
+    ("CARRIER LUMBER LTD.", "Carrier"),
+]
+ROAD_SEARCH_CUTOFF_M = 30.0
+ROAD_SEARCH_K = 10
+
+
+def tenure_holder_short(client_name) -> F.Column:
+    """Short tenure holder name: the alias when listed, and any remaining
+    district manager as "MoF"; other names unchanged."""
+    c = F.col(client_name) if isinstance(client_name, str) else client_name
+    short = F.when(F.lit(False), F.lit(None))
+    for name, alias in TENURE_HOLDER_ALIASES:
+        short = short.when(c == name, F.lit(alias))
+    short = short.otherwise(c)
+    return F.when(short.contains("DISTRICT MANAGER"), F.lit("MoF")).otherwise(short)
+
+
+def road_tenure_nearby(
+    spark: SparkSession,
+    tables_dir: str,
+    roads: DataFrame,
+    cutoff_m: float = ROAD_SEARCH_CUTOFF_M,
+    k: int = ROAD_SEARCH_K,
+) -> DataFrame:
+    """Tenure holder and map label of active roads near each assessed crossing.
+
+    ``roads`` holds road centre lines: ``road_id``, ``utm_zone``,
+    ``vertices`` (array of ``{x, y}`` in UTM metres),
+    ``life_cycle_status_code``, ``client_name`` and ``map_label``. Only
+    ``ACTIVE`` roads count. Each assessment (copies collapsed) gets one row
+    per road passing strictly closer than ``cutoff_m`` metres, at most the
+    ``k`` nearest, with ``road_tenure`` = short holder name and map label;
+    an assessment with no such road, or without coordinates, keeps one row
+    with nulls.
+    """
+    pts = distinct_assessments(spark, tables_dir).select(
+        "assessment_id", "pscis_crossing_id", "my_crossing_reference", "utm_zone", "easting", "northing"
+    )
+    active = roads.where(F.col("life_cycle_status_code") == "ACTIVE")
+    near = lines_near_points(
+        pts.select("assessment_id", "utm_zone", F.col("easting").alias("px"), F.col("northing").alias("py")),
+        active.select("road_id", "utm_zone", "vertices"),
+        "assessment_id",
+        "road_id",
+        cutoff_m,
+        k,
+    )
+    named = near.join(active.select("road_id", "client_name", "map_label"), "road_id").select(
+        "assessment_id",
+        "road_id",
+        "client_name",
+        "map_label",
+        "distance_m",
+        F.col("line_rank").cast("int").alias("road_rank"),
+        F.concat_ws(" ", tenure_holder_short("client_name"), F.col("map_label")).alias("road_tenure"),
+    )
+    return pts.join(named, "assessment_id", "left").select(
+        "assessment_id",
+        "pscis_crossing_id",
+        "my_crossing_reference",
+        "road_id",
+        "client_name",
+        "map_label",
+        "distance_m",
+        "road_rank",
+        "road_tenure",
+    )
