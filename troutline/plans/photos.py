@@ -155,17 +155,34 @@ def site_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per surveyor and site visit, with the interval it covers.
 
     A visit lasts until the same surveyor's next visit starts; the last one
-    lasts to the end of its day.
+    lasts to the end of its day. The next start is looked up in two steps
+    so no window holds all of one surveyor's visits: within the surveyor's
+    day, then, for the day's last visit, the first start of the surveyor's
+    next visit day (a window over at most one row per calendar day).
     """
     cards = read_table(spark, tables_dir, "habitat_sites").select("local_name", "date_time_start", "crew_members")
     crew = F.filter(F.transform(F.split(F.col("crew_members"), "[,;]"), lambda s: F.trim(s)), lambda s: s != "")
     visits = (
         cards.select("local_name", F.col("date_time_start").alias("visit_start"), F.explode(crew).alias("surveyor"))
         .dropDuplicates(["surveyor", "visit_start", "local_name"])
+        .withColumn("_day", F.to_date("visit_start"))
+    )
+    in_day = Window.partitionBy("surveyor", "_day").orderBy("visit_start", "local_name")
+    day_firsts = visits.groupBy("surveyor", "_day").agg(F.min("visit_start").alias("_first"))
+    next_day = day_firsts.select(
+        "surveyor", "_day", F.lead("_first").over(Window.partitionBy("surveyor").orderBy("_day")).alias("_next_day_first")
     )
-    w = Window.partitionBy("surveyor").orderBy("visit_start", "local_name")
     end_of_day = F.date_trunc("day", F.col("visit_start")) + F.make_interval(days=F.lit(1))
-    return visits.withColumn("visit_end", F.coalesce(F.lead("visit_start").over(w), end_of_day))
+    return (
+        visits.withColumn("_next_in_day", F.lead("visit_start").over(in_day))
+        .join(next_day, ["surveyor", "_day"])
+        .select(
+            "local_name",
+            "visit_start",
+            "surveyor",
+            F.coalesce(F.col("_next_in_day"), F.col("_next_day_first"), end_of_day).alias("visit_end"),
+        )
+    )
 
 
 def photos_to_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
