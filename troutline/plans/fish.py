@@ -16,6 +16,7 @@ from troutline.functions.numeric import round_half_even, round_half_up
 from troutline.functions.text import capitalise_words, col_, is_no_fish, norm_lower, squish
 from troutline.operators.joins import left_join_nonnull
 from troutline.operators.rows import number_rows
+from troutline.operators.stage import stage
 from troutline.plans.habitat import chosen_cards, prepared_cards
 from troutline.sources.sinks import write_csv_table
 from troutline.sources.tables import read_table
@@ -160,6 +161,9 @@ def fish_collection_summary(spark: SparkSession, tables_dir: str, out_dir: str |
         "comments",
     )
     write_csv_table(individual, f"{out}/individual", order=[F.col("local_name"), F.col("fish_id")])
+    # The collection table is stored once; the sheet and the result read it.
+    coll.write.mode("overwrite").parquet(f"{out}/collection_table")
+    coll = spark.read.parquet(f"{out}/collection_table")
     write_csv_table(coll, f"{out}/collection", order=[F.col(c).asc_nulls_last() for c in ["local_name", "sampling_method", "method_number", "pass_number", "species", "life_stage"]])
     return coll
 
@@ -399,8 +403,15 @@ def density_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     Quartiles interpolate linearly between order statistics; whiskers reach
     the most extreme densities within 1.5 IQR of the box.
     """
-    d = density_rows(spark, tables_dir).where(~F.col("nfc_group") & F.col("density_100m2").isNotNull())
     keys = ["species_name", "life_stage", "location"]
+    # Density rows are already aggregated per unit, species, stage and pass;
+    # they are stored once and read by both the quartile and whisker passes.
+    d = stage(
+        density_rows(spark, tables_dir)
+        .where(~F.col("nfc_group") & F.col("density_100m2").isNotNull())
+        .select(*keys, "density_100m2"),
+        "density",
+    )
     q = d.groupBy(*keys).agg(F.percentile("density_100m2", [0.25, 0.5, 0.75]).alias("qs")).select(
         *keys,
         F.col("qs")[0].alias("q1"),

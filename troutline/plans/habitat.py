@@ -139,6 +139,9 @@ def site_submission_sheets(spark: SparkSession, tables_dir: str, out_dir: str |
         F.to_date("date_time_start").alias("survey_date"),
     )
     out = out_dir or job_dir(spark, "site_submission_sheets", tables_dir)
+    # Numbered once and stored; the CSV sheet and the result read the table.
+    sheet.write.mode("overwrite").parquet(f"{out}/location_table")
+    sheet = spark.read.parquet(f"{out}/location_table")
     write_csv_table(sheet, f"{out}/location_sheet", order=[F.col("reference_number")])
     return sheet
 
