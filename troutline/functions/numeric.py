@@ -36,3 +36,9 @@ def row_mean(cols: list[str]) -> Column:
     total = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0.0)) for c in cols])
     count = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in cols])
     return F.when(count > 0, total / count)
+
+
+def format_thousands(x: str | Column, scale: float = 1.0, digits: int = 0) -> Column:
+    """``x * scale`` as text with thousands separators and ``digits`` decimals,
+    as report text quotes rates (for example a rate in $1000s as dollars)."""
+    return F.format_number(col_(x) * F.lit(scale), digits)

@@ -60,3 +60,13 @@ TRIBUTARY_RULES = [("Trib ", "Tributary ")]
 def is_no_fish(species: str | Column) -> Column:
     """The 'No Fish Caught' sentinel row of an empty pass (any case, padded)."""
     return F.coalesce(norm_lower(species) == "no fish caught", F.lit(False))
+
+
+def level_order(c: str | Column, levels: list[str], reverse: bool = False) -> Column:
+    """Sort key for a custom category order: the 1-based position in
+    ``levels`` (reversed when asked); values not listed sort after all
+    listed ones, nulls last."""
+    pos = F.array_position(F.array(*[F.lit(v) for v in levels]), col_(c))
+    n = len(levels)
+    key = F.when(pos == 0, F.lit(n + 1)).otherwise(F.lit(n + 1) - pos if reverse else pos)
+    return key.cast("int")

@@ -42,3 +42,21 @@ def parse_dmy_time(text: str | Column) -> Column:
     m = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s+(\d{1,2}):(\d{2}):(\d{2})\s*$"
     p = [F.regexp_extract(t, m, i).try_cast("int") for i in range(1, 7)]
     return F.when(t.rlike(m), F.try_make_timestamp_ntz(p[2], p[1], p[0], p[3], p[4], p[5]))
+
+
+# Day zero of spreadsheet serial dates (the 1900 date system, as written by
+# spreadsheet programs that count the non-existent 1900-02-29).
+SERIAL_DATE_EPOCH = "1899-12-30"
+
+
+def excel_serial_time(serial: str | Column) -> Column:
+    """Spreadsheet serial day number to a wall-clock timestamp.
+
+    The whole part counts days from 1899-12-30 and the fraction is the time
+    of day, rounded to the second; null or non-numeric input gives null.
+    """
+    n = col_(serial).try_cast("double")
+    days = F.floor(n).cast("int")
+    secs = F.round((n - F.floor(n)) * 86400.0, 0).cast("decimal(18,6)")
+    base = F.date_add(F.lit(SERIAL_DATE_EPOCH).cast("date"), days).cast("timestamp_ntz")
+    return base + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)

@@ -55,3 +55,68 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     rest = [c for c in df.columns if c not in keys and c not in order]
     best = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest])
+
+
+def fill_from_next(df: DataFrame, cols: list[str], partition: list[str], order: list[str]) -> DataFrame:
+    """Fill nulls in ``cols`` from the next non-null row in ``order`` within
+    ``partition`` (a fill upwards); trailing nulls stay null."""
+    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return df.withColumns({c: F.first(F.col(c), ignorenulls=True).over(w) for c in cols})
+
+
+def drop_empty(df: DataFrame) -> DataFrame:
+    """Remove rows whose cells are all null, then columns holding no value.
+
+    Which columns hold a value is found with one aggregate over the rows.
+    """
+    rows = df.dropna(how="all")
+    if not rows.columns:
+        return rows
+    filled = rows.agg(*[F.max(F.col(f"`{c}`").isNotNull()).alias(f"c{i}") for i, c in enumerate(rows.columns)]).first()
+    keep = [c for i, c in enumerate(rows.columns) if filled is not None and filled[f"c{i}"]]
+    return rows.select(*[F.col(f"`{c}`") for c in keep])
+
+
+def reconcile(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows that differ between two tables of the same columns, with copies
+    counted: each surplus copy is one row, tagged ``only_in`` = ``left`` or
+    ``right``. An empty result means the tables hold the same rows."""
+    b = b.select(*a.columns)
+    return a.exceptAll(b).withColumn("only_in", F.lit("left")).unionByName(
+        b.exceptAll(a).withColumn("only_in", F.lit("right"))
+    )
+
+
+def conform_to_template(df: DataFrame, columns: list[str], renames: dict[str, str] | None = None) -> DataFrame:
+    """A sheet in the exact column order of a template, every value as text.
+
+    ``renames`` maps our column names to template names first; template
+    columns we lack are null, and columns the template does not name are
+    dropped.
+    """
+    for old, new in (renames or {}).items():
+        if old in df.columns:
+            df = df.withColumnRenamed(old, new)
+    have = set(df.columns)
+    return df.select(
+        *[(F.col(f"`{c}`").cast("string") if c in have else F.lit(None).cast("string")).alias(c) for c in columns]
+    )
+
+
+def transpose(df: DataFrame, header: str, max_columns: int = 1000) -> DataFrame:
+    """Swap rows and columns of a report table, promoting ``header`` values
+    to column names; the other column names become the ``field`` column.
+
+    The new column names are the distinct header values, read once; a
+    table with more than ``max_columns`` of them is refused.
+    """
+    heads = [r[0] for r in df.select(F.col(header).cast("string")).distinct().limit(max_columns + 1).collect()]
+    if len(heads) > max_columns:
+        raise ValueError(f"more than {max_columns} distinct {header} values")
+    others = [c for c in df.columns if c != header]
+    long = df.select(F.col(header).cast("string").alias("_h"), *[F.col(c).cast("string") for c in others]).unpivot(
+        "_h", others, "field", "_v"
+    )
+    order = F.array_position(F.array(*[F.lit(c) for c in others]), F.col("field"))
+    wide = long.groupBy("field").pivot("_h", sorted(h for h in heads if h is not None)).agg(F.first("_v"))
+    return wide.withColumn("_o", order).orderBy("_o").drop("_o")
