@@ -74,3 +74,12 @@ def test_transpose(spark):
     assert out.columns == ["field", "101", "102"]
     assert [tuple(r) for r in out.collect()] == [("width", "3.5", None), ("value", "High", "Low")]
     assert out.where(F.col("field") == "site").count() == 0
+
+
+def test_apply_overrides(spark):
+    from troutline.operators.rows import apply_overrides
+
+    df = spark.createDataFrame([(1, "High", "a"), (2, "Low", "b"), (None, "Low", "c")], "id int, value string, note string")
+    patches = spark.createDataFrame([(2, "Medium", None)], "id int, value string, note string")
+    got = sorted((tuple(r) for r in apply_overrides(df, patches, "id").collect()), key=lambda t: t[2])
+    assert got == [(1, "High", "a"), (2, "Medium", None), (None, "Low", "c")]

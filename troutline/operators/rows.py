@@ -120,3 +120,18 @@ def transpose(df: DataFrame, header: str, max_columns: int = 1000) -> DataFrame:
     order = F.array_position(F.array(*[F.lit(c) for c in others]), F.col("field"))
     wide = long.groupBy("field").pivot("_h", sorted(h for h in heads if h is not None)).agg(F.first("_v"))
     return wide.withColumn("_o", order).orderBy("_o").drop("_o")
+
+
+def apply_overrides(df: DataFrame, patches: DataFrame, key: str) -> DataFrame:
+    """Set chosen fields of chosen rows from a patch table.
+
+    ``patches`` has ``key`` (one row per key) and any of ``df``'s columns;
+    a patched row takes the patch's value for every patch column, a null in
+    the patch included (so a field can be blanked). Other rows are left as
+    they are. The patch table is joined, not collected, so it may be large.
+    """
+    cols = [c for c in patches.columns if c != key and c in df.columns]
+    p = patches.select(F.col(key).alias("_pk"), F.lit(True).alias("_patched"), *[F.col(c).alias(f"_p_{c}") for c in cols])
+    j = df.join(p, df[key] == p["_pk"], "left")
+    out = j.withColumns({c: F.when(F.col("_patched"), F.col(f"_p_{c}").cast(df.schema[c].dataType)).otherwise(F.col(c)) for c in cols})
+    return out.select(*df.columns)
