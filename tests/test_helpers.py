@@ -81,5 +81,5 @@ def test_apply_overrides(spark):
 
     df = spark.createDataFrame([(1, "High", "a"), (2, "Low", "b"), (None, "Low", "c")], "id int, value string, note string")
     patches = spark.createDataFrame([(2, "Medium", None)], "id int, value string, note string")
-    got = sorted((tuple(r) for r in apply_overrides(df, patches, "id").collect()), key=lambda t: t[2])
+    got = sorted((tuple(r) for r in apply_overrides(df, patches, "id").collect()), key=lambda t: (t[0] is None, t[0] or 0))
     assert got == [(1, "High", "a"), (2, "Medium", None), (None, "Low", "c")]
