@@ -3,8 +3,9 @@ submissions.
 
 Each job reads its input folder as a file stream, so new files are picked up
 as they arrive, and writes through ``foreachBatch`` into a stored table. A
-batch is merged by key (an anti-join against what is stored, or a versioned
-merge), which makes replaying a batch after a stop harmless: the stream's
+batch is merged by key (an anti-join against what is stored, or an
+idempotent upsert of the touched hash buckets), which makes replaying a
+batch after a stop harmless: the stream's
 checkpoint resumes from the last committed batch and a batch that was
 written but not committed adds nothing the second time. Runs use the
 ``availableNow`` trigger: process everything present, then stop.
@@ -19,9 +20,9 @@ from pyspark.sql.types import StructType
 from troutline.functions.text import norm_lower
 from troutline.functions.time import parse_dmy_time
 from troutline.plans.crossings import add_crossing_keys, crosswalk
+from troutline.operators.stage import stage
 from troutline.plans.fish import parse_tag_lines
 from troutline.sources.tables import SCHEMAS
-from troutline.sources.versions import VersionedTable
 from troutline.sources.workspace import job_dir, path_exists
 
 
@@ -109,36 +110,61 @@ def tag_read_stream(
 
 
 STATE_COLUMNS = ["site_id", "assessment_id", "date_time_start", "source", "n_assessments"]
+# Hash buckets of the current-state and seen-assessment tables: a batch
+# reads and rewrites only the buckets of the crossings it touches.
+STATE_BUCKETS = 64
 
 
-def merge_current_state(batch: DataFrame, xwalk: DataFrame, base: str, batch_id: int) -> None:
+def _bucket(n: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("site_id")), F.lit(n)).cast("int")
+
+
+def merge_current_state(
+    batch: DataFrame, xwalk: DataFrame, base: str, batch_id: int, buckets: int = STATE_BUCKETS
+) -> None:
     """Merge one batch of submissions into the current-state table by ``site_id``.
 
     The newest survey wins (ties to the larger assessment id), whenever it
     was submitted; ``n_assessments`` counts distinct assessments seen for
     the crossing, kept in a seen-assessments table so repeats never count
-    twice.
+    twice. Both tables are partitioned by a hash bucket of ``site_id``; the
+    batch reads only the buckets it touches (their ids, at most
+    ``buckets``, filter the scans) and replaces only those (dynamic
+    partition overwrite), so a batch costs in proportion to the crossings
+    it touches, not to the whole state. The merge is idempotent, so a batch
+    replayed after a stop gives the same state.
     """
     spark = batch.sparkSession
     keyed = (
         add_crossing_keys(batch.dropDuplicates(["assessment_id"]), xwalk)
         .where(F.col("site_id").isNotNull())
         .select("site_id", "assessment_id", "date_time_start", "source")
+        .withColumn("bucket", _bucket(buckets))
     )
-    seen_path = f"{base}/seen"
-    _append_new(keyed.select("site_id", "assessment_id"), seen_path, ["site_id", "assessment_id"])
-    touched = keyed.select("site_id").distinct()
+    keyed = stage(keyed, "state-batch")
+    touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    in_touched = F.col("bucket").isin(*touched)
+    seen_path, state_path = f"{base}/seen", f"{base}/state"
+    fresh = keyed.select("bucket", "site_id", "assessment_id").dropDuplicates(["site_id", "assessment_id"])
+    if path_exists(spark, seen_path):
+        stored = spark.read.parquet(seen_path).where(in_touched).select("site_id", "assessment_id")
+        fresh = fresh.join(stored, ["site_id", "assessment_id"], "left_anti")
+    fresh.write.mode("append").partitionBy("bucket").parquet(seen_path)
     counts = (
         spark.read.parquet(seen_path)
-        .join(touched, "site_id", "left_semi")
+        .where(in_touched)
+        .join(keyed.select("site_id").distinct(), "site_id", "left_semi")
         .groupBy("site_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    state = VersionedTable(spark, f"{base}/state")
     candidates = keyed.withColumn("n_assessments", F.lit(None).cast("bigint"))
-    if state.exists():
-        candidates = state.read().select(*STATE_COLUMNS).unionByName(candidates)
-    best = candidates.groupBy("site_id").agg(
+    if path_exists(spark, state_path):
+        candidates = (
+            spark.read.parquet(state_path).where(in_touched).select(*STATE_COLUMNS, "bucket").unionByName(candidates)
+        )
+    best = candidates.groupBy("bucket", "site_id").agg(
         F.max(F.struct("date_time_start", "assessment_id", "source", "n_assessments")).alias("b"),
         F.max("n_assessments").alias("_old_n"),
     )
@@ -148,8 +174,16 @@ def merge_current_state(batch: DataFrame, xwalk: DataFrame, base: str, batch_id:
         F.col("b.date_time_start").alias("date_time_start"),
         F.col("b.source").alias("source"),
         F.coalesce(F.col("_n"), F.col("_old_n")).cast("bigint").alias("n_assessments"),
+        "bucket",
+    )
+    # Staged first: the touched buckets are read above and replaced below.
+    (
+        stage(merged, "state-merge")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(state_path)
     )
-    state.commit(merged, f"b{batch_id}")
 
 
 def assessment_current_state(
@@ -160,4 +194,4 @@ def assessment_current_state(
     xwalk = crosswalk(spark, tables_dir)
     src = file_stream(spark, tables_dir, SCHEMAS["crossing_assessments"], pattern)
     _run(src, f"{base}/_checkpoint", lambda df, batch_id: merge_current_state(df, xwalk, base, batch_id))
-    return VersionedTable(spark, f"{base}/state").read().select(*STATE_COLUMNS)
+    return spark.read.parquet(f"{base}/state").select(*STATE_COLUMNS)
