@@ -75,11 +75,17 @@ def segment_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seg.join(paths, "segment_id")
 
 
+# Layout version of the stored network tables; raised whenever their columns
+# or meaning change, so tables stored by an older library are not reused.
+STORED_LAYOUT = 2
+
+
 def stored_result(spark: SparkSession, tables_dir: str, name: str, inputs: list[str], build) -> DataFrame:
     """Result of ``build()``, stored under the job workspace and reused while
-    the named input tables are unchanged (keyed by their fingerprint)."""
+    the named input tables are unchanged (keyed by their fingerprint and the
+    stored layout version)."""
     table = VersionedTable(spark, job_dir(spark, name, tables_dir))
-    version = "v" + input_fingerprint(spark, [table_path(tables_dir, t) for t in inputs])
+    version = f"l{STORED_LAYOUT}_" + input_fingerprint(spark, [table_path(tables_dir, t) for t in inputs])
     if version not in table.versions():
         table.commit(build(), version)
     return table.read(version)
