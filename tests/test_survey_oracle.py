@@ -27,6 +27,8 @@ CASES = {
     "species_by_site": (FI.species_by_site, Q.SPECIES_BY_SITE_SQL),
     "width_class_shares": (FI.width_class_shares, Q.WIDTH_CLASS_SHARES_SQL),
     "length_histogram": (FI.length_histogram, Q.LENGTH_HISTOGRAM_SQL),
+    "density_box_stats": (FI.density_box_stats, Q.DENSITY_BOX_STATS_SQL),
+    "depletion_estimate": (FI.depletion_estimate, Q.DEPLETION_ESTIMATE_SQL),
 }
 
 
@@ -38,3 +40,19 @@ def test_matches_sql(spark, name, scale):
         pytest.skip(f"no {scale} tables")
     job, sql = CASES[name]
     assert_same_rows(rows_of_spark(job(spark, tables)), rows_of_duck(duck(tables), sql), name)
+
+
+def test_qa_tag_sample_is_exact_repeatable_and_stable(spark):
+    tables = data_dir("sf0.01")
+    tagged = FI.distinct_fish(spark, tables).where("row_id IS NOT NULL")
+    n = tagged.count()
+    first = FI.qa_tag_sample(spark, tables)
+    rows = first.collect()
+    assert len(rows) == int(n * 0.15)
+    assert len({r.fish_id for r in rows}) == len(rows) and all(r.row_id is not None for r in rows)
+    assert [r.row_id for r in rows] == sorted(r.row_id for r in rows)
+    assert [r.fish_id for r in FI.qa_tag_sample(spark, tables).collect()] == [r.fish_id for r in rows]
+    # A larger prop over the same fish keeps every fish of the smaller sample:
+    # the choice is a fixed ranking of the ids, cut at floor(n * prop).
+    wider = {r.fish_id for r in FI.qa_tag_sample(spark, tables, prop=0.3).collect()}
+    assert {r.fish_id for r in rows} <= wider

@@ -226,3 +226,54 @@ SELECT species, (lo + (k - 1) * 5)::DOUBLE AS bin_low, (lo + k * 5)::DOUBLE AS b
        count / (sum(count) OVER (PARTITION BY species) * 5.0) AS density
 FROM c
 """
+
+DENSITY_BOX_STATS_SQL = f"""
+WITH {_CARDS}, {_FISH}, {_EFFORT}, {_DENSITY},
+x AS (
+  SELECT species_name, life_stage, string_split(local_name_clean, '_')[2] AS location, density_100m2 AS v
+  FROM d WHERE NOT nfc_group AND density_100m2 IS NOT NULL),
+q AS (
+  SELECT species_name, life_stage, location,
+         quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS med, quantile_cont(v, 0.75) AS q3
+  FROM x GROUP BY ALL)
+SELECT q.species_name AS species, q.life_stage, q.location, q.q1, q.med AS median, q.q3,
+       min(x.v) FILTER (WHERE x.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+       max(x.v) FILTER (WHERE x.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+       count(*) FILTER (WHERE x.v < q.q1 - 1.5 * (q.q3 - q.q1) OR x.v > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+FROM x JOIN q ON x.species_name IS NOT DISTINCT FROM q.species_name
+             AND x.life_stage IS NOT DISTINCT FROM q.life_stage
+             AND x.location IS NOT DISTINCT FROM q.location
+GROUP BY q.species_name, q.life_stage, q.location, q.q1, q.med, q.q3
+"""
+
+# Leslie depletion: OLS of catch per effort on the catch of earlier passes.
+DEPLETION_ESTIMATE_SQL = f"""
+WITH {_FISH},
+u AS (SELECT local_name_clean, pass_number, sum(DISTINCT ef_seconds) AS effort FROM ef GROUP BY ALL),
+lp AS (SELECT local_name_clean, max(pass_number) AS last_pass FROM ef GROUP BY ALL),
+c AS (
+  SELECT local_name_clean, species_lc, pass_number, count(*) AS c FROM ef
+  WHERE NOT is_nfc AND species_lc IS NOT NULL AND pass_number IS NOT NULL GROUP BY ALL),
+elig AS (
+  SELECT c.local_name_clean, c.species_lc, lp.last_pass FROM c JOIN lp ON c.local_name_clean = lp.local_name_clean
+  GROUP BY ALL HAVING count(*) >= 3),
+grid AS (SELECT *, unnest(generate_series(1, last_pass)) AS pass_number FROM elig),
+df AS (
+  SELECT g.local_name_clean, g.species_lc, g.last_pass, g.pass_number, coalesce(c.c, 0) AS c, u.effort
+  FROM grid g
+  LEFT JOIN c ON c.local_name_clean = g.local_name_clean AND c.species_lc = g.species_lc AND c.pass_number = g.pass_number
+  LEFT JOIN u ON u.local_name_clean = g.local_name_clean AND u.pass_number = g.pass_number),
+k AS (
+  SELECT *, coalesce(sum(c) OVER (PARTITION BY local_name_clean, species_lc ORDER BY pass_number
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS kk,
+         c::DOUBLE / nullif(effort, 0) AS cpue
+  FROM df),
+agg AS (
+  SELECT local_name_clean, species_lc, max(last_pass)::INT AS passes,
+         regr_slope(cpue, kk) AS slope, regr_intercept(cpue, kk) AS intercept,
+         count(*) FILTER (WHERE cpue IS NULL) AS missing
+  FROM k GROUP BY ALL)
+SELECT local_name_clean AS local_name, species_lc AS species, passes, slope, intercept,
+       CASE WHEN missing = 0 AND slope < 0 THEN -intercept / slope END AS n_hat
+FROM agg
+"""
