@@ -23,6 +23,7 @@ CASES = {
     "remediation_gain": (N.remediation_gain, Q.REMEDIATION_GAIN_SQL),
     "habitat_long": (N.habitat_long, Q.HABITAT_LONG_SQL),
     "channel_width_model": (N.channel_width_model, Q.CHANNEL_WIDTH_MODEL_SQL),
+    "upstream_catchment": (N.upstream_catchment, Q.UPSTREAM_CATCHMENT_SQL),
 }
 
 

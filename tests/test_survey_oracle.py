@@ -29,6 +29,8 @@ CASES = {
     "length_histogram": (FI.length_histogram, Q.LENGTH_HISTOGRAM_SQL),
     "density_box_stats": (FI.density_box_stats, Q.DENSITY_BOX_STATS_SQL),
     "depletion_estimate": (FI.depletion_estimate, Q.DEPLETION_ESTIMATE_SQL),
+    "fish_ingest": (FI.fish_ingest, Q.FISH_INGEST_SQL),
+    "site_card_prepare": (H.site_card_prepare, Q.SITE_CARD_PREPARE_SQL),
 }
 
 

@@ -155,3 +155,14 @@ SELECT t.segment_id, t.watershed_group_code, t.stream_order, t.upstream_km,
        CASE WHEN own THEN gb ELSE coalesce(allfit.b, 0) END AS exponent
 FROM t, allfit
 """
+
+UPSTREAM_CATCHMENT_SQL = f"""
+WITH RECURSIVE {_CLOSURE},
+up AS (
+  SELECT a.anc_id AS segment_id, count(*) AS n, sum(u.length_m) / 1000 AS km,
+         sum(coalesce(u.waterbody_area_ha, 0)) AS ha
+  FROM anc a JOIN seg u ON a.segment_id = u.segment_id GROUP BY a.anc_id)
+SELECT m.stream_crossing_id, coalesce(up.n, 0)::BIGINT AS n_upstream_segments,
+       round(coalesce(up.km, 0), 9) AS upstream_length_km, round(coalesce(up.ha, 0), 9) AS waterbody_area_ha
+FROM m LEFT JOIN up ON m.segment_id = up.segment_id
+"""

@@ -277,3 +277,30 @@ SELECT local_name_clean AS local_name, species_lc AS species, passes, slope, int
        CASE WHEN missing = 0 AND slope < 0 THEN -intercept / slope END AS n_hat
 FROM agg
 """
+
+FISH_INGEST_SQL = f"""
+WITH fr AS (SELECT DISTINCT * FROM fish_records),
+fk AS (SELECT *, {_parts('local_name')} AS parts,
+              coalesce(lower(trim(species)) = 'no fish caught', FALSE) AS nfc FROM fr)
+SELECT fish_id, nullif(array_to_string(parts, '_'), '') AS local_name,
+       regexp_replace(trim(species), '\\s+', ' ', 'g') AS species, nfc AS is_nfc, length, pass_number,
+       NOT (species IS NULL OR (NOT nfc AND length IS NULL) OR coalesce(length > 1000, FALSE)) AS valid
+FROM fk
+"""
+
+_WS_GROUPS = []
+_pos = 1
+for _w in (3, 6, 5, 5, 4, 4, 3, 3, 3, 3, 3, 3):
+    _WS_GROUPS.append(f"substr(watershed_code_45_digit, {_pos}, {_w})")
+    _pos += _w
+
+SITE_CARD_PREPARE_SQL = f"""
+WITH {_CARDS}
+SELECT local_name, local_name_clean, site, location, ef,
+       CASE WHEN coalesce(time_correct, FALSE) THEN date_time_start
+            ELSE (date_time_start AT TIME ZONE 'UTC') AT TIME ZONE 'America/Vancouver' END AS date_time_local,
+       channel_width_avg, wetted_width_avg, residual_pool_avg, bankfull_depth_avg, gradient_avg,
+       CASE WHEN regexp_full_match(watershed_code_45_digit, '[0-9]{{45}}')
+            THEN concat_ws('-', {", ".join(_WS_GROUPS)}) END AS ws_code
+FROM cards
+"""
