@@ -417,8 +417,10 @@ def channel_width_model(spark: SparkSession, tables_dir: str, min_group_segments
     idx = network_index(spark, tables_dir).withColumn("km", F.col("length_m") / 1000.0)
     up = subtree_sums(idx, ["km"])
     seg = idx.select("segment_id", "watershed_group_code", "edge_type", "stream_order").join(up, "segment_id")
-    seg = seg.withColumn("upstream_km", _clean(F.col("up_km"))).drop("up_km")
-    observed = surveyed_widths(spark, tables_dir)
+    # Stored once: the pooled fit (a driver-side scalar) and the predictions
+    # both read it, and the upstream sums are not computed twice.
+    seg = stage(seg.withColumn("upstream_km", _clean(F.col("up_km"))).drop("up_km"), "widths")
+    observed = stage(surveyed_widths(spark, tables_dir), "widths")
     train = seg.join(observed, "segment_id").where(F.col("upstream_km") > 0).select(
         "watershed_group_code", F.ln("upstream_km").alias("x"), F.ln("observed_width_m").alias("y")
     )
