@@ -17,6 +17,7 @@ CASES = {
     "permit_submission": (R.permit_submission, Q.PERMIT_SUBMISSION_SQL),
     "export_by_phase": (R.export_by_phase, Q.EXPORT_BY_PHASE_SQL),
     "snapshot_refresh": (R.snapshot_refresh, Q.SNAPSHOT_REFRESH_SQL),
+    "cost_benefit_phase2": (R.cost_benefit_phase2, Q.COST_BENEFIT_PHASE2_SQL),
 }
 
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the report and storage jobs."""
 
-from troutline.plans.crossings_sql import _SCORED
+from troutline.plans.crossings_sql import _PRICED, _SCORED
 from troutline.plans.survey_sql import _CARDS, _FISH
 
 PROGRAM_SUMMARY_SQL = f"""
@@ -55,3 +55,22 @@ FROM v GROUP BY phase
 SNAPSHOT_REFRESH_SQL = """
 SELECT stream_crossing_id, model_run_id, segment_id FROM (SELECT DISTINCT * FROM modelled_crossings)
 """
+
+# Phase 2 barriers: surveyed upstream site length per $1000 (length scale 1).
+COST_BENEFIT_PHASE2_SQL = f"""
+WITH {_PRICED}, {_CARDS},
+up AS (
+  SELECT site, any_value(site_length) AS len, any_value(channel_width_avg) AS cw
+  FROM chosen WHERE ef IS NULL AND location = 'us' AND site IS NOT NULL GROUP BY site),
+q AS (
+  SELECT p.*, up.len, up.cw FROM p LEFT JOIN up ON p.official_id = up.site
+  WHERE p.source LIKE 'pscis_phase2%' AND p.barrier_result IN ('Barrier', 'Potential'))
+SELECT assessment_id, official_id, barrier_result, cost_est_1000s, len AS upstream_length_m,
+       cw AS upstream_channel_width_m,
+       CASE WHEN cost_est_1000s <> 0 AND len IS NOT NULL
+            THEN round_even(round(len / cost_est_1000s, 9), 1) END AS linear_m_per_1000,
+       CASE WHEN cost_est_1000s <> 0 AND len IS NOT NULL
+            THEN round_even(round(len * downstream_channel_width_meters * 0.5 / cost_est_1000s, 9), 1) END
+         AS area_m2_per_1000
+FROM q
+"""
