@@ -163,3 +163,30 @@ def test_tenure_holder_short_names(spark):
     df = spark.createDataFrame([(n,) for n in names], "client_name string")
     got = [r.s for r in df.select(SP.tenure_holder_short("client_name").alias("s")).collect()]
     assert got == ["Canfor", "FLNR DND", "MoF", "Some Other Holder Ltd.", None]
+
+
+def test_projected_assessments_return_to_their_utm(spark):
+    tables = data_dir("sf0.01")
+    ll = SP.project_to_lonlat(spark, tables).where(F.col("kind") == "assessment")
+    src = spark.read.parquet(f"{tables}/crossing_assessments.parquet").dropDuplicates(["assessment_id"])
+    assert ll.count() == src.count()
+    back = ll.where(F.col("lon").isNotNull()).join(
+        src.select(F.col("assessment_id").alias("id"), "utm_zone", "easting", "northing"), "id"
+    ).select("easting", "northing", lonlat_to_utm("lon", "lat", "utm_zone").alias("u"))
+    worst = back.select(
+        F.max(F.greatest(F.abs(F.col("u.easting") - F.col("easting")), F.abs(F.col("u.northing") - F.col("northing"))))
+    ).first()[0]
+    assert back.count() > 0 and worst < 1e-3
+
+
+def test_photo_utm_returns_to_the_gps_position(spark):
+    tables = data_dir("sf0.01")
+    u = SP.photo_utm(spark, tables)
+    gps = spark.read.parquet(f"{tables}/photo_files.parquet").select("path", "gps_longitude", "gps_latitude")
+    back = u.join(gps, "path").select(
+        "gps_longitude", "gps_latitude", utm_to_lonlat("utm_zone", "easting", "northing").alias("ll")
+    )
+    worst = back.select(
+        F.max(F.greatest(F.abs(F.col("ll.lon") - F.col("gps_longitude")), F.abs(F.col("ll.lat") - F.col("gps_latitude"))))
+    ).first()[0]
+    assert back.count() > 0 and worst < 1e-8
