@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir, duck
@@ -48,3 +49,50 @@ def test_versions_restore(spark, scratch):
     # Rewriting a version replaces it instead of adding rows.
     R.assessment_versions(spark, tables, restore="before_qa", out_dir=scratch)
     assert VersionedTable(spark, scratch).read("before_qa").count() == n_before
+
+
+def _features(folder):
+    import glob
+    import json
+
+    out = []
+    for f in glob.glob(f"{folder}/**/part-*", recursive=True):
+        with open(f) as fh:
+            out += [json.loads(line) for line in fh if line.strip()]
+    return out
+
+
+def test_crossing_map_layer_points(spark, scratch):
+    from troutline.plans import crossings_sql as CQ
+    from troutline.plans import spatial as SP
+
+    tables = data_dir("sf0.01")
+    layer = R.crossing_map_layers(spark, tables, out_dir=scratch)
+    rows = layer.collect()
+    assert len({r.site_id for r in rows}) == len(rows) > 0
+    sql = f"""
+    WITH {CQ._SIZED}, {CQ._KEYED}
+    SELECT site_id, arg_max(assessment_id, (date_time_start, assessment_id)) AS assessment_id
+    FROM k WHERE source LIKE 'pscis_phase1%' AND site_id IS NOT NULL
+      AND utm_zone IS NOT NULL AND easting IS NOT NULL AND northing IS NOT NULL
+    GROUP BY site_id"""
+    want = dict(duck(tables).sql(sql).fetchall())
+    assert {r.site_id: r.assessment_id for r in rows} == want
+    ll = {r.id: (r.lon, r.lat) for r in SP.project_to_lonlat(spark, tables).where("kind = 'assessment'").collect()}
+    assert all(ll[r.assessment_id] == (r.lon, r.lat) for r in rows)
+    assert all(r.data_link.endswith(f"/{r.site_id}") and r.priority[:1].isupper() for r in rows if r.priority)
+    feats = _features(f"{scratch}/features")
+    assert len(feats) == len(rows)
+    assert all(f["type"] == "Feature" and f["geometry"]["type"] == "Point" for f in feats)
+
+
+def test_habitat_map_layers(spark, scratch):
+    tables = data_dir("sf0.01")
+    layers = R.habitat_map_layers(spark, tables, out_dir=scratch)
+    counts = {r.layer: r.n for r in layers.groupBy("layer").agg(F.count(F.lit(1)).alias("n")).collect()}
+    cards = spark.read.parquet(f"{tables}/habitat_sites.parquet").distinct()
+    assert counts["obstacle"] == cards.where("feature_type IS NOT NULL").count()
+    fish = layers.where("layer = 'fish'")
+    assert fish.select("local_name").distinct().count() == counts["fish"] > 0
+    assert fish.where("lon IS NULL OR label IS NULL").count() == 0
+    assert len(_features(f"{scratch}/features")) == sum(counts.values())
