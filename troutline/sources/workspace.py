@@ -19,8 +19,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The configured ``spark.checkpoint.dir`` itself is used (not the
     per-application subfolder Spark creates inside it), so stored tables
-    outlive one application. When the session names none (a local run or a
-    test), a fresh folder is created and registered, so later calls agree.
+    outlive one application. When the session names none, a local-mode
+    session (a laptop run or a test) gets a fresh folder, registered so
+    later calls agree; any other session is refused, because a folder on
+    the driver's disk is invisible to executors on other machines.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -29,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (for example on HDFS or S3)")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="troutline-"))
     return sc.getCheckpointDir().rstrip("/")
 
