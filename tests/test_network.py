@@ -66,3 +66,20 @@ def test_channel_width_falls_back_to_the_pooled_fit(spark):
     scopes = {r.fit_scope for r in df.select("fit_scope").distinct().collect()}
     assert scopes == {"all"}
     assert df.where(F.col("predicted_width_m").isNull() | (F.col("predicted_width_m") <= 0)).count() == 0
+
+
+def test_next_sibling_spreads_a_parent_with_many_children(spark):
+    from troutline.operators.network import next_sibling
+
+    # One parent (0) holds most children, so its siblings span several range partitions.
+    rows = [(i, 0) for i in range(1, 400)] + [(1000 + i, 7) for i in range(5)] + [(2000, 9)]
+    children = spark.createDataFrame(rows, "segment_id long, parent long")
+    got = {r.segment_id: r.next_sibling for r in next_sibling(children, partitions=8).collect()}
+    want = {}
+    by_parent = {}
+    for sid, par in sorted(rows, key=lambda t: (t[1], t[0])):
+        by_parent.setdefault(par, []).append(sid)
+    for sids in by_parent.values():
+        for a, b in zip(sids, sids[1:] + [None]):
+            want[a] = b
+    assert got == want

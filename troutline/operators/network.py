@@ -136,6 +136,34 @@ def chain_below(tree: DataFrame, items: str, total: str) -> DataFrame:
     return state.drop("jump")
 
 
+def next_sibling(children: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The next child of the same parent in id order: ``segment_id, next_sibling``.
+
+    Children are range-partitioned on ``(parent, segment_id)``, so even a
+    parent with an enormous number of children is spread over many tasks.
+    Each task looks one row ahead; its last row looks at the first row of
+    the next non-empty task, taken from a table of one row per partition.
+    """
+    n = partitions or int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = children.repartitionByRange(n, "parent", "segment_id").withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy("_part").orderBy("parent", "segment_id")
+    local = ranged.select(
+        "segment_id",
+        "parent",
+        "_part",
+        F.lead("parent").over(w).alias("_np"),
+        F.lead("segment_id").over(w).alias("_ns"),
+    )
+    firsts = local.groupBy("_part").agg(F.min(F.struct("parent", "segment_id")).alias("_f"))
+    # At most one row per partition: the window over all of them is small.
+    ahead = firsts.select("_part", F.lead("_f").over(Window.orderBy("_part")).alias("_nf"))
+    joined = local.join(F.broadcast(ahead), "_part", "left")
+    nxt = F.when(F.col("_ns").isNotNull(), F.when(F.col("_np") == F.col("parent"), F.col("_ns"))).when(
+        F.col("_nf.parent") == F.col("parent"), F.col("_nf.segment_id")
+    )
+    return joined.select("segment_id", nxt.alias("next_sibling"))
+
+
 def euler_ranks(nodes: DataFrame) -> DataFrame:
     """Euler-tour ranks of each node: ``rank_down`` (entering) and ``rank_up`` (leaving).
 
@@ -145,10 +173,7 @@ def euler_ranks(nodes: DataFrame) -> DataFrame:
     """
     children = nodes.where(F.col("parent").isNotNull()).select("segment_id", "parent")
     first_child = children.groupBy(F.col("parent").alias("segment_id")).agg(F.min(F.col("segment_id")).alias("first_child"))
-    # Sibling order: a window per parent; river junctions have few children.
-    next_sib = children.withColumn(
-        "next_sibling", F.lead("segment_id").over(Window.partitionBy("parent").orderBy("segment_id"))
-    ).select("segment_id", "next_sibling")
+    next_sib = next_sibling(children)
     n = nodes.select("segment_id", "parent").join(first_child, "segment_id", "left").join(next_sib, "segment_id", "left")
     down = n.select(
         F.col("segment_id").alias("node"),

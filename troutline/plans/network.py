@@ -77,7 +77,7 @@ def segment_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Layout version of the stored network tables; raised whenever their columns
 # or meaning change, so tables stored by an older library are not reused.
-STORED_LAYOUT = 2
+STORED_LAYOUT = 3
 
 
 def stored_result(spark: SparkSession, tables_dir: str, name: str, inputs: list[str], build) -> DataFrame:
