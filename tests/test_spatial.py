@@ -190,3 +190,15 @@ def test_photo_utm_returns_to_the_gps_position(spark):
         F.max(F.greatest(F.abs(F.col("ll.lon") - F.col("gps_longitude")), F.abs(F.col("ll.lat") - F.col("gps_latitude"))))
     ).first()[0]
     assert back.count() > 0 and worst < 1e-8
+
+
+def test_nearest_join_with_repeated_positions(spark):
+    # Many points at one position, targets repeated at one position, and a point without a position.
+    pts = [(i, 9, 100.0, 100.0) for i in range(200)] + [(500, 9, 5000.0, 5000.0), (501, 9, None, 1.0)]
+    tgs = [(10, 9, 90.0, 100.0), (7, 9, 90.0, 100.0), (3, 9, 110.0, 100.0), (4, 9, 5003.0, 5004.0)]
+    p = spark.createDataFrame(pts, "pid long, utm_zone int, px double, py double")
+    t = spark.createDataFrame(tgs, "tid long, utm_zone int, tx double, ty double")
+    got = {r.pid: (r.tid, r.distance_m) for r in nearest_join(p, t, "pid", "tid").collect()}
+    assert len(got) == len(pts)
+    assert all(got[i] == (3, 10.0) for i in range(200))
+    assert got[500] == (4, 5.0) and got[501] == (None, None)

@@ -89,6 +89,25 @@ def point_in_polygon_join(
 def nearest_join(points: DataFrame, targets: DataFrame, point_id: str, target_id: str) -> DataFrame:
     """Exact nearest target per point by planar distance, within the same zone.
 
+    Exact duplicates are searched once, so many rows at one position never
+    multiply the candidate pairs of a grid block: targets at one position
+    keep the smallest id (the tie-break below), and points at one position
+    share one search whose result is joined back to each of them. Points
+    without a position get nulls. See ``_nearest_by_grid`` for the search.
+    """
+    have = F.col("utm_zone").isNotNull() & F.col("tx").isNotNull() & F.col("ty").isNotNull()
+    tg = targets.where(have).groupBy("utm_zone", "tx", "ty").agg(F.min(target_id).alias(target_id))
+    pos = F.struct("utm_zone", "px", "py")
+    located = F.col("utm_zone").isNotNull() & F.col("px").isNotNull() & F.col("py").isNotNull()
+    distinct_pos = points.where(located).select(pos.alias("_pos"), "utm_zone", "px", "py").distinct()
+    found = _nearest_by_grid(distinct_pos, tg, "_pos", target_id)
+    keyed = points.select(point_id, F.when(located, pos).alias("_pos"))
+    return keyed.join(found, "_pos", "left").select(point_id, target_id, "distance_m")
+
+
+def _nearest_by_grid(points: DataFrame, targets: DataFrame, point_id: str, target_id: str) -> DataFrame:
+    """Exact nearest target per point by planar distance, within the same zone.
+
     ``points`` has ``(point_id, utm_zone, px, py)``, ``targets`` has
     ``(target_id, utm_zone, tx, ty)``. At level L the grid cell is
     ``base * 2**L`` where ``base`` is the mean target spacing. Each
