@@ -83,3 +83,15 @@ def test_apply_overrides(spark):
     patches = spark.createDataFrame([(2, "Medium", None)], "id int, value string, note string")
     got = sorted((tuple(r) for r in apply_overrides(df, patches, "id").collect()), key=lambda t: (t[0] is None, t[0] or 0))
     assert got == [(1, "High", "a"), (2, "Medium", None), (None, "Low", "c")]
+
+
+def test_transpose_null_and_repeated_headers(spark):
+    import pytest
+
+    df = spark.createDataFrame([("101", 1.0), (None, 2.0)], "site string, width double")
+    out = transpose(df, "site")
+    assert out.columns == ["field", "101", "NA"]
+    assert [tuple(r) for r in out.collect()] == [("width", "1.0", "2.0")]
+    twice = spark.createDataFrame([("101", 1.0), ("101", 2.0)], "site string, width double")
+    with pytest.raises(ValueError):
+        transpose(twice, "site")

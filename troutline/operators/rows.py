@@ -107,18 +107,21 @@ def transpose(df: DataFrame, header: str, max_columns: int = 1000) -> DataFrame:
     """Swap rows and columns of a report table, promoting ``header`` values
     to column names; the other column names become the ``field`` column.
 
-    The new column names are the distinct header values, read once; a
-    table with more than ``max_columns`` of them is refused.
+    A null header becomes the column ``NA``. Header values must be unique
+    (each becomes one column), and at most ``max_columns`` of them; the
+    names are read once, as a small list.
     """
-    heads = [r[0] for r in df.select(F.col(header).cast("string")).distinct().limit(max_columns + 1).collect()]
-    if len(heads) > max_columns:
+    h = F.coalesce(F.col(header).cast("string"), F.lit("NA"))
+    counts = df.groupBy(h.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).limit(max_columns + 1).collect()
+    if len(counts) > max_columns:
         raise ValueError(f"more than {max_columns} distinct {header} values")
+    repeated = sorted(r["_h"] for r in counts if r["_n"] > 1)
+    if repeated:
+        raise ValueError(f"{header} values must be unique to become columns: {repeated[:5]}")
     others = [c for c in df.columns if c != header]
-    long = df.select(F.col(header).cast("string").alias("_h"), *[F.col(c).cast("string") for c in others]).unpivot(
-        "_h", others, "field", "_v"
-    )
+    long = df.select(h.alias("_h"), *[F.col(c).cast("string") for c in others]).unpivot("_h", others, "field", "_v")
     order = F.array_position(F.array(*[F.lit(c) for c in others]), F.col("field"))
-    wide = long.groupBy("field").pivot("_h", sorted(h for h in heads if h is not None)).agg(F.first("_v"))
+    wide = long.groupBy("field").pivot("_h", sorted(r["_h"] for r in counts)).agg(F.first("_v"))
     return wide.withColumn("_o", order).orderBy("_o").drop("_o")
 
 
