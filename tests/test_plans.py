@@ -1,5 +1,6 @@
 """Plan shape of every job: no Cartesian products, no nested-loop joins and no
-Python evaluation in the physical plan, and scans read only some columns."""
+Python evaluation in the physical plan; jobs that need a few columns of a
+wide table read only those, and filters reach the scan."""
 
 from __future__ import annotations
 
@@ -46,3 +47,29 @@ def test_plan_shape(spark, name, job):
     df = job(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not FORBIDDEN.findall(plan), name
+
+
+# Jobs that need a few columns of a wide table, and the most columns any of
+# their scans may read.
+NARROW_JOBS = {
+    "barrier_scoring": (crossings.barrier_scoring, 12),
+    "fish_life_stage": (fish.fish_life_stage, 4),
+    "flow_longterm_mean": (hydrology.flow_longterm_mean, 4),
+    "nearest_modelled_crossing": (spatial.nearest_modelled_crossing, 6),
+    "latest_model_run": (crossings.latest_model_run, 6),
+}
+
+
+@pytest.mark.parametrize("name", sorted(NARROW_JOBS))
+def test_scans_read_only_needed_columns(spark, name):
+    job, most = NARROW_JOBS[name]
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan)
+    assert scans, name
+    for cols in scans:
+        assert len(cols.split(",")) <= most, (name, cols)
+
+
+def test_latest_run_filter_reaches_the_scan(spark):
+    plan = crossings.latest_model_run(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*model_run_id", plan)
