@@ -96,3 +96,19 @@ def test_habitat_map_layers(spark, scratch):
     assert fish.select("local_name").distinct().count() == counts["fish"] > 0
     assert fish.where("lon IS NULL OR label IS NULL").count() == 0
     assert len(_features(f"{scratch}/features")) == sum(counts.values())
+
+
+def test_crossing_cards_cover_every_assessment(spark):
+    from troutline.plans import crossings as C
+
+    tables = data_dir("sf0.01")
+    cards = C.crossing_cards(spark, tables)
+    n = spark.read.parquet(f"{tables}/crossing_assessments.parquet").select("assessment_id").distinct().count()
+    assert cards.count() == n * len(C.CARD_LAYOUT)
+    per = cards.groupBy("assessment_id").agg(F.collect_set("card_row").alias("rows"))
+    assert per.where(F.size("rows") != len(C.CARD_LAYOUT)).count() == 0
+    labels = [r.label_left for r in cards.where("card_row = 1").select("label_left").distinct().collect()]
+    assert labels == [C.CARD_LAYOUT[0][0][0]]
+    src = spark.read.parquet(f"{tables}/crossing_assessments.parquet").dropDuplicates(["assessment_id"])
+    joined = cards.where("card_row = 2").join(src.select("assessment_id", "stream_name"), "assessment_id")
+    assert joined.where(~F.col("value_left").eqNullSafe(F.col("stream_name"))).count() == 0
