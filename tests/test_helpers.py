@@ -95,3 +95,18 @@ def test_transpose_null_and_repeated_headers(spark):
     twice = spark.createDataFrame([("101", 1.0), ("101", 2.0)], "site string, width double")
     with pytest.raises(ValueError):
         transpose(twice, "site")
+
+
+def test_normalize_nulls(spark):
+    from troutline.operators.rows import normalize_nulls
+
+    df = spark.createDataFrame([(-9999.0, None), (12.5, "ok"), (None, None)], "elev double, comment string")
+    got = [tuple(r) for r in normalize_nulls(df, ["elev"], ["comment"]).collect()]
+    assert got == [(None, ""), (12.5, "ok"), (None, "")]
+
+
+def test_distinct_counts_count_null_as_a_value(spark):
+    from troutline.operators.rows import distinct_counts
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("b", None)], "s string, n int")
+    assert distinct_counts(df, ["s", "n"]) == {"s": 3, "n": 3, "_rows": 3}

@@ -138,3 +138,28 @@ def apply_overrides(df: DataFrame, patches: DataFrame, key: str) -> DataFrame:
     j = df.join(p, df[key] == p["_pk"], "left")
     out = j.withColumns({c: F.when(F.col("_patched"), F.col(f"_p_{c}").cast(df.schema[c].dataType)).otherwise(F.col(c)) for c in cols})
     return out.select(*df.columns)
+
+
+def normalize_nulls(df: DataFrame, negative_to_null: list[str] = (), null_to_blank: list[str] = ()) -> DataFrame:
+    """Sheet clean-up: negative numbers in ``negative_to_null`` become null
+    (as instruments write -9999 for no reading), and nulls in
+    ``null_to_blank`` become empty text."""
+    cols = {c: F.when(F.col(c) >= 0, F.col(c)) for c in negative_to_null}
+    cols.update({c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in null_to_blank})
+    return df.withColumns(cols) if cols else df
+
+
+def distinct_counts(df: DataFrame, cols: list[str]) -> dict:
+    """Distinct values of each column and distinct rows over ``cols``, with
+    null counted as a value, from two aggregations (no rows reach the
+    driver, only the counts)."""
+    per_col = df.agg(
+        *[
+            (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias(f"c{i}")
+            for i, c in enumerate(cols)
+        ]
+    ).first()
+    rows = df.select(*cols).distinct().count()
+    out = {c: int(per_col[f"c{i}"] or 0) for i, c in enumerate(cols)}
+    out["_rows"] = rows
+    return out
