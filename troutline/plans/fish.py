@@ -134,8 +134,14 @@ def collection_groups(fish: DataFrame) -> DataFrame:
 
 
 def fish_collection_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Individual and collection sheets; returns the collection sheet."""
-    fish = keyed_fish(spark, tables_dir)
+    """Individual and collection sheets; returns the collection sheet.
+
+    The de-duplicated, keyed fish (the columns both sheets use) are stored
+    once, so the fish table is shuffled for de-duplication only once.
+    """
+    sheet_cols = ["fish_id", "local_name_clean", "sampling_method", "method_number", "pass_number",
+                  "species_name", "length", "weight", "life_stage", "comments", "is_nfc"]
+    fish = stage(keyed_fish(spark, tables_dir).select(*sheet_cols), "fish-sheets")
     coll = collection_groups(fish).select(
         F.col("local_name_clean").alias("local_name"),
         "sampling_method",
