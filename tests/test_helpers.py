@@ -110,3 +110,13 @@ def test_distinct_counts_count_null_as_a_value(spark):
 
     df = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("b", None)], "s string, n int")
     assert distinct_counts(df, ["s", "n"]) == {"s": 3, "n": 3, "_rows": 3}
+
+
+def test_full_join_all(spark):
+    from troutline.operators.rows import full_join_all
+
+    a = spark.createDataFrame([("CO", 1), ("RB", 2)], "sp string, a int")
+    b = spark.createDataFrame([("RB", 20), ("CT", 30)], "sp string, b int")
+    c = spark.createDataFrame([("CT", 300)], "sp string, c int")
+    got = sorted(tuple(r) for r in full_join_all([a, b, c], ["sp"]).collect())
+    assert got == [("CO", 1, None, None), ("CT", None, 30, 300), ("RB", 2, 20, None)]

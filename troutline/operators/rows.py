@@ -163,3 +163,14 @@ def distinct_counts(df: DataFrame, cols: list[str]) -> dict:
     out = {c: int(per_col[f"c{i}"] or 0) for i, c in enumerate(cols)}
     out["_rows"] = rows
     return out
+
+
+def full_join_all(frames: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Full outer join of several tables on the same key columns (for
+    example species lists from several sources side by side); a key found
+    in any table gives one row, with nulls where a table lacks it. Key
+    columns should be unique within each table, or rows fan out."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, keys, "full")
+    return out
