@@ -120,3 +120,13 @@ def test_full_join_all(spark):
     c = spark.createDataFrame([("CT", 300)], "sp string, c int")
     got = sorted(tuple(r) for r in full_join_all([a, b, c], ["sp"]).collect())
     assert got == [("CO", 1, None, None), ("CT", None, 30, 300), ("RB", 2, 20, None)]
+
+
+def test_extend_lookup(spark):
+    from troutline.operators.rows import extend_lookup
+
+    codes = spark.createDataFrame([("CO", "Coho"), ("RB", "Rainbow Trout")], "code string, name string")
+    out = extend_lookup(codes, [("NFC", "No Fish Caught"), ("CCT", None)])
+    assert sorted(tuple(r) for r in out.collect()) == [
+        ("CCT", None), ("CO", "Coho"), ("NFC", "No Fish Caught"), ("RB", "Rainbow Trout")
+    ]

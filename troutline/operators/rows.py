@@ -174,3 +174,11 @@ def full_join_all(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     for f in frames[1:]:
         out = out.join(f, keys, "full")
     return out
+
+
+def extend_lookup(lookup: DataFrame, rows: list[tuple]) -> DataFrame:
+    """A lookup table with a few literal rows appended (for example a code
+    for 'No Fish Caught' or a hybrid that the source list lacks); ``rows``
+    follow the lookup's column order."""
+    extra = lookup.sparkSession.createDataFrame(rows, lookup.schema)
+    return lookup.unionByName(extra)
