@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +82,19 @@ def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def publish_items(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[str, bool]]:
+    """Files with the items' ids and texts, and whether more follow."""
+    known = benchmark.selectExpr("coalesce(cast(item_id as string), '') as item", "text").where("text is not null")
+    for rows, more in bounded_slices(known, "octet_length(text)", "text", max_bytes):
+        yield publish(benchmark.sparkSession, json.dumps([tuple(r) for r in rows]).encode(), "benchmark"), more
+
+
+@lru_cache(maxsize=1)
+def load_searches(name: str) -> list[WindowSearch]:
+    with open(SparkFiles.get(name), "rb") as f:
+        return build_searches(json.load(f))
+
+
 def find_benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bytes: int = 32 << 20
 ) -> DataFrame:
@@ -101,17 +116,14 @@ def find_benchmark_passages(
         F.expr(f"cast(array() as {hits})").alias("hits"),
         F.expr("cast(array() as array<string>)").alias("items"),
     )
-    known = benchmark.selectExpr("coalesce(cast(item_id as string), '') as item", "text").where("text is not null")
-    for rows, more in bounded_slices(known, "octet_length(text)", "text", max_bytes):
-        name = publish(documents.sparkSession, json.dumps([tuple(r) for r in rows]).encode(), "benchmark")
+    for name, more in publish_items(benchmark, max_bytes):
         out = map_batches(out, _search(name, more), f"id {kind}, text string, n_words long, hits {hits}, items array<string>")
     return out.select(F.col("id").alias(id_col), "n_words", "hits", "items")
 
 
 def _search(name: str, keep_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        with open(SparkFiles.get(name), "rb") as f:
-            searches = build_searches(json.load(f))
+        searches = load_searches(name)
         for b in batches:
             counts, all_hits, all_items = [], [], []
             for text, hits, items in zip(b["text"].to_pylist(), b["hits"].to_pylist(), b["items"].to_pylist()):
@@ -129,6 +141,26 @@ def _search(name: str, keep_text: bool):
     return run
 
 
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, text_col: str = "text", max_bytes: int = 32 << 20
+) -> DataFrame:
+    """``documents`` without the rows whose text contains a benchmark window;
+    null texts and all columns stay as they are."""
+    for name, _ in publish_items(benchmark, max_bytes):
+        documents = documents.where(_clean(name)(F.col(text_col)))
+    return documents
+
+
+def _clean(name: str):
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        searches = load_searches(name)
+        found = (any(next(s.find(words), None) for s in searches) for words in map(words_of, texts))
+        return pd.Series([not f for f in found], dtype=bool)
+
+    return clean
+
+
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark words and items found in every document."""
     found = find_benchmark_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

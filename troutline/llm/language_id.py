@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,16 @@ from troutline.llm.common import map_batches, slices, table
 
 UNKNOWN = "und"
 FEATURES = 1 << 16
+PENALTY = 40.0  # log-probability that a switch between languages costs
 FOREIGN = -30.0  # score of a word for a language never seen in its script
 # First code points of script blocks and the script each begins; 0 is any other.
 SCRIPTS = {
     0x0000: 1, 0x0370: 2, 0x0400: 3, 0x0530: 4, 0x0590: 5, 0x0600: 6, 0x0700: 0, 0x0900: 7, 0x0980: 8, 0x0A00: 0,
     0x0B80: 9, 0x0C00: 0, 0x0E00: 10, 0x0E80: 0, 0x10A0: 11, 0x1100: 12, 0x1200: 13, 0x1380: 0, 0x1E00: 1, 0x1F00: 2,
     0x2000: 0, 0x2C60: 1, 0x2C80: 0, 0x3040: 14, 0x3100: 15, 0xAC00: 12, 0xD7B0: 0, 0xF900: 15, 0xFB00: 0, 0x20000: 15,
-}  # fmt: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Devanagari, Bengali, Tamil, Thai, Georgian, Hangul, Ethiopic, Kana, Han
+}
+# Latin 1, Greek, Cyrillic, Armenian, Hebrew, Arabic, Devanagari, Bengali, Tamil, Thai,
+# Georgian, Hangul, Ethiopic, Kana, Han 15.
 N_SCRIPTS = 16
 
 
@@ -181,8 +185,28 @@ def _viterbi(scores: np.ndarray, first: np.ndarray, count: np.ndarray, penalty:
         state[:n] = came[at, state[:n]]
 
 
+def label_texts(texts: list[str | None], model: LanguageModel, penalty: float) -> tuple[list, list, list]:
+    """Main language, its share of the letters, and language spans per text."""
+    words, n = split_words(texts), len(texts)
+    langs, shares, spans = [UNKNOWN] * n, [0.0] * n, [[] for _ in range(n)]
+    if not len(words.start) or not model.languages:
+        return langs, shares, spans
+    labels = label_words(model.scores(words), words.text, n, penalty)
+    width = len(model.languages)
+    sizes = np.bincount(words.text * width + labels, words.end - words.start, n * width).reshape(n, width)
+    for i in np.flatnonzero(sizes.sum(axis=1)):
+        langs[i] = model.languages[sizes[i].argmax()]
+        shares[i] = float(sizes[i].max() / sizes[i].sum())
+    breaks = np.flatnonzero((np.diff(words.text) != 0) | (np.diff(labels) != 0)) + 1
+    for s, e in zip([0, *breaks], [*breaks, len(labels)]):
+        at = words.origin[words.text[s]]
+        span = {"lang": model.languages[labels[s]], "start": words.start[s] - at, "end": words.end[e - 1] - at}
+        spans[words.text[s]].append(span)
+    return langs, shares, spans
+
+
 def label_spans(
-    documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", penalty: float = 40.0
+    documents: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", penalty: float = PENALTY
 ) -> DataFrame:
     """``id_col, lang, score, spans``, one row per input row.
 
@@ -195,23 +219,8 @@ def label_spans(
     kind = documents.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for b in batches:
-            words = split_words(b["text"].to_pylist())
-            n = b.num_rows
-            langs, shares, spans = [UNKNOWN] * n, [0.0] * n, [[] for _ in range(n)]
-            if len(words.start) and model.languages:
-                labels = label_words(model.scores(words), words.text, n, penalty)
-                width = len(model.languages)
-                sizes = np.bincount(words.text * width + labels, words.end - words.start, n * width).reshape(n, width)
-                for i in np.flatnonzero(sizes.sum(axis=1)):
-                    langs[i] = model.languages[sizes[i].argmax()]
-                    shares[i] = float(sizes[i].max() / sizes[i].sum())
-                breaks = np.flatnonzero((np.diff(words.text) != 0) | (np.diff(labels) != 0)) + 1
-                for s, e in zip([0, *breaks], [*breaks, len(labels)]):
-                    i, at = words.text[s], words.origin[words.text[s]]
-                    span = {"lang": model.languages[labels[s]], "start": words.start[s] - at, "end": words.end[e - 1] - at}
-                    spans[i].append(span)
-            yield [b["id"], langs, shares, spans]
+        for b in slices(batches, 256):
+            yield [b["id"], *label_texts(b["text"].to_pylist(), model, penalty)]
 
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return map_batches(
@@ -219,6 +228,18 @@ def label_spans(
     )
 
 
+def keep_known_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``documents`` without the rows whose text is in no language: null
+    texts and texts without letters. All columns stay as they are."""
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        parts = [texts.iloc[i : i + 256].tolist() for i in range(0, len(texts), 256)]
+        return pd.Series([lang != UNKNOWN for p in parts for lang in label_texts(p, model, PENALTY)[0]], dtype=bool)
+
+    return documents.where(known(F.col(text_col)))
+
+
 def held_out(id_col: str) -> Column:
     """A quarter of all ids, kept apart to measure accuracy."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2

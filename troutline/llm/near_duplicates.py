@@ -349,6 +349,17 @@ def near_duplicate_groups(
     )
 
 
+def drop_near_duplicates(
+    documents: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``documents`` with one document of each near-duplicate group, the one
+    with the smallest id. Rows with a null id stay; rows that share an id stay
+    or go together. All columns stay as they are."""
+    groups = near_duplicate_groups(documents, width, percent, id_col, text_col)
+    copies = groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
+    return documents.join(copies, id_col, "left_anti").select(*documents.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by 4-word shingles at 85 %."""
     return near_duplicate_groups(table(spark, tables_dir, "documents"), width=4, percent=85)
