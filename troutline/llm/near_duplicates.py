@@ -131,26 +131,42 @@ def sets_with_company(texts: DataFrame, sets: DataFrame, width: int, percent: in
         if held:
             yield from _packed(held, blocks)
 
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        held: list[tuple[bytes, bytes]] = []
-        current = None
+        block, held, found = None, [], []
         for b in batches:
-            for block, tokens, owners in zip(*(b[c].to_pylist() for c in ("block", "tokens", "owners"))):
-                if block != current and held:
-                    yield _counted(held)
+            for at, tokens, owners in zip(*(b[c].to_pylist() for c in ("block", "tokens", "owners"))):
+                if at != block and held:
+                    found.append(_counted(held))
                     held = []
-                current = block
-                if block < 0:
-                    yield [np.frombuffer(tokens, np.uint32), np.frombuffer(owners, np.uint32)]
+                block = at
+                if at < 0:
+                    found.append((np.frombuffer(tokens, np.uint32), np.frombuffer(owners, np.uint32)))
                 else:
                     held.append((tokens, owners))
+                if sum(len(o) for o, _ in found) >= BLOCK_TOKENS:
+                    yield _split(*_tally(found), parts)
+                    found = []
         if held:
-            yield _counted(held)
+            found.append(_counted(held))
+        if found:
+            yield _split(*_tally(found), parts)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        found = []
+        for b in batches:
+            for owners, counts in zip(b["tokens"].to_pylist(), b["owners"].to_pylist()):
+                found.append((np.frombuffer(owners, np.uint32), np.frombuffer(counts, np.uint32)))
+            found = [_tally(found)] if found else []
+        if found:
+            yield list(found[0])
 
-    sent = map_batches(texts, send, "block long, tokens binary, owners binary")
+    packed = "block long, tokens binary, owners binary"
     spread = F.when(F.col("block") < 0, F.xxhash64("tokens")).otherwise(F.col("block"))
-    dealt = sent.repartition(spread).sortWithinPartitions("block")
-    shared = map_batches(dealt, count, "owner long, shared long").groupBy("owner").agg(F.sum("shared").alias("shared"))
+    dealt = map_batches(texts, send, packed).repartition(spread).sortWithinPartitions("block")
+    shared = map_batches(map_batches(dealt, count, packed).repartition("block"), add, "owner long, shared long")
+    shared = shared.groupBy("owner").agg(F.sum("shared").alias("shared"))
     each = sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("half").alias("half")
     )
@@ -184,13 +200,26 @@ def _shared(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return same[:-1] | same[1:], ~same[:-1]
 
 
-def _counted(blocks: list[tuple[bytes, bytes]]) -> list:
-    tokens = np.frombuffer(b"".join(t for t, _ in blocks), np.uint32)
+def _counted(blocks: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """How many hashes of a block each set shares with another set."""
+    tokens = np.frombuffer(b"".join(t for t, _ in blocks), np.uint32).astype(np.uint64)
     owners = np.frombuffer(b"".join(o for _, o in blocks), np.uint32)
-    order = np.argsort(tokens, kind="stable")
-    shared, _ = _shared(tokens[order])
-    owners = owners[order][shared]
-    return list(np.unique(owners[owners != 0], return_counts=True))
+    pairs = np.unique(tokens << np.uint64(32) | owners)
+    owners = pairs.astype(np.uint32)[_shared(pairs >> np.uint64(32))[0]]
+    return np.unique(owners[owners != 0], return_counts=True)
+
+
+def _tally(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    owners, place = np.unique(np.concatenate([o for o, _ in found]), return_inverse=True)
+    return owners, np.bincount(place, np.concatenate([c for _, c in found]), len(owners)).astype(np.uint32)
+
+
+def _split(owners: np.ndarray, counts: np.ndarray, parts: int) -> list:
+    """Counts cut by owner range into one packed row per part."""
+    cuts = np.searchsorted(owners.astype(np.int64) * parts >> 32, np.arange(parts + 1))
+    used = [i for i in range(parts) if cuts[i] < cuts[i + 1]]
+    part = lambda column: [column[cuts[i] : cuts[i + 1]].tobytes() for i in used]
+    return [used, part(owners), part(counts)]
 
 
 def open_groups(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
