@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troutline.llm.common import map_batches, slices, table
+from troutline.operators.rows import bounded_broadcast
 
 UNKNOWN = "und"
 FEATURES = 1 << 16
@@ -111,7 +112,7 @@ def learn_languages(
     labelled = labelled.where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     chance = F.xxhash64("id") / F.lit(2.0**64) + 0.5
-    sample = labelled.join(sizes, "lang").where(chance < F.lit(float(per_language)) / F.col("n")).select("lang", "text")
+    sample = labelled.join(bounded_broadcast(sizes), "lang").where(chance < F.lit(float(per_language)) / F.col("n")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         totals: dict[str, np.ndarray] = {}
