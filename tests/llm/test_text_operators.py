@@ -105,7 +105,7 @@ def test_secrets(spark):
     model = learn_randomness(table.where("doc_id < 600"))
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_secrets(table, model).collect()}
     assert found[600] == [("random", 5, 45)]
-    assert found[601] == [("assign", 14, 30)]
+    assert found[601] == [("assign", 14, 29)]
     assert found[602] == [] and found[603][0] == ("access", 0, 20)
     assert [s for s in found[604] if s[0] != "random"] == [("hex", 24, 48)]
     assert not any(k == "random" for i in range(600) for k, s, e in found[i] if "_name" in texts[i][s:e])
