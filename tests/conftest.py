@@ -24,6 +24,7 @@ TABLES = [
     "photo_files",
     "species_thresholds",
     "watershed_areas",
+    "road_lines",
 ]
 
 

@@ -20,6 +20,7 @@ CASES = {
     "sites_in_watersheds": (SP.sites_in_watersheds, Q.SITES_IN_WATERSHEDS_SQL),
     "species_presence_matrix": (SP.species_presence_matrix, Q.SPECIES_PRESENCE_MATRIX_SQL),
     "watershed_bbox_filter": (SP.watershed_bbox_filter, Q.WATERSHED_BBOX_FILTER_SQL),
+    "road_tenure_nearby": (SP.road_tenure_nearby, Q.ROAD_TENURE_NEARBY_SQL),
     "nearest_modelled_crossing": (SP.nearest_modelled_crossing, Q.NEAREST_MODELLED_CROSSING_SQL),
 }
 
@@ -152,18 +153,6 @@ def test_lines_near_points_against_brute_force(spark):
         assert all(abs(g[2] - w[2]) < 1e-9 for g, w in zip(got, want))
 
 
-def test_tenure_holder_short_names(spark):
-    names = [
-        "CANADIAN FOREST PRODUCTS LTD.",
-        "DISTRICT MANAGER NADINA (DND)",
-        "DISTRICT MANAGER SOMEWHERE ELSE",
-        "Some Other Holder Ltd.",
-        None,
-    ]
-    df = spark.createDataFrame([(n,) for n in names], "client_name string")
-    got = [r.s for r in df.select(SP.tenure_holder_short("client_name").alias("s")).collect()]
-    assert got == ["Canfor", "FLNR DND", "MoF", "Some Other Holder Ltd.", None]
-
 
 def test_projected_assessments_return_to_their_utm(spark):
     tables = data_dir("sf0.01")

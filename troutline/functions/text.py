@@ -32,15 +32,24 @@ def upper_first(c: str | Column) -> Column:
     return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1 << 30))
 
 
+_AROUND_FIRST_LETTER = (
+    lambda w: F.regexp_extract(w, r"^\P{L}*", 0),
+    lambda w: F.upper(F.regexp_extract(w, r"\p{L}", 0)),
+    lambda w: F.regexp_extract(w, r"^\P{L}*\p{L}(.*)", 1),
+)
+
+
 def capitalise_words(c: str | Column) -> Column:
     """Upper-case the first letter of every space-separated word, keep the rest.
 
+    Marks before the letter stay, so '(general)' becomes '(General)'.
+
     Unlike ``initcap`` this does not lower-case the other letters, so
     'Cutthroat Trout (Coastal)' keeps its capitals.
     """
     words = F.split(col_(c), " ")
     return F.array_join(
-        F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30))),
+        F.transform(words, lambda w: F.concat(*[part(w) for part in _AROUND_FIRST_LETTER])),
         " ",
     )
 

@@ -15,7 +15,8 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, left_keys: list[str], r
     A null key never matches, but a shuffle join still hashes every such row
     to the same partition; when most rows lack the key (untagged fish, forms
     without a field reference) that one task holds most of the data. Here a
-    null key is replaced by a hash of the row, and a flag column keeps those
+    null key is replaced by a hash of the row's first other column, best its
+    id, so no further columns are read, and a flag column keeps those
     rows from matching anything, so they are spread evenly and come out with
     null right-side columns. One pass over each input; the right-side key
     columns are dropped from the result.
@@ -23,7 +24,8 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, left_keys: list[str], r
     present = F.lit(True)
     for k in left_keys:
         present = present & F.col(k).isNotNull()
-    salt = F.xxhash64(*[F.col(c) for c in left.columns])
+    others = [c for c in left.columns if c not in left_keys] or left.columns
+    salt = F.xxhash64(F.col(others[0]))
     types = {f.name: f.dataType for f in left.schema.fields}
     lcols = {"_jn_null": ~present}
     for i, k in enumerate(left_keys):

@@ -22,13 +22,22 @@ short and a lost executor costs one round, not the whole job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troutline.operators.joins import left_join_nonnull
 from troutline.operators.stage import stage_counting
 
-MAX_ROUNDS = 64
+# Pointer doubling follows 2^48 steps in so many rounds; only a loop is longer.
+MAX_ROUNDS = 48
+
+
+def _rounds() -> Iterator[int]:
+    """Round numbers for a doubling loop, which leaves when no node is active."""
+    yield from range(MAX_ROUNDS)
+    raise ValueError("the downstream pointers form a loop")
 
 
 def with_parent(segments: DataFrame, id_col: str = "segment_id", down_col: str = "downstream_segment_id") -> DataFrame:
@@ -54,7 +63,7 @@ def path_to_outlet(nodes: DataFrame, sums: dict[str, Column], maxes: dict[str, C
         *[expr.alias(name) for name, expr in maxes.items()],
     )
     state, n_active = stage_counting(state, F.col("jump").isNotNull(), "paths")
-    for _ in range(MAX_ROUNDS):
+    for _ in _rounds():
         if n_active == 0:
             break
         active = state.where(F.col("jump").isNotNull())
@@ -90,7 +99,7 @@ def nearest_marked_below(nodes: DataFrame, marked: Column) -> DataFrame:
         F.when(marked, F.col("segment_id")).alias("found"),
     )
     state, n_active = stage_counting(state, F.col("jump").isNotNull(), "marked")
-    for _ in range(MAX_ROUNDS):
+    for _ in _rounds():
         if n_active == 0:
             break
         active = state.where(F.col("jump").isNotNull())
@@ -117,7 +126,7 @@ def chain_below(tree: DataFrame, items: str, total: str) -> DataFrame:
         "node", F.col("up").alias("jump"), F.col(items).alias("chain"), F.col(total).alias("chain_total")
     )
     state, n_active = stage_counting(state, F.col("jump").isNotNull(), "chain")
-    for _ in range(MAX_ROUNDS):
+    for _ in _rounds():
         if n_active == 0:
             break
         active = state.where(F.col("jump").isNotNull())
@@ -192,7 +201,7 @@ def euler_ranks(nodes: DataFrame) -> DataFrame:
         .withColumn("d", F.when(F.col("snode").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"))
     )
     state, n_active = stage_counting(state, F.col("snode").isNotNull(), "tour")
-    for _ in range(MAX_ROUNDS):
+    for _ in _rounds():
         if n_active == 0:
             break
         active = state.where(F.col("snode").isNotNull())

@@ -435,8 +435,9 @@ def crossing_keys(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Official, site and aggregated crossing keys of every assessment.
 
     The keys are merged into the stored key table by ``assessment_id``: an
-    ID issued since the last run fills a null, and a stored official ID is
-    never replaced. Returns the merged stored table.
+    official ID on the form wins, then the stored one, then the crosswalk's,
+    so an ID issued since the last run fills a null. Returns the merged
+    stored table.
     """
     fresh = keyed_assessments(spark, tables_dir).select(
         "assessment_id", "official_id", "site_id", "aggregated_crossings_id", "backfilled"
@@ -445,7 +446,8 @@ def crossing_keys(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     if table.exists():
         stored = table.read().alias("s")
         merged = fresh.alias("f").join(stored, "assessment_id", "full")
-        keep_stored = F.col("s.official_id").isNotNull()
+        on_form = F.col("f.official_id").isNotNull() & ~F.col("f.backfilled")
+        keep_stored = F.col("s.official_id").isNotNull() & ~F.coalesce(on_form, F.lit(False))
         fresh = merged.select(
             "assessment_id",
             *[

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from troutline.functions.geo import lonlat_to_utm, utm_to_lonlat
 from troutline.functions.keys import clean_site_key
 from troutline.operators.rows import bounded_broadcast
+from troutline.functions.text import norm_lower
 from troutline.operators.spatial import lines_near_points, nearest_join, point_in_polygon_join
 from troutline.plans.crossings import distinct_assessments, latest_model
 from troutline.plans.fish import keyed_fish
@@ -43,19 +44,25 @@ def photo_utm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.select("path", u.alias("u")).select("path", "u.utm_zone", "u.easting", "u.northing")
 
 
-def _cards_with_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+POSITION = ["utm_zone", "utm_easting", "utm_northing"]
+
+
+def _placed_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site cards with every watershed polygon that holds their position.
+
+    The grid join runs once per distinct position; cards without a complete
+    position lie in no polygon.
+    """
     cards = site_cards(spark, tables_dir)
-    # Distinct card rows get a content hash as their identity, so the grid
-    # join can aggregate per card without carrying every column.
-    return cards.withColumn("_card", F.xxhash64(*cards.columns))
+    places = cards.select(*POSITION).dropna().distinct().withColumn("_place", F.xxhash64(*POSITION))
+    polys = read_table(spark, tables_dir, "watershed_areas")
+    pairs = point_in_polygon_join(places, polys, "_place", "watershed_group_code", "utm_easting", "utm_northing")
+    return cards.join(places.join(pairs, "_place").drop("_place"), POSITION)
 
 
 def sites_in_watersheds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site card with every watershed-group polygon that contains it."""
-    cards = _cards_with_id(spark, tables_dir)
-    polys = read_table(spark, tables_dir, "watershed_areas")
-    pairs = point_in_polygon_join(cards, polys, "_card", "watershed_group_code", "utm_easting", "utm_northing")
-    return cards.join(pairs, "_card").select("local_name", "date_time_start", "watershed_group_code")
+    return _placed_cards(spark, tables_dir).select("local_name", "date_time_start", "watershed_group_code")
 
 
 def watershed_bbox_filter(spark: SparkSession, tables_dir: str, group: str = "MORR") -> DataFrame:
@@ -91,10 +98,9 @@ def species_presence_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("local_name_clean", F.col("species_lc").alias("species"))
         .distinct()
     )
-    cards = _cards_with_id(spark, tables_dir)
     polys = read_table(spark, tables_dir, "watershed_areas")
     placed = (
-        cards.join(point_in_polygon_join(cards, polys, "_card", "watershed_group_code", "utm_easting", "utm_northing"), "_card")
+        _placed_cards(spark, tables_dir)
         .select(clean_site_key("local_name").alias("local_name_clean"), "watershed_group_code")
         .distinct()
     )
@@ -122,83 +128,52 @@ def nearest_modelled_crossing(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-# Short names of road tenure holders for report tables: (client name as
-# registered, short name). Other district managers become "MoF" below.
-TENURE_HOLDER_ALIASES = [
-    ("DISTRICT MANAGER NADINA (DND)", "FLNR DND"),
-    ("CANADIAN FOREST PRODUCTS LTD.", "Canfor"),
-    ("SOLID GROUND CONTRACTING LTD", "Solid Ground"),
-    ("CHINOOK COMFOR LIMITED", "Chinook Comfor"),
-    ("Wetzinkwa Community Forest Corporation", "Wetzinkwa Community Forest"),
-    ("West Fraser Mills Ltd.", "West Fraser"),
-    ("Timber Sales Manager", "BCTS"),
-    ("DISTRICT MANAGER SKEENA STIKINE (DSS)", "MoF"),
-    ("DISTRICT MANAGER PRINCE GEORGE", "MoF"),
-    ("Winton Global Lumber Ltd.", "Winton"),
-    ("CARRIER LUMBER LTD.", "Carrier"),
-]
 ROAD_SEARCH_CUTOFF_M = 30.0
-ROAD_SEARCH_K = 10
-
-
-def tenure_holder_short(client_name) -> F.Column:
-    """Short tenure holder name: the alias when listed, and any remaining
-    district manager as "MoF"; other names unchanged."""
-    c = F.col(client_name) if isinstance(client_name, str) else client_name
-    short = F.when(F.lit(False), F.lit(None))
-    for name, alias in TENURE_HOLDER_ALIASES:
-        short = short.when(c == name, F.lit(alias))
-    short = short.otherwise(c)
-    return F.when(short.contains("DISTRICT MANAGER"), F.lit("MoF")).otherwise(short)
 
 
 def road_tenure_nearby(
     spark: SparkSession,
     tables_dir: str,
-    roads: DataFrame,
+    short_names: DataFrame | None = None,
     cutoff_m: float = ROAD_SEARCH_CUTOFF_M,
-    k: int = ROAD_SEARCH_K,
+    k: int | None = None,
 ) -> DataFrame:
     """Tenure holder and map label of active roads near each assessed crossing.
 
-    ``roads`` holds road centre lines: ``road_id``, ``utm_zone``,
-    ``vertices`` (array of ``{x, y}`` in UTM metres),
-    ``life_cycle_status_code``, ``client_name`` and ``map_label``. Only
-    ``ACTIVE`` roads count. Each assessment (copies collapsed) gets one row
-    per road passing strictly closer than ``cutoff_m`` metres, at most the
-    ``k`` nearest, with ``road_tenure`` = short holder name and map label;
-    an assessment with no such road, or without coordinates, keeps one row
-    with nulls.
+    Each assessment (copies collapsed) gets one row per ``ACTIVE`` road that
+    passes strictly closer than ``cutoff_m`` metres, nearest first in
+    ``road_rank``; ``k`` keeps only the nearest few. ``road_tenure`` is the
+    holder and the map label. ``short_names`` (``client_name``,
+    ``short_name``) replaces registered holder names, compared without case
+    and padding. An assessment with no such road, or without coordinates,
+    keeps one row with nulls.
     """
     pts = distinct_assessments(spark, tables_dir).select(
         "assessment_id", "pscis_crossing_id", "my_crossing_reference", "utm_zone", "easting", "northing"
     )
-    active = roads.where(F.col("life_cycle_status_code") == "ACTIVE")
+    roads = read_table(spark, tables_dir, "road_lines").where(F.col("life_cycle_status_code") == "ACTIVE")
+    roads = roads.dropDuplicates(["road_id"])
     near = lines_near_points(
         pts.select("assessment_id", "utm_zone", F.col("easting").alias("px"), F.col("northing").alias("py")),
-        active.select("road_id", "utm_zone", "vertices"),
+        roads.select("road_id", "utm_zone", F.col("line").alias("vertices")),
         "assessment_id",
         "road_id",
         cutoff_m,
         k,
     )
-    named = near.join(active.select("road_id", "client_name", "map_label"), "road_id").select(
+    named = near.join(roads.select("road_id", "client_name", "map_label"), "road_id")
+    holder = F.trim("client_name")
+    if short_names is not None:
+        names = short_names.select(norm_lower("client_name").alias("_holder"), "short_name").dropDuplicates(["_holder"])
+        named = named.join(names, norm_lower("client_name") == F.col("_holder"), "left")
+        holder = F.coalesce("short_name", holder)
+    named = named.select(
         "assessment_id",
         "road_id",
         "client_name",
         "map_label",
         "distance_m",
         F.col("line_rank").cast("int").alias("road_rank"),
-        F.concat_ws(" ", tenure_holder_short("client_name"), F.col("map_label")).alias("road_tenure"),
-    )
-    return pts.join(named, "assessment_id", "left").select(
-        "assessment_id",
-        "pscis_crossing_id",
-        "my_crossing_reference",
-        "road_id",
-        "client_name",
-        "map_label",
-        "distance_m",
-        "road_rank",
-        "road_tenure",
+        F.concat_ws(" ", holder, F.col("map_label")).alias("road_tenure"),
     )
+    return pts.drop("utm_zone", "easting", "northing").join(named, "assessment_id", "left")

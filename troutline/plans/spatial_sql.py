@@ -63,3 +63,22 @@ b AS (SELECT assessment_id, min((dist, stream_crossing_id)) AS best FROM d GROUP
 SELECT a.assessment_id, b.best[2] AS nearest_crossing_id, b.best[1] AS distance_m
 FROM a LEFT JOIN b USING (assessment_id)
 """
+
+# Every assessment against every road piece; distance to the nearest point of a piece.
+ROAD_TENURE_NEARBY_SQL = """
+WITH a AS (SELECT DISTINCT assessment_id, pscis_crossing_id, my_crossing_reference, utm_zone, easting, northing
+           FROM crossing_assessments),
+r AS (SELECT DISTINCT ON (road_id) * FROM road_lines WHERE life_cycle_status_code = 'ACTIVE'),
+s AS (SELECT road_id, utm_zone, line[i].x AS x, line[i].y AS y, line[i + 1].x - line[i].x AS dx, line[i + 1].y - line[i].y AS dy
+      FROM (SELECT *, unnest(range(1, len(line))) AS i FROM r)),
+t AS (SELECT assessment_id, road_id, easting - x AS px, northing - y AS py, dx, dy,
+             coalesce(greatest(0, least(1, ((easting - x) * dx + (northing - y) * dy) / nullif(dx * dx + dy * dy, 0))), 0) AS f
+      FROM a JOIN s USING (utm_zone)),
+d AS (SELECT assessment_id, road_id, min(sqrt((px - f * dx) ** 2 + (py - f * dy) ** 2)) AS distance_m
+      FROM t GROUP BY ALL HAVING distance_m < 30)
+SELECT a.assessment_id, pscis_crossing_id, my_crossing_reference, d.road_id, client_name, map_label, distance_m,
+       CASE WHEN d.road_id IS NOT NULL THEN row_number() OVER (PARTITION BY a.assessment_id ORDER BY distance_m, d.road_id) END::INT
+         AS road_rank,
+       CASE WHEN d.road_id IS NOT NULL THEN concat_ws(' ', trim(client_name), map_label) END AS road_tenure
+FROM a LEFT JOIN d USING (assessment_id) LEFT JOIN r ON r.road_id = d.road_id
+"""

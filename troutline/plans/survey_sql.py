@@ -46,7 +46,7 @@ chosen_noef AS (
                              ORDER BY date_time_start, local_name, {_CARD_TIEBREAK}) = 1)"""
 
 _CAPITALISED = (
-    "array_to_string(list_transform(string_split(trim(species), ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
+    "array_to_string(list_transform(string_split(trim(species), ' '), lambda w: regexp_extract(w, '^\\P{L}*') || upper(regexp_extract(w, '\\p{L}')) || regexp_extract(w, '^\\P{L}*\\p{L}(.*)', 1)), ' ')"
 )
 _STAGE = """CASE WHEN length IS NULL OR species IS NULL OR lower(trim(species)) = 'no fish caught'
                  OR contains(lower(trim(species)), 'sculpin') THEN NULL

@@ -231,6 +231,15 @@ WATERSHED_AREAS = _schema(
     ("boundary", ArrayType(ArrayType(_POINT))),
 )
 
+ROAD_LINES = _schema(
+    ("road_id", L),
+    ("client_name", S),
+    ("map_label", S),
+    ("life_cycle_status_code", S),
+    ("utm_zone", I),
+    ("line", ArrayType(_POINT)),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "crossing_assessments": CROSSING_ASSESSMENTS,
     "crossing_ids": CROSSING_IDS,
@@ -243,6 +252,7 @@ SCHEMAS: dict[str, StructType] = {
     "photo_files": PHOTO_FILES,
     "species_thresholds": SPECIES_THRESHOLDS,
     "watershed_areas": WATERSHED_AREAS,
+    "road_lines": ROAD_LINES,
 }
 
 

@@ -39,10 +39,12 @@ def file_stream(
 
 
 def _append_new(batch: DataFrame, table: str, keys: list[str], partition_by: str | None = None) -> None:
+    """Append the rows whose keys the table lacks. The table is read with the
+    batch's schema, or a station named 0812 would come back as a number."""
     spark = batch.sparkSession
     rows = batch.dropDuplicates(keys)
     if path_exists(spark, table):
-        stored = spark.read.parquet(table).select(*keys)
+        stored = spark.read.schema(batch.schema).parquet(table).select(*keys)
         if partition_by:
             # Only the partitions this batch touches are read (partition pruning).
             stored = stored.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
@@ -79,7 +81,7 @@ def flow_ingest(
         F.coalesce(norm_lower("symbol") == "e", F.lit(False)).alias("is_estimated"),
     )
     _run(src, f"{base}/_checkpoint", lambda df, _: _append_new(df, table, ["station", "flow_date"], "station"))
-    return spark.read.parquet(table).select(*FLOW_COLUMNS)
+    return spark.read.schema(src.schema).parquet(table).select(*FLOW_COLUMNS)
 
 
 TAG_COLUMNS = ["log_name", "line_no", "read_time", "tag_id", "in_year"]
@@ -186,12 +188,38 @@ def merge_current_state(
     )
 
 
+def rekey_state(spark: SparkSession, xwalk: DataFrame, base: str, buckets: int = STATE_BUCKETS) -> None:
+    """Move stored crossings from their field reference to the official ID
+    issued since they were stored, joining what both keys have collected."""
+    seen_path, state_path = f"{base}/seen", f"{base}/state"
+    if not path_exists(spark, state_path):
+        return
+    issued = xwalk.select(F.col("external_crossing_reference").alias("site_id"), F.col("stream_crossing_id").alias("_new"))
+    stored = spark.read.parquet(state_path)
+    if stored.join(issued, "site_id", "left_semi").isEmpty():
+        return
+    renamed = lambda df: df.join(issued, "site_id", "left").withColumn("site_id", F.coalesce("_new", "site_id")).drop("_new")
+    seen = renamed(spark.read.parquet(seen_path)).select("site_id", "assessment_id").distinct()
+    seen = stage(seen.withColumn("bucket", _bucket(buckets)), "state-seen")
+    newest = F.max(F.struct("date_time_start", "assessment_id", "source")).alias("b")
+    state = renamed(stored).groupBy("site_id").agg(newest).join(
+        seen.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_assessments")), "site_id"
+    )
+    state = stage(
+        state.select("site_id", "b.assessment_id", "b.date_time_start", "b.source", "n_assessments", _bucket(buckets).alias("bucket")),
+        "state-merge",
+    )
+    for df, path in ((seen, seen_path), (state, state_path)):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
+
+
 def assessment_current_state(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, pattern: str = "crossing_assessments.parquet"
 ) -> DataFrame:
     """One current row per crossing, upserted as assessment submissions arrive."""
     base = out_dir or job_dir(spark, "assessment_current_state", tables_dir)
     xwalk = crosswalk(spark, tables_dir)
+    rekey_state(spark, xwalk, base)
     src = file_stream(spark, tables_dir, SCHEMAS["crossing_assessments"], pattern)
     _run(src, f"{base}/_checkpoint", lambda df, batch_id: merge_current_state(df, xwalk, base, batch_id))
     return spark.read.parquet(f"{base}/state").select(*STATE_COLUMNS)
