@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from troutline.llm.common import map_batches, slices, table
+from troutline.operators.rows import bounded_broadcast
 from troutline.operators.stage import stage
 
 # Letters A-Z lower-cased, blanks unified.
@@ -362,7 +363,9 @@ def near_duplicate_groups(
     rows = stage(document_sets(texts, width, False), "near-documents")
     known = texts.where("id is not null and text is not null")
     chosen = stage(sets_with_company(known, rows.where("id is not null"), width, percent), "near-chosen")
-    again = document_sets(known.join(chosen.select("id").distinct(), "id", "left_semi"), width, True)
+    # Up to a million ids are sent to every task, so the texts stay in place.
+    wanted = bounded_broadcast(chosen.select("id").distinct(), 1_000_000)
+    again = document_sets(known.join(wanted, "id", "left_semi"), width, True)
     sets = again.join(chosen.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
     parts = stage(connected_components(find_links(sets, percent)), "near-parts")
     nodes = rows.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("least"))
