@@ -25,6 +25,8 @@ TABLES = [
     "species_thresholds",
     "watershed_areas",
     "road_lines",
+    "elevation_cells",
+    "life_history",
 ]
 
 

@@ -15,6 +15,8 @@ path length on long main stems:
   into a difference of two prefix sums. Prefix sums are computed in rank
   buckets with per-bucket offsets, so even one very large tree is spread
   over many tasks.
+* ``upstream_ranked_values`` - exact medians and other quantiles over
+  everything upstream, from the same prefix sums.
 
 Each round is written to the session's checkpoint folder (see ``stage``): lineage stays
 short and a lost executor costs one round, not the whole job.
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troutline.operators.joins import left_join_nonnull
-from troutline.operators.stage import stage_counting
+from troutline.operators.stage import stage, stage_counting
 
 # Pointer doubling follows 2^48 steps in so many rounds; only a loop is longer.
 MAX_ROUNDS = 48
@@ -249,3 +251,62 @@ def subtree_sums(ranked: DataFrame, values: list[str], bucket: int = 1 << 16) ->
         ]
     )
     return agg
+
+
+def upstream_ranked_values(
+    items: DataFrame, wanted: DataFrame, low: int, high: int, digit_bits: int = 4, bucket: int = 1 << 16
+) -> DataFrame:
+    """The k-th smallest item value upstream of (and including) a node.
+
+    ``items`` has ``outlet_id``, ``r`` (its node's ``rank_down``), an integer
+    ``value`` from ``low`` to ``high`` and ``n``, how often the node has it. ``wanted`` has a node's
+    ``segment_id, outlet_id, rank_down, rank_up`` and ``k``, counted from 0
+    and below the number of items upstream. Returns ``segment_id, k, value``.
+
+    The value is found digit by digit. Each round counts, between the node's
+    two tour ranks, the items that match the digits known so far, from prefix
+    sums over the tour: items and questions are only added up side by side,
+    however many nodes an item lies upstream of.
+    """
+    base = 1 << digit_bits
+    rounds = max(1, -(-(high - low).bit_length() // digit_bits))
+    items = items.select("outlet_id", "r", "n", (F.col("value") - low).cast("long").alias("value"))
+    asked = wanted.select("segment_id", "k", "outlet_id", "rank_down", "rank_up", F.col("k").alias("rest"), F.lit(0).cast("long").alias("known"))
+    sums = [f"n{d}" for d in range(base)]
+    for shift in range((rounds - 1) * digit_bits, -1, -digit_bits):
+        digit = F.shiftright("value", shift).bitwiseAND(base - 1)
+        ends = F.inline(F.array(*[F.struct(F.col(c).alias("r"), F.lit(s).alias("sign")) for c, s in (("rank_down", 1), ("rank_up", -1))]))
+        added = items.select(
+            "outlet_id",
+            F.shiftright("value", shift + digit_bits).alias("known"),
+            "r",
+            F.lit(0).alias("sign"),
+            F.lit(None).cast("long").alias("segment_id"),
+            F.lit(None).cast("long").alias("k"),
+            *[F.when(digit <= d, F.col("n")).otherwise(0).alias(f"n{d}") for d in range(base)],
+        )
+        probes = asked.select("outlet_id", "known", ends, "segment_id", "k", *[F.lit(0).cast("long").alias(c) for c in sums])
+        events = added.unionByName(probes).withColumn("b", F.floor(F.col("r") / bucket))
+        group = ["outlet_id", "known", "b"]
+        totals = events.groupBy(*group).agg(*[F.sum(c).alias(c) for c in sums])
+        earlier = Window.partitionBy("outlet_id", "known").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(*group, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in sums])
+        # Items of equal rank come before the questions at that rank.
+        upto = Window.partitionBy(*group).orderBy("r", F.abs("sign")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        counted = events.select(*group, "sign", "segment_id", "k", *[F.sum(c).over(upto).alias(c) for c in sums])
+        found = (
+            counted.where("sign <> 0")
+            .join(offsets, group)
+            .groupBy("segment_id", "k")
+            .agg(F.array(*[F.sum(F.col("sign") * (F.col(c) + F.col(f"_{c}"))) for c in sums]).alias("upto"))
+        )
+        narrowed = asked.join(found, ["segment_id", "k"]).withColumn("digit", F.expr("size(filter(upto, n -> n <= rest))"))
+        asked = stage(
+            narrowed.select(
+                *["segment_id", "k", "outlet_id", "rank_down", "rank_up"],
+                F.expr("rest - if(digit = 0, 0, upto[digit - 1])").alias("rest"),
+                (F.col("known") * base + F.col("digit")).alias("known"),
+            ),
+            "ranked-values",
+        )
+    return asked.select("segment_id", "k", (F.col("known") + low).alias("value"))

@@ -57,6 +57,29 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest])
 
 
+def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], partitions: int | None = None) -> DataFrame:
+    """Add ``previous``: a struct of ``carry`` from the row before, in ``order``, of the same ``key``.
+
+    It is null on a key's first row. Rows are range-partitioned on key and
+    order, so a key with a large share of the rows is spread over many tasks;
+    the first row of a task looks at the last row of the task before.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = [key, *order]
+    ranged = df.repartitionByRange(n, *place).withColumn("_part", F.spark_partition_id())
+    row = F.struct(F.col(key).alias("key"), F.struct(*carry).alias("row"))
+    local = ranged.withColumn("_before", F.lag(row).over(Window.partitionBy("_part").orderBy(*place)))
+    lasts = local.groupBy("_part").agg(F.max_by(row, F.struct(*place)).alias("_last"))
+    # One row per partition: the window over all of them is small.
+    behind = lasts.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carried"))
+    before = F.coalesce("_before", "_carried")
+    return (
+        local.join(F.broadcast(behind), "_part")
+        .withColumn("previous", F.when(before["key"] == F.col(key), before["row"]))
+        .drop("_part", "_before", "_carried")
+    )
+
+
 def fill_from_next(df: DataFrame, cols: list[str], partition: list[str], order: list[str]) -> DataFrame:
     """Fill nulls in ``cols`` from the next non-null row in ``order`` within
     ``partition`` (a fill upwards); trailing nulls stay null."""

@@ -110,6 +110,14 @@ def keyed_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_crossing_keys(distinct_assessments(spark, tables_dir), crosswalk(spark, tables_dir))
 
 
+def latest_per_crossing(keyed: DataFrame, columns: list[str]) -> DataFrame:
+    """``official_id, assessment_id`` and ``columns`` of each official ID's latest
+    assessment, ties to the larger assessment id."""
+    latest = F.max(F.struct("date_time_start", "assessment_id", *columns)).alias("_latest")
+    rows = keyed.where(F.col("official_id").isNotNull()).groupBy("official_id").agg(latest)
+    return rows.select("official_id", *[F.col(f"_latest.{c}").alias(c) for c in ["assessment_id", *columns]])
+
+
 # ---------------------------------------------------------------------------
 # Barrier score
 # ---------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from troutline.functions.keys import with_site_key
 from troutline.functions.numeric import round_half_even, round_half_up
 from troutline.functions.text import capitalise_words, col_, is_no_fish, norm_lower, squish
 from troutline.operators.joins import left_join_nonnull
-from troutline.operators.rows import number_rows
+from troutline.operators.rows import number_rows, with_previous
 from troutline.operators.stage import stage
 from troutline.plans.habitat import chosen_cards, prepared_cards
 from troutline.sources.sinks import write_csv_table
@@ -114,6 +114,29 @@ def fish_tag_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tag_recaptures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days, growth and change of site between successive captures of a PIT tag.
+
+    One row per capture after a tag's first, in order of date and fish id. The
+    tag alone tells the fish, whatever log or species was recorded with it.
+    """
+    tagged = with_tags(distinct_fish(spark, tables_dir), tag_lines(spark, tables_dir)).where(F.col("pit_tag_id") != "")
+    captures = with_site_key(tagged).select("pit_tag_id", "fish_id", "date_time_start", "length", "site", "location")
+    before = F.col("previous")
+    moved = ~(F.col("site").eqNullSafe(before["site"]) & F.col("location").eqNullSafe(before["location"]))
+    linked = with_previous(
+        captures, "pit_tag_id", ["date_time_start", "fish_id"], ["fish_id", "date_time_start", "length", "site", "location"]
+    )
+    return linked.where(before.isNotNull()).select(
+        "pit_tag_id",
+        "fish_id",
+        before["fish_id"].alias("previous_fish_id"),
+        F.date_diff("date_time_start", before["date_time_start"]).alias("days_between"),
+        (F.col("length") - before["length"]).alias("growth_mm"),
+        moved.alias("moved"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Collection sheet and catch
 # ---------------------------------------------------------------------------
@@ -183,6 +206,40 @@ def electrofishing_catch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def complete_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch per pass and species, with a zero where a species was caught in other passes only.
+
+    Averages over passes then count those without fish. A sampling event (site
+    key, method and its number) without any fish keeps a row per pass, under
+    'no fish caught'.
+    """
+    event = ["local_name", "sampling_method", "method_number"]
+    counts = (
+        keyed_fish(spark, tables_dir)
+        .groupBy(
+            F.col("local_name_clean").alias("local_name"),
+            norm_lower("sampling_method").alias("sampling_method"),
+            "method_number",
+            "pass_number",
+            F.col("species_lc").alias("species"),
+            "is_nfc",
+        )
+        .agg(F.count(F.lit(1)).alias("catch"))
+    )
+    counts = stage(counts, "effort")
+    caught = counts.where(~F.col("is_nfc"))
+    species = caught.select(*[F.col(c).alias(f"_{c}") for c in event], "species", F.lit(True).alias("any")).distinct()
+    passes = counts.select(*event, "pass_number").distinct()
+    grid = passes.join(species, [passes[c].eqNullSafe(species[f"_{c}"]) for c in event], "left").select(
+        *event,
+        "pass_number",
+        F.when(F.col("any"), F.col("species")).otherwise(F.lit("no fish caught")).alias("species"),
+        F.lit(0).cast("long").alias("catch"),
+    )
+    rows = caught.select(*grid.columns).unionByName(grid)
+    return rows.groupBy(*event, "pass_number", "species").agg(F.sum("catch").alias("catch"))
+
+
 # ---------------------------------------------------------------------------
 # Effort and density
 # ---------------------------------------------------------------------------
@@ -224,6 +281,14 @@ def sampling_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fished_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``site, area_m2, fish`` per electrofishing unit."""
+    per_unit = electrofishing(spark, tables_dir).groupBy("local_name_clean", "site").agg(F.count_if(~F.col("is_nfc")).alias("fish"))
+    cards = chosen_cards(prepared_cards(spark, tables_dir))
+    area = round_half_up(F.col("site_length") * F.col("channel_width_avg"), 1)
+    return per_unit.join(cards.select("local_name_clean", area.alias("area_m2")), "local_name_clean", "left")
+
+
 DENSITY_KEYS = ["local_name_clean", "species_name", "life_stage", "pass_number"]
 
 
@@ -494,3 +559,32 @@ def qa_tag_sample(spark: SparkSession, tables_dir: str, prop: float = 0.15, seed
         "_rank",
     )
     return ranked.where(F.col("_rank") <= k).select("fish_id", "local_name", "row_id", "length", "weight").orderBy("row_id", "fish_id")
+
+
+# ---------------------------------------------------------------------------
+# Life history
+# ---------------------------------------------------------------------------
+
+# Stages in the order of the life-history chart, and stages it leaves out.
+CHART_STAGES = ["Migration", "Spawning", "Incubation", "Emergence", "Outmigration"]
+UNCHARTED_STAGES = ["Rearing", "Upstream fry migration", "Overwintering"]
+
+
+def life_history_ranges(
+    spark: SparkSession, tables_dir: str, excluded_species: tuple[str, ...] = ("Pacific Lamprey",)
+) -> DataFrame:
+    """Dated life-stage ranges per species and watershed group, in stage order."""
+    shown = read_table(spark, tables_dir, "life_history").where(
+        F.col("start_date").isNotNull()
+        & F.col("life_stage").isNotNull()
+        & ~F.col("life_stage").isin(*UNCHARTED_STAGES)
+        & ~F.col("species").isin(*excluded_species)
+    )
+    return shown.select(
+        "species",
+        "watershed_group_code",
+        "life_stage",
+        F.nullif(F.array_position(F.lit(CHART_STAGES), F.col("life_stage")), F.lit(0)).cast("int").alias("stage_order"),
+        "start_date",
+        "end_date",
+    ).orderBy(F.col("stage_order").asc_nulls_last())

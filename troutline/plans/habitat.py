@@ -152,8 +152,32 @@ PRIORITY_LABELS = [("high", "High"), ("mod", "Moderate"), ("low", "Low")]
 EXCLUDED_SPECIES_CODES = ["CCT", "SST", "SP"]
 
 
+PRIORITY_COLUMNS = [
+    "local_name_clean",
+    "site",
+    "location",
+    "crew_members",
+    "length_surveyed",
+    "hab_value",
+    "priority",
+    "species_codes",
+    "rearing_m",
+]
+
+
 def habitat_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-electrofishing sites with crew, length, value, priority and model habitat."""
+    return prioritised_cards(spark, tables_dir).select(*PRIORITY_COLUMNS)
+
+
+def upstream_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One upstream site card per crossing, the first by site key."""
+    cards = prioritised_cards(spark, tables_dir).where((F.col("location") == "us") & F.col("site").isNotNull())
+    return first_per_key(cards, ["site"], ["local_name_clean"])
+
+
+def prioritised_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns of ``habitat_priorities`` with each card's position and comments."""
     cards = chosen_cards(prepared_cards(spark, tables_dir).where(F.col("ef").isNull()))
     model = latest_model(spark, tables_dir).select(
         F.col("stream_crossing_id").alias("_model_id"), "observedspp_upstr", "st_rearing_km"
@@ -178,6 +202,10 @@ def habitat_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
         priority.alias("priority"),
         species.alias("species_codes"),
         round_half_even(round_half_even(F.col("st_rearing_km"), 4) * 1000.0, 0).alias("rearing_m"),
+        "utm_zone",
+        "utm_easting",
+        "utm_northing",
+        "comments",
     )
 
 

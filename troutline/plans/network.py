@@ -23,7 +23,7 @@ from troutline.operators.network import (
     subtree_sums,
     with_parent,
 )
-from troutline.plans.crossings import BARRIER_STATUSES, latest_model
+from troutline.plans.crossings import BARRIER_STATUSES, latest_model, latest_per_crossing, priced_assessments
 from troutline.plans.habitat import chosen_cards, prepared_cards
 from troutline.sources.tables import read_table, table_path
 from troutline.sources.versions import VersionedTable
@@ -291,6 +291,37 @@ def barrier_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reconnection_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and habitat gained when a barrier and every barrier below it are fixed.
+
+    Fish reach a crossing only past all barriers between it and the outlet, so
+    costs add up along that path. The habitat reopened is what lies between
+    each fixed barrier and the next barriers above it.
+    """
+    seg, x = barrier_network(spark, tables_dir)
+    barriers = x.where(F.col("barrier_status").isin(*BARRIER_STATUSES))
+    costs = latest_per_crossing(priced_assessments(spark, tables_dir), ["cost_est_1000s"]).select(
+        F.col("official_id").alias("stream_crossing_id"), "cost_est_1000s"
+    )
+    per_segment = barriers.join(costs, "stream_crossing_id", "left").groupBy("segment_id").agg(
+        F.count(F.lit(1)).cast("double").alias("barriers"),
+        F.count_if(F.col("cost_est_1000s").isNull()).cast("double").alias("unpriced"),
+        F.coalesce(F.sum("cost_est_1000s"), F.lit(0.0)).alias("cost"),
+    )
+    tree = per_segment.join(seg.select("segment_id", F.col("barrier_below").alias("parent"), "km_below"), "segment_id", "left")
+    paths = path_to_outlet(tree, {c: F.col(c) for c in ["barriers", "unpriced", "cost", "km_below"]}, {})
+    km = _clean(F.coalesce("km_below", F.lit(0.0)))
+    priced = (F.col("unpriced") == 0) & (F.col("cost") != 0)
+    return barriers.join(paths, "segment_id").select(
+        "stream_crossing_id",
+        F.col("barriers").cast("long").alias("n_to_fix"),
+        F.col("unpriced").cast("long").alias("n_unpriced"),
+        F.col("cost").alias("known_cost_1000s"),
+        km.alias("km_reopened"),
+        F.when(priced, km * 1000.0 / F.col("cost")).alias("gain_m_per_1000"),
+    )
+
+
 def upstream_catchment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drainage network above each crossing: segments, stream length and open water.
 

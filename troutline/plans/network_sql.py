@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the network jobs, by brute force: a
 recursive closure of every segment with every segment below it."""
 
+from troutline.plans.crossings_sql import REPLACEMENT_COST_ESTIMATE_SQL
 from troutline.plans.survey_sql import _CARDS
 
 _CLOSURE = """
@@ -166,3 +167,46 @@ SELECT m.stream_crossing_id, coalesce(up.n, 0)::BIGINT AS n_upstream_segments,
        round(coalesce(up.km, 0), 9) AS upstream_length_km, round(coalesce(up.ha, 0), 9) AS waterbody_area_ha
 FROM m LEFT JOIN up ON m.segment_id = up.segment_id
 """
+
+CATCHMENT_STATS_SQL = f"""
+WITH RECURSIVE {_CLOSURE},
+c AS (SELECT DISTINCT ON (cell_id) * FROM elevation_cells WHERE segment_id IS NOT NULL),
+up AS (SELECT a.anc_id AS segment_id, c.elevation_m AS h, floor((c.aspect_degrees + 22.5) % 360 / 45)::INT AS sector
+       FROM anc a JOIN c ON a.segment_id = c.segment_id),
+st AS (SELECT segment_id, count(*) AS area_ha, min(h) AS lo, max(h) AS hi,
+              round_even(round(quantile_cont(h, 0.5), 6), 0)::INT AS mid, round_even(round(quantile_cont(h, 0.4), 6), 0)::INT AS p60
+       FROM up GROUP BY segment_id),
+facing AS (SELECT segment_id, arg_min(sector, (-n, sector)) AS sector
+           FROM (SELECT segment_id, sector, count(*) AS n FROM up WHERE sector IS NOT NULL GROUP BY ALL) GROUP BY segment_id),
+own AS (SELECT m.stream_crossing_id, min(e.elevation_m) AS elev_site
+        FROM m JOIN elevation_cells e ON e.utm_zone = m.utm_zone AND m.utm_easting >= e.cell_x
+          AND m.utm_easting < e.cell_x + 100 AND m.utm_northing >= e.cell_y AND m.utm_northing < e.cell_y + 100
+        GROUP BY ALL)
+SELECT m.stream_crossing_id, coalesce(st.area_ha, 0) AS area_ha, own.elev_site, st.lo AS elev_min, st.hi AS elev_max,
+       st.mid AS elev_median, st.p60 AS elev_p60,
+       (['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'])[facing.sector + 1] AS aspect
+FROM m LEFT JOIN st USING (segment_id) LEFT JOIN facing USING (segment_id) LEFT JOIN own USING (stream_crossing_id)
+"""
+
+# Every segment against every barrier: it is reopened when all barriers at or
+# below it, one at least, lie on the crossing's path to the outlet.
+RECONNECTION_PLAN_SQL = f"""
+WITH RECURSIVE {_CLOSURE},
+bx AS (SELECT * FROM m WHERE barrier_status IN ('BARRIER', 'POTENTIAL')),
+bseg AS (SELECT DISTINCT segment_id AS b FROM bx),
+below AS (SELECT a.segment_id AS t, b FROM anc a JOIN bseg ON a.anc_id = b),
+held AS (SELECT t, count(*) AS n FROM below GROUP BY t),
+opened AS (SELECT p.t AS s, q.t, count(*) AS n FROM below p JOIN below q USING (b) WHERE p.t IN (SELECT b FROM bseg) GROUP BY ALL),
+km AS (SELECT o.s, sum(val.km) AS km FROM opened o JOIN held USING (t, n) JOIN val ON val.segment_id = o.t GROUP BY o.s),
+price AS (SELECT official_id, arg_max((cost_est_1000s,), (date_time_start, assessment_id))[1] AS cost
+          FROM ({REPLACEMENT_COST_ESTIMATE_SQL}) r JOIN (SELECT DISTINCT assessment_id, date_time_start FROM crossing_assessments)
+            USING (assessment_id)
+          WHERE official_id IS NOT NULL GROUP BY official_id),
+path AS (SELECT x.stream_crossing_id, x.segment_id, count(*) AS n, count(*) - count(price.cost) AS gaps,
+                coalesce(sum(price.cost), 0)::DOUBLE AS cost
+         FROM bx x JOIN below ON below.t = x.segment_id JOIN bx y ON y.segment_id = below.b
+         LEFT JOIN price ON price.official_id = y.stream_crossing_id GROUP BY ALL)
+SELECT stream_crossing_id, n AS n_to_fix, gaps AS n_unpriced, cost AS known_cost_1000s, km.km AS km_reopened,
+       CASE WHEN gaps = 0 AND cost <> 0 THEN km.km * 1000 / cost END AS gain_m_per_1000
+FROM path JOIN km ON km.s = path.segment_id
+"""

@@ -12,18 +12,24 @@ from troutline.functions.geo import utm_to_lonlat
 from troutline.functions.numeric import round_half_even
 from troutline.functions.text import squish, upper_first
 from troutline.operators.joins import left_join_nonnull
+from troutline.operators.spatial import lines_near_points
+from troutline.operators.stage import stage
+from troutline.plans.catchment import catchments
 from troutline.plans.crossings import (
     CROSSING_ASSESSMENTS_COLUMNS,
     clean_assessments,
     distinct_assessments,
     keyed_assessments,
+    latest_model,
+    latest_per_crossing,
     phase_of_source,
     priced_assessments,
     remediation_priority,
     score_barriers,
 )
-from troutline.plans.fish import COLLECTION_KEYS, distinct_fish, keyed_fish, species_lists, tag_lines, with_tags
-from troutline.plans.habitat import chosen_cards, prepared_cards, site_cards
+from troutline.plans.fish import COLLECTION_KEYS, fished_units, keyed_fish, species_lists, tag_lines, with_tags
+from troutline.plans.habitat import chosen_cards, prepared_cards, site_cards, upstream_cards
+from troutline.plans.spatial import ROAD_SEARCH_CUTOFF_M
 from troutline.sources.sinks import export_features, write_by_key, write_csv_table
 from troutline.sources.tables import read_table
 from troutline.sources.versions import VersionedTable
@@ -118,6 +124,8 @@ def habitat_map_layers(spark: SparkSession, tables_dir: str, out_dir: str | None
     layers = fish_layer.unionByName(obstacle_layer).select(
         "layer", "local_name", "label", F.col("ll.lon").alias("lon"), F.col("ll.lat").alias("lat")
     )
+    # Stored once; the features and the result read the table.
+    layers = stage(layers, "habitat-points")
     out = out_dir or job_dir(spark, "habitat_map_layers", tables_dir)
     export_features(layers, f"{out}/features")
     return layers
@@ -128,6 +136,14 @@ CROSSING_DATA_URL = "https://data.example.org/crossing/"
 
 def crossing_map_layers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Phase 1 crossing points (latest assessment per site) with priority and data link."""
+    # Stored once; the features and the result read the table.
+    layer = stage(phase1_points(spark, tables_dir), "phase1-points")
+    out = out_dir or job_dir(spark, "crossing_map_layers", tables_dir)
+    export_features(layer.withColumn("layer", F.lit("phase1")), f"{out}/features")
+    return layer
+
+
+def phase1_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = score_barriers(keyed_assessments(spark, tables_dir)).where(
         (phase_of_source() == 1)
         & F.col("site_id").isNotNull()
@@ -140,7 +156,7 @@ def crossing_map_layers(spark: SparkSession, tables_dir: str, out_dir: str | Non
         F.max(F.struct("date_time_start", "assessment_id", "utm_zone", "easting", "northing", "barrier_result", "priority")).alias("l")
     )
     ll = utm_to_lonlat("l.utm_zone", "l.easting", "l.northing")
-    layer = latest.select(
+    return latest.select(
         "site_id",
         F.col("l.assessment_id").alias("assessment_id"),
         ll["lon"].alias("lon"),
@@ -149,9 +165,123 @@ def crossing_map_layers(spark: SparkSession, tables_dir: str, out_dir: str | Non
         F.col("l.priority").alias("priority"),
         F.concat(F.lit(CROSSING_DATA_URL), F.col("site_id").cast("string")).alias("data_link"),
     )
-    out = out_dir or job_dir(spark, "crossing_map_layers", tables_dir)
-    export_features(layer.withColumn("layer", F.lit("phase1")), f"{out}/features")
-    return layer
+
+
+def confirmation_map_layer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Phase 2 crossings as map points at their upstream habitat site.
+
+    Crossings without an upstream site card stay in the table, without a
+    position, and are left out of the written layer.
+    """
+    phase2 = priced_assessments(spark, tables_dir).where(F.col("source") == "pscis_phase2.xlsm")
+    ll = utm_to_lonlat("utm_zone", "utm_easting", "utm_northing")
+    cards = upstream_cards(spark, tables_dir).select(
+        F.col("site").alias("official_id"),
+        ll["lon"].alias("lon"),
+        ll["lat"].alias("lat"),
+        F.col("rearing_m").alias("upstream_habitat_length_m"),
+        "comments",
+    )
+    priorities = phase1_points(spark, tables_dir).select(
+        F.col("site_id").alias("official_id"),
+        F.when(F.col("priority") == "Mod", F.lit("Moderate")).otherwise(F.col("priority")).alias("priority"),
+    )
+    points = (
+        latest_per_crossing(phase2, ["barrier_result", "cost_est_1000s"])
+        .join(cards, "official_id", "left")
+        .join(priorities, "official_id", "left")
+        .select(
+            *["official_id", "assessment_id", "lon", "lat", "barrier_result", "cost_est_1000s"],
+            *["upstream_habitat_length_m", "priority", "comments"],
+            F.concat(F.lit(CROSSING_DATA_URL), F.col("official_id").cast("string")).alias("data_link"),
+        )
+    )
+    points = stage(points, "phase2-points")
+    out = out_dir or job_dir(spark, "confirmation_map_layer", tables_dir)
+    placed = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    export_features(placed.withColumn("layer", F.lit("phase2")), f"{out}/features")
+    return points
+
+
+def habitat_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phase 2 crossings with stream, road, tenure, position, species, habitat gain and priority."""
+    phase2 = keyed_assessments(spark, tables_dir).where(F.col("assess_type_phase2") == "Yes")
+    shown = ["stream_name", "road_name", "utm_zone", "easting", "northing", "habitat_value"]
+    latest = latest_per_crossing(phase2, shown)
+    cards = upstream_cards(spark, tables_dir).select(
+        F.col("site").alias("official_id"),
+        "species_codes",
+        round_half_even(F.col("rearing_m") / 1000.0, 1).alias("habitat_gain_km"),
+        "priority",
+        "comments",
+    )
+    metres = [round_half_even(c, 0).cast("long").cast("string") for c in ("easting", "northing")]
+    return (
+        latest.join(cards, "official_id", "left")
+        .join(nearby_tenure(spark, tables_dir, latest), "official_id", "left")
+        .select(
+            *["official_id", "assessment_id", "stream_name", "road_name", "tenure"],
+            F.concat(metres[0], F.lit(" "), metres[1]).alias("utm"),
+            *["utm_zone", "species_codes", "habitat_gain_km", "habitat_value", "priority", "comments"],
+        )
+    )
+
+
+def nearby_tenure(spark: SparkSession, tables_dir: str, crossings: DataFrame) -> DataFrame:
+    """``official_id, tenure``: holders and labels of active roads near each crossing, each text once."""
+    roads = read_table(spark, tables_dir, "road_lines").where(F.col("life_cycle_status_code") == "ACTIVE")
+    roads = roads.dropDuplicates(["road_id"])
+    near = lines_near_points(
+        crossings.select("official_id", "utm_zone", F.col("easting").alias("px"), F.col("northing").alias("py")),
+        roads.select("road_id", "utm_zone", F.col("line").alias("vertices")),
+        "official_id",
+        "road_id",
+        ROAD_SEARCH_CUTOFF_M,
+    )
+    text = F.concat_ws(" ", *[F.nullif(F.trim(c), F.lit("")) for c in ("client_name", "map_label")])
+    named = near.join(roads.select("road_id", text.alias("text")), "road_id").where(F.col("text") != "")
+    return named.groupBy("official_id").agg(F.array_join(F.array_sort(F.collect_set("text")), "; ").alias("tenure"))
+
+
+def site_summary(spark: SparkSession, tables_dir: str, crossings: list[int] | None = None) -> DataFrame:
+    """Culvert, catchment, fishing effort and fish density side by side per crossing.
+
+    ``crossings`` lists official IDs or field references; without it, all
+    phase 2 crossings are shown. Density counts only fish and area of units
+    whose area is known.
+    """
+    keyed = score_barriers(keyed_assessments(spark, tables_dir))
+    if crossings is None:
+        chosen = keyed.where(F.col("assess_type_phase2") == "Yes")
+    else:
+        chosen = keyed.where(F.col("official_id").isin(crossings) | F.col("my_crossing_reference").isin(crossings))
+    # Stored once: it picks the catchments and carries the result.
+    culverts = stage(latest_per_crossing(chosen, ["barrier_result", "final_score"]), "summary")
+    ids = culverts.select(F.col("official_id").alias("stream_crossing_id"))
+    ground = catchments(spark, tables_dir, latest_model(spark, tables_dir).join(ids, "stream_crossing_id", "left_semi"))
+    area = F.when(F.col("area_m2") > 0, F.col("area_m2"))
+    fished = (
+        fished_units(spark, tables_dir)
+        .groupBy(F.col("site").alias("official_id"))
+        .agg(
+            F.count(F.lit(1)).alias("units"),
+            F.sum("area_m2").alias("area_fished_m2"),
+            F.sum("fish").alias("fish_caught"),
+            (F.sum(F.when(area.isNotNull(), F.col("fish"))) / F.sum(area) * 100.0).alias("density_100m2"),
+        )
+    )
+    return (
+        culverts.join(ground.withColumnRenamed("stream_crossing_id", "official_id"), "official_id", "left")
+        .join(fished, "official_id", "left")
+        .select(
+            *["official_id", "assessment_id", "barrier_result", "final_score"],
+            *["area_ha", "elev_min", "elev_max", "elev_median"],
+            F.coalesce("units", F.lit(0).cast("long")).alias("units"),
+            "area_fished_m2",
+            F.coalesce("fish_caught", F.lit(0).cast("long")).alias("fish_caught"),
+            "density_100m2",
+        )
+    )
 
 
 def export_by_phase(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

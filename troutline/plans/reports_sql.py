@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) for the report and storage jobs."""
 
-from troutline.plans.crossings_sql import _PRICED, _SCORED
-from troutline.plans.survey_sql import _CARDS, _FISH
+from troutline.plans.crossings_sql import _PRICED, _PRIORITY, _SCORED
+from troutline.plans.network_sql import CATCHMENT_STATS_SQL
+from troutline.plans.spatial_sql import ROAD_TENURE_NEARBY_SQL
+from troutline.plans.survey_sql import _CARDS, _EFFORT, _FISH, HABITAT_PRIORITIES_SQL
 
 PROGRAM_SUMMARY_SQL = f"""
 WITH {_SCORED}, {_FISH},
@@ -74,3 +76,52 @@ SELECT assessment_id, official_id, barrier_result, cost_est_1000s, len AS upstre
          AS area_m2_per_1000
 FROM q
 """
+
+# One upstream site card per crossing, with its position and comments.
+_UPSTREAM_CARD = f"""
+uc AS (
+  SELECT hp.*, c.utm_zone AS cz, c.utm_easting AS ce, c.utm_northing AS cn, c.comments
+  FROM ({HABITAT_PRIORITIES_SQL}) hp JOIN (WITH {_CARDS} SELECT * FROM chosen_noef) c USING (local_name_clean)
+  WHERE hp.location = 'us'
+  QUALIFY row_number() OVER (PARTITION BY hp.site ORDER BY local_name_clean) = 1)"""
+
+HABITAT_OVERVIEW_SQL = f"""
+WITH {_PRICED}, {_UPSTREAM_CARD},
+o AS (SELECT * FROM p WHERE assess_type_phase2 = 'Yes' AND official_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY official_id ORDER BY date_time_start DESC, assessment_id DESC) = 1),
+roads AS (SELECT assessment_id, concat_ws(' ', nullif(trim(client_name), ''), nullif(trim(map_label), '')) AS label
+          FROM ({ROAD_TENURE_NEARBY_SQL}) WHERE road_id IS NOT NULL),
+t AS (SELECT assessment_id, string_agg(DISTINCT label, '; ' ORDER BY label) AS tenure FROM roads WHERE label <> '' GROUP BY 1)
+SELECT official_id, o.assessment_id, stream_name, road_name, tenure,
+       easting::BIGINT || ' ' || northing::BIGINT AS utm, utm_zone, species_codes,
+       round_even(round(rearing_m / 1000, 9), 1) AS habitat_gain_km, habitat_value, uc.priority, uc.comments
+FROM o LEFT JOIN uc ON uc.site = o.official_id LEFT JOIN t ON t.assessment_id = o.assessment_id
+"""
+
+# The layer without its projected position.
+CONFIRMATION_MAP_LAYER_SQL = f"""
+WITH {_PRICED}, {_UPSTREAM_CARD},
+o AS (SELECT * FROM p WHERE source = 'pscis_phase2.xlsm' AND official_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY official_id ORDER BY date_time_start DESC, assessment_id DESC) = 1),
+one AS (SELECT site_id, {_PRIORITY} AS word FROM p
+        WHERE source LIKE 'pscis_phase1%' AND utm_zone IS NOT NULL AND easting IS NOT NULL AND northing IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY date_time_start DESC, assessment_id DESC) = 1)
+SELECT official_id, assessment_id, barrier_result, cost_est_1000s, rearing_m AS upstream_habitat_length_m,
+       CASE word WHEN 'high' THEN 'High' WHEN 'mod' THEN 'Moderate' WHEN 'low' THEN 'Low' END AS priority, uc.comments,
+       'https://data.example.org/crossing/' || official_id AS data_link
+FROM o LEFT JOIN uc ON uc.site = o.official_id LEFT JOIN one ON one.site_id = o.official_id
+"""
+
+SITE_SUMMARY_SQL = f"""
+WITH {_PRICED}, {_CARDS}, {_FISH}, {_EFFORT},
+o AS (SELECT * FROM p WHERE assess_type_phase2 = 'Yes' AND official_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY official_id ORDER BY date_time_start DESC, assessment_id DESC) = 1),
+u AS (SELECT ef.site, eff.area_m2, count(*) FILTER (WHERE NOT ef.is_nfc) AS fish
+      FROM ef JOIN eff ON ef.local_name_clean = eff.local_name_clean GROUP BY ef.local_name_clean, ef.site, eff.area_m2),
+s2 AS (SELECT site, count(*) AS units, sum(area_m2) AS area_fished_m2, sum(fish)::BIGINT AS fish_caught,
+              sum(fish) FILTER (WHERE area_m2 > 0) / sum(area_m2) FILTER (WHERE area_m2 > 0) * 100 AS density_100m2
+       FROM u GROUP BY site)
+SELECT official_id, assessment_id, barrier_result, final_score, area_ha, elev_min, elev_max, elev_median,
+       coalesce(units, 0) AS units, area_fished_m2, coalesce(fish_caught, 0) AS fish_caught, density_100m2
+FROM o LEFT JOIN ({CATCHMENT_STATS_SQL}) c ON c.stream_crossing_id = official_id LEFT JOIN s2 ON s2.site = official_id
+"""

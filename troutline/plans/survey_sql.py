@@ -304,3 +304,41 @@ SELECT local_name, local_name_clean, site, location, ef,
             THEN concat_ws('-', {", ".join(_WS_GROUPS)}) END AS ws_code
 FROM cards
 """
+
+COMPLETE_EFFORT_SQL = f"""
+WITH {_FISH},
+f AS (SELECT local_name_clean AS local_name, lower(trim(sampling_method)) AS sampling_method, method_number, pass_number,
+             species_lc, is_nfc FROM fish),
+e AS (SELECT DISTINCT local_name, sampling_method, method_number, pass_number FROM f),
+s AS (SELECT DISTINCT local_name, sampling_method, method_number, species_lc, TRUE AS found FROM f WHERE NOT is_nfc),
+g AS (
+  SELECT e.*, CASE WHEN s.found THEN s.species_lc ELSE 'no fish caught' END AS species
+  FROM e LEFT JOIN s ON e.local_name IS NOT DISTINCT FROM s.local_name
+    AND e.sampling_method IS NOT DISTINCT FROM s.sampling_method AND e.method_number IS NOT DISTINCT FROM s.method_number)
+SELECT g.*, count(f.is_nfc) AS catch
+FROM g LEFT JOIN f ON NOT f.is_nfc AND g.local_name IS NOT DISTINCT FROM f.local_name
+  AND g.sampling_method IS NOT DISTINCT FROM f.sampling_method AND g.method_number IS NOT DISTINCT FROM f.method_number
+  AND g.pass_number IS NOT DISTINCT FROM f.pass_number AND g.species IS NOT DISTINCT FROM f.species_lc
+GROUP BY ALL
+"""
+
+TAG_RECAPTURES_SQL = f"""
+WITH {_FISH},
+t AS (SELECT fish.*, tags.pit_tag_id FROM fish JOIN ({FISH_TAG_JOIN_SQL}) tags USING (fish_id) WHERE tags.pit_tag_id <> ''),
+p AS (
+  SELECT *, lag(fish_id) OVER w AS pf, lag(date_time_start) OVER w AS pd, lag(length) OVER w AS pl,
+         lag(site) OVER w AS ps, lag(location) OVER w AS po
+  FROM t WINDOW w AS (PARTITION BY pit_tag_id ORDER BY date_time_start, fish_id))
+SELECT pit_tag_id, fish_id, pf AS previous_fish_id, (date_time_start::DATE - pd::DATE)::INT AS days_between,
+       length - pl AS growth_mm, site IS DISTINCT FROM ps OR location IS DISTINCT FROM po AS moved
+FROM p WHERE pf IS NOT NULL
+"""
+
+LIFE_HISTORY_RANGES_SQL = """
+SELECT species, watershed_group_code, life_stage,
+       CASE life_stage WHEN 'Migration' THEN 1 WHEN 'Spawning' THEN 2 WHEN 'Incubation' THEN 3 WHEN 'Emergence' THEN 4
+                       WHEN 'Outmigration' THEN 5 END AS stage_order, start_date, end_date
+FROM life_history
+WHERE start_date IS NOT NULL AND life_stage NOT IN ('Rearing', 'Upstream fry migration', 'Overwintering')
+  AND species <> 'Pacific Lamprey'
+"""

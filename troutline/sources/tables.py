@@ -240,6 +240,24 @@ ROAD_LINES = _schema(
     ("line", ArrayType(_POINT)),
 )
 
+ELEVATION_CELLS = _schema(
+    ("cell_id", L),
+    ("utm_zone", I),
+    ("cell_x", L),
+    ("cell_y", L),
+    ("elevation_m", I),
+    ("aspect_degrees", I),
+    ("segment_id", L),
+)
+
+LIFE_HISTORY = _schema(
+    ("species", S),
+    ("life_stage", S),
+    ("watershed_group_code", S),
+    ("start_date", DateType()),
+    ("end_date", DateType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "crossing_assessments": CROSSING_ASSESSMENTS,
     "crossing_ids": CROSSING_IDS,
@@ -253,6 +271,8 @@ SCHEMAS: dict[str, StructType] = {
     "species_thresholds": SPECIES_THRESHOLDS,
     "watershed_areas": WATERSHED_AREAS,
     "road_lines": ROAD_LINES,
+    "elevation_cells": ELEVATION_CELLS,
+    "life_history": LIFE_HISTORY,
 }
 
 
