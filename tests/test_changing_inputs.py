@@ -11,6 +11,8 @@ from tests.conftest import data_dir
 from troutline.functions.text import capitalise_words
 from troutline.operators.network import path_to_outlet
 from troutline.plans.crossings import activity_counts_with_totals, crossing_keys
+from troutline.plans.fish import species_by_site
+from troutline.plans.network import accessible_segments
 from troutline.plans.photos import photo_completeness
 from troutline.plans.spatial import road_tenure_nearby, sites_in_watersheds
 from troutline.sources.tables import SCHEMAS
@@ -92,3 +94,16 @@ def test_first_letter_after_a_bracket(spark):
 def test_keyed_joins_read_few_columns(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "assessment_comment" not in plan and "crew_members" not in plan
+
+
+def test_species_lists_do_not_shuffle_fish_by_id(spark):
+    plan = species_by_site(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(fish_id" not in plan
+
+
+def test_any_number_of_species(spark, scratch):
+    put(spark, scratch, "stream_segments", {"segment_id": 1, "edge_type": "stream", "length_m": 200.0, "gradient": 0.5})
+    limits = [{"model_run_id": 7, "species_code": f"S{i}", "access_gradient_max": i / 1000} for i in range(1001)]
+    put(spark, scratch, "species_thresholds", *limits)
+    rows = accessible_segments(spark, scratch).collect()
+    assert len(rows) == 1001 and sum(r.accessible for r in rows) == 501

@@ -42,9 +42,13 @@ def distinct_fish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fish_records").dropDuplicates(["fish_id"])
 
 
-def keyed_fish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct fish with site key parts, normalised species and life stage."""
-    df = with_site_key(distinct_fish(spark, tables_dir))
+def keyed_fish(spark: SparkSession, tables_dir: str, copies: bool = False) -> DataFrame:
+    """Distinct fish with site key parts, normalised species and life stage.
+
+    With ``copies`` rows pasted twice stay: results that only take minima or
+    distinct values are the same without shuffling all fish by id.
+    """
+    df = with_site_key(read_table(spark, tables_dir, "fish_records") if copies else distinct_fish(spark, tables_dir))
     sp = F.trim(F.col("species"))
     return df.withColumns(
         {
@@ -189,7 +193,7 @@ def fish_collection_summary(spark: SparkSession, tables_dir: str, out_dir: str |
         "life_stage",
         "comments",
     )
-    write_csv_table(individual, f"{out}/individual", order=[F.col("local_name"), F.col("fish_id")])
+    write_csv_table(individual, f"{out}/individual")
     # The collection table is stored once; the sheet and the result read it.
     coll.write.mode("overwrite").parquet(f"{out}/collection_table")
     coll = spark.read.parquet(f"{out}/collection_table")
@@ -419,7 +423,7 @@ def species_lists(fish: DataFrame) -> DataFrame:
 
 def species_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct species caught at each site unit, in first-caught order."""
-    return species_lists(keyed_fish(spark, tables_dir))
+    return species_lists(keyed_fish(spark, tables_dir, copies=True))
 
 
 # Channel-width classes (m): (upper bound exclusive, label); wider is the last label.

@@ -47,21 +47,12 @@ UPSTREAM_GRADIENT_BINS = [
 STREAM_EDGES = ["stream", "river"]
 # Species whose habitat the crossing reports use (steelhead).
 REPORT_SPECIES = "ST"
-MAX_SPECIES_ROWS = 1000
 
 
-def latest_thresholds(spark: SparkSession, tables_dir: str) -> list:
-    """Species thresholds of the highest model run, as a small list of rows.
-
-    The table is a fixed parameter table (a row per run and species); it is
-    read whole only after checking that it is small.
-    """
+def latest_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species thresholds of the highest model run."""
     t = read_table(spark, tables_dir, "species_thresholds")
-    run = t.select(F.max("model_run_id")).scalar()
-    rows = t.where(F.col("model_run_id") == run).limit(MAX_SPECIES_ROWS + 1).collect()
-    if len(rows) > MAX_SPECIES_ROWS:
-        raise ValueError("species_thresholds is not a small parameter table")
-    return sorted(rows, key=lambda r: r.species_code)
+    return t.where(F.col("model_run_id") == t.select(F.max("model_run_id")).scalar())
 
 
 def segment_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +97,7 @@ def network_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_result(spark, tables_dir, "network_index", ["stream_segments"], build)
 
 
-def _accessible(thr: float) -> Column:
+def _accessible(thr: float | Column) -> Column:
     steep_ok = F.coalesce(F.col("path_max_steep") <= F.lit(thr), F.col("path_max_steep").isNull())
     fall_ok = F.coalesce(F.col("path_max_fall") <= F.lit(BLOCKING_FALL_M), F.col("path_max_fall").isNull())
     return steep_ok & fall_ok
@@ -126,40 +117,38 @@ def segment_outlet_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accessible_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per segment and species: accessible, spawning, rearing and gradient class.
 
-    The species rows are folded into each segment row as a literal array, so
+    The species rows reach each segment as one array, a scalar subquery, so
     the per-species expansion needs no join.
     """
     species = latest_thresholds(spark, tables_dir)
-    p = network_index(spark, tables_dir)
+    # One row per species, whatever the number of segments.
+    species = species.select(F.array_sort(F.collect_list(F.struct("species_code", *[c for c in species.columns if c != "species_code"])))).scalar()
     g, w = F.col("gradient"), F.col("channel_width_m")
     steps, top = GRADIENT_CLASSES
     cls = F.when(g.isNull(), F.lit(None))
     for bound, label in steps:
         cls = cls.when(g < bound, F.lit(label))
-    cls = cls.otherwise(F.lit(top))
-    rows = []
-    for r in species:
-        acc = _accessible(r.access_gradient_max)
-        spawn = acc & F.coalesce((g <= r.spawn_gradient_max) & (w >= r.spawn_channel_width_min), F.lit(False))
-        rear = acc & F.coalesce((g <= r.rear_gradient_max) & (w >= r.rear_channel_width_min), F.lit(False))
-        rows.append(
-            F.struct(
-                F.lit(r.species_code).alias("species_code"),
-                acc.alias("accessible"),
-                spawn.alias("spawning"),
-                rear.alias("rearing"),
-            )
-        )
-    return p.select("segment_id", cls.alias("gradient_class"), F.inline(F.array(*rows))).select(
-        "segment_id", "species_code", "accessible", "spawning", "rearing", "gradient_class"
+    accessible = _accessible(F.col("t.access_gradient_max"))
+
+    def suits(use: str) -> Column:
+        fits = (g <= F.col(f"t.{use}_gradient_max")) & (w >= F.col(f"t.{use}_channel_width_min"))
+        return accessible & F.coalesce(fits, F.lit(False))
+
+    return network_index(spark, tables_dir).withColumn("t", F.explode(species)).select(
+        "segment_id",
+        "t.species_code",
+        accessible.alias("accessible"),
+        suits("spawn").alias("spawning"),
+        suits("rear").alias("rearing"),
+        cls.otherwise(F.lit(top)).alias("gradient_class"),
     )
 
 
 def _report_threshold(spark: SparkSession, tables_dir: str, species: str = REPORT_SPECIES) -> float:
-    for r in latest_thresholds(spark, tables_dir):
-        if r.species_code == species:
-            return r.access_gradient_max
-    raise KeyError(f"no thresholds for species {species}")
+    row = latest_thresholds(spark, tables_dir).where(F.col("species_code") == species).first()
+    if row is None:
+        raise KeyError(f"no thresholds for species {species}")
+    return row.access_gradient_max
 
 
 def _habitat_values(p: DataFrame, thr: float) -> DataFrame:

@@ -70,7 +70,7 @@ def program_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def permit_submission(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collection rows with site comments merged in; writes the site sheet without EF units."""
-    fish = keyed_fish(spark, tables_dir)
+    fish = keyed_fish(spark, tables_dir, copies=True)
     comments = (
         fish.where(F.col("comments").isNotNull())
         .select(*COLLECTION_KEYS, "comments")
@@ -110,7 +110,7 @@ def permit_submission(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def habitat_map_layers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Map points: species caught per electrofishing unit, and obstacles from site cards."""
-    units = species_lists(keyed_fish(spark, tables_dir))
+    units = species_lists(keyed_fish(spark, tables_dir, copies=True))
     cards = chosen_cards(prepared_cards(spark, tables_dir)).where(
         F.col("utm_zone").isNotNull() & F.col("utm_easting").isNotNull() & F.col("utm_northing").isNotNull()
     )

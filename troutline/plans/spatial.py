@@ -93,7 +93,7 @@ def species_presence_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     the site cards, so a heavily fished unit adds one row per species.
     """
     fish = (
-        keyed_fish(spark, tables_dir)
+        keyed_fish(spark, tables_dir, copies=True)
         .where(~F.col("is_nfc") & F.col("species_lc").isNotNull() & F.col("local_name_clean").isNotNull())
         .select("local_name_clean", F.col("species_lc").alias("species"))
         .distinct()
