@@ -164,6 +164,15 @@ def test_private_data(spark):
     assert masked[8] is None and masked[3] == "call [PHONE] now" and masked[13] == texts[13]
 
 
+def test_account_numbers_in_any_case():
+    # Made up: numbers that belong to nobody. The first letter grows in lower case.
+    cues = ["Account Number: ", "ACCOUNT NO: ", "Passport No. ", "Tax ID: ", "National ID: ", "tax id ", "Iban NR "]
+    for cue in cues:
+        for before in ("", "\u0130 "):
+            assert mask(f"{before}{cue}X12345678, paid") == f"{before}{cue}[ACCOUNT], paid"
+    assert mask("Accounting 12345678") == "Accounting 12345678"
+
+
 def test_packing(spark):
     rng = random.Random(3)
     texts = [words(rng, rng.choice((1, 20, 300, 3000))) for _ in range(80)] + ODD

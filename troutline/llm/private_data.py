@@ -32,7 +32,8 @@ NUMBER = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 GROUP = re.compile(r"[0-9]+")
 LOGIN = re.compile(r"://[^\s/?#@:]+:[^\s/?#@]+@[^\s/?#]+")
-ACCOUNT = re.compile(r"(?:\x20?(?:number|no|nr)\b\.?)?[\x20:#=]{1,3}([A-Z]{0,3}[0-9](?:[\x20-]?[A-Z0-9]){5,32})(?![A-Za-z0-9])")
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+ACCOUNT = re.compile(r"(?:\x20?(?i:number|no|nr)\b\.?)?[\x20:#=]{1,3}([A-Z]{0,3}[0-9](?:[\x20-]?[A-Z0-9]){5,32})(?![A-Za-z0-9])")
 
 Span = tuple[int, int, int]
 
@@ -43,12 +44,17 @@ def anchors() -> ahocorasick.Automaton:
     for mark in ("@", "+", "://", *"0123456789"):
         automaton.add_word(mark, (mark if not mark.isdigit() else "0", len(mark)))
     for cue in ACCOUNT_CUES:
-        for form in {cue, cue.capitalize(), cue.upper()}:
-            automaton.add_word(form, ("account", len(form)))
+        automaton.add_word(cue, ("account", len(cue)))
     automaton.make_automaton()
     return automaton
 
 
+def lower_case(text: str) -> str:
+    """The text in lower case with every character in its old place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else text.translate(LOWER)
+
+
 def luhn(digits: str) -> bool:
     values = [int(d) for d in reversed(digits)]
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
@@ -96,7 +102,7 @@ def private_spans(text: str) -> tuple[list[Span], list[Span]]:
     plain: list[Span] = []
     more: list[Span] = []
     free = [0] * len(KINDS)  # where the next value of a kind may begin
-    for last, (mark, size) in anchors().iter(text):
+    for last, (mark, size) in anchors().iter(lower_case(text)):
         at = last - size + 1
         if mark == "0":
             if at and "0" <= text[at - 1] <= "9":
