@@ -249,6 +249,14 @@ def test_languages(spark):
     assert label_texts(["abc"], learn_languages(docs(spark, [None])), 40.0)[0] == [UNKNOWN]
 
 
+def test_scripts_of_no_learned_language(spark):
+    latin = ["the cat sat on the mat", "die Katze saß auf der Matte"]
+    model = learn_languages(docs(spark, latin, ["en", "de"]))
+    texts = [*latin, "кошка сидела на коврике", "猫坐在垫子上", "a猫坐在垫子上", "the cat is called 猫咪", "the word кот", "12 猫"]
+    kept = keep_known_languages(docs(spark, texts), model).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 5, 6]
+
+
 def test_quality(spark):
     rng = random.Random(6)
     texts = [words(rng, rng.randint(60, 300)) for _ in range(240)]

@@ -63,6 +63,11 @@ class Words:
     script: np.ndarray
 
 
+def scripts_of(codes: np.ndarray) -> np.ndarray:
+    blocks = np.fromiter(SCRIPTS, np.int64)
+    return np.fromiter(SCRIPTS.values(), np.int64)[np.searchsorted(blocks, codes, "right") - 1]
+
+
 def split_words(texts: list[str | None]) -> Words:
     joined = [f" {t or ''} " for t in texts]
     codes = np.frombuffer("".join(joined).encode("utf-32-le", "replace"), np.uint32)
@@ -75,10 +80,8 @@ def split_words(texts: list[str | None]) -> Words:
     mixed = chars[at - 1] * np.uint32(0x9E3779B1) ^ chars[at] * np.uint32(0x85EBCA6B) ^ chars[at + 1] * np.uint32(0xC2B2AE35)
     mixed ^= mixed >> np.uint32(15)
     features = (mixed * np.uint32(0x2C1B3C6D)) >> np.uint32(16)
-    blocks = np.fromiter(SCRIPTS, np.int64)
-    script = np.fromiter(SCRIPTS.values(), np.int64)[np.searchsorted(blocks, codes[start], "right") - 1]
     first = np.concatenate([[0], np.cumsum(end - start)])[:-1] if len(start) else start
-    return Words(start, end, np.searchsorted(origin, start, "right") - 1, origin + 1, features, first, script)
+    return Words(start, end, np.searchsorted(origin, start, "right") - 1, origin + 1, features, first, scripts_of(codes[start]))
 
 
 @dataclass
@@ -230,13 +233,19 @@ def label_spans(
 
 
 def keep_known_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``documents`` without the rows whose text is in no language: null
-    texts and texts without letters. All columns stay as they are."""
+    """``documents`` without the rows whose text is in no language of the
+    model: null texts, texts without letters, and texts with most letters in
+    scripts that none of its languages uses. All columns stay as they are."""
+    used = model.scripts.any(axis=0)
+
+    def is_known(text: str | None) -> bool:
+        codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
+        codes = codes[letters()[codes] > 0]
+        return len(codes) > 0 and 2 * int(used[scripts_of(codes)].sum()) >= len(codes)
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
-        parts = [texts.iloc[i : i + 256].tolist() for i in range(0, len(texts), 256)]
-        return pd.Series([lang != UNKNOWN for p in parts for lang in label_texts(p, model, PENALTY)[0]], dtype=bool)
+        return pd.Series([is_known(t) for t in texts], dtype=bool)
 
     return documents.where(known(F.col(text_col)))
 
