@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import known_language
 from troutline.llm import near_duplicates as near
 from troutline.llm.chat_format import chat_digests, format_chats, read_chat, unescape
 from troutline.llm.decontaminate import drop_contaminated, find_benchmark_passages
@@ -257,6 +258,13 @@ def test_scripts_of_no_learned_language(spark):
     assert sorted(r.doc_id for r in kept) == [0, 1, 5, 6]
 
 
+def test_language_stage_without_labels(spark):
+    texts = ["the cat", "кошка", "猫", "12", "", None]
+    unlabelled = docs(spark, texts, [None] * len(texts))
+    kept = known_language(spark, unlabelled, "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 2]
+
+
 def test_quality(spark):
     rng = random.Random(6)
     texts = [words(rng, rng.randint(60, 300)) for _ in range(240)]

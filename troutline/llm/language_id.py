@@ -235,8 +235,9 @@ def label_spans(
 def keep_known_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``documents`` without the rows whose text is in no language of the
     model: null texts, texts without letters, and texts with most letters in
-    scripts that none of its languages uses. All columns stay as they are."""
-    used = model.scripts.any(axis=0)
+    scripts that none of its languages uses. A model without languages keeps
+    every text with a letter. All columns stay as they are."""
+    used = model.scripts.any(axis=0) if model.languages else np.ones(N_SCRIPTS, bool)
 
     def is_known(text: str | None) -> bool:
         codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
