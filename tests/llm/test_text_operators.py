@@ -18,7 +18,7 @@ from troutline.llm import near_duplicates as near
 from troutline.llm.chat_format import chat_digests, format_chats, read_chat, unescape
 from troutline.llm.decontaminate import drop_contaminated, find_benchmark_passages
 from troutline.llm.language_id import UNKNOWN, keep_known_languages, label_spans, label_texts, learn_languages
-from troutline.llm.packing import WindowPacker, pack_documents
+from troutline.llm.packing import WindowPacker, encode, pack_documents
 from troutline.llm.private_data import find_private_data, mask, mask_private_data
 from troutline.llm.quality import judge_quality
 from troutline.llm.secret_scan import find_secrets, learn_randomness
@@ -196,6 +196,19 @@ def test_packing(spark):
     assert len(short) <= 3  # one per task
 
 
+def test_tokens_of_very_long_blank_runs():
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    plain.encode_special_tokens = True
+    long = 1_000_000
+    texts = [
+        " " * long + "a", "a b\n" + "\n" * long + "b <|endoftext|>", "x" + " \n\t" * (long // 3), "\n" * long + " 1" + "\u3000" * 60_000 + "!",
+        " " * 50_000, " " * 50_001 + "'s", "\n" * 120_000 + "\x1c" + "\r\n" * 60_000 + "z",
+    ]
+    for text in texts:
+        assert encode(text, folder) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packer_follows_sum_of_squares():
     packer, rng = WindowPacker(12), random.Random(4)
     for _ in range(300):

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,16 +30,38 @@ from troutline.llm.common import map_batches, table
 SEQUENCE = 2048
 END_ID = 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the split pattern knows it.
+BLANK_RUN = re.compile(r"[^\S\x1c-\x1f]+")
+LONG_RUN = 50_000
 RANKS = "byte_bpe_50k.tiktoken"
 
 Piece = tuple  # (document id, start, token ids, tokens in the document)
 
 
-@lru_cache(maxsize=1)
-def tokenizer(folder: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def tokenizer(folder: str, split: str = SPLIT) -> tiktoken.Encoding:
     with open(os.path.join(folder, RANKS), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(text: str, folder: str) -> list[int]:
+    """Token ids of a whole text.
+
+    The look-ahead in ``SPLIT`` takes stack for every blank and fails on runs
+    near a million. Long runs are cut out where ``SPLIT`` cuts them, before the
+    last blank if a word follows, and encoded without look-ahead.
+    """
+    plain = tokenizer(folder).encode_ordinary
+    if not any(text[i : i + LONG_RUN].isspace() for i in range(0, len(text) - LONG_RUN + 1, LONG_RUN)):
+        return plain(text)
+    ids, done = [], 0
+    for run in BLANK_RUN.finditer(text):
+        if run.end() - run.start() > LONG_RUN:
+            end = run.end() - (run.end() < len(text))
+            ids += plain(text[done : run.start()]) + tokenizer(folder, r"\s+").encode_ordinary(text[run.start() : end])
+            done = end
+    return ids + plain(text[done:])
 
 
 class WindowPacker:
@@ -105,7 +128,6 @@ def pack_documents(
     kind = documents.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encode = tokenizer(tokenizer_dir).encode_ordinary
         packer, sequence = WindowPacker(size), TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
 
@@ -119,7 +141,7 @@ def pack_documents(
 
         for b in batches:
             for doc, text in zip(b["id"].to_pylist(), b["text"].to_pylist()):
-                ids = np.array([*encode(text or ""), END_ID], np.int32)
+                ids = np.array([*encode(text or "", tokenizer_dir), END_ID], np.int32)
                 for start in range(0, len(ids), size):
                     if window := packer.place((doc, start, ids[start : start + size], len(ids))):
                         add(window)
