@@ -333,6 +333,21 @@ def test_near_duplicates(spark, monkeypatch, small):
     assert sorted(r.doc_id for r in kept) == sorted({g for _, g in want.values()})
 
 
+def test_one_row_of_each_group_with_repeated_or_missing_ids(spark):
+    first, second, third, fourth = (words(random.Random(i), 60) for i in range(4))
+    rows = [
+        (1, first), (1, first), (2, first + " end"), (2, second), (3, second), (None, third), (None, third + " end"), (None, first),
+        (4, fourth), (5, None), (5, None), (6, ""), (None, None),
+    ]
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, key string")
+    kept = near.drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    found = sorted(((r.doc_id or 0, (r.text or "").removesuffix(" end")) for r in kept.collect()))
+    assert found == sorted([(1, first), (2, second), (0, third), (4, fourth), (5, ""), (6, ""), (0, "")])
+    named = table.selectExpr("cast(doc_id as string) as doc_id", "text")
+    assert near.drop_near_duplicates(named.unionByName(named)).where("doc_id is not null").count() == 5
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
     none = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (3, "A b c d e f"), (3, "a b c d e f")], "doc_id long, text string")
     rows = near.near_duplicate_groups(none).collect()

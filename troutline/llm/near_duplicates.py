@@ -384,12 +384,27 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group, the one
-    with the smallest id. Rows with a null id stay; rows that share an id stay
-    or go together. All columns stay as they are."""
-    groups = near_duplicate_groups(documents, width, percent, id_col, text_col)
-    copies = groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
-    return documents.join(copies, id_col, "left_anti").select(*documents.columns)
+    """``documents`` with one row of each near-duplicate group, the one with
+    the smallest id; null ids come last. Rows without words are copies only if
+    they share an id. All columns stay as they are.
+
+    If ids repeat or are null, the rows are stored once more under keys of
+    their own, so that each row is judged by its own text.
+    """
+    repeated = documents.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1 or id is null")
+    if repeated.isEmpty():
+        groups = near_duplicate_groups(documents, width, percent, id_col, text_col)
+        copies = groups.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
+        return documents.join(copies, id_col, "left_anti").select(*documents.columns)
+    own = F.col(id_col)
+    key = F.struct(own.isNull().alias("missing"), own.alias("id"), F.monotonically_increasing_id().alias("row"))
+    keyed = stage(documents.select(key.alias("key"), F.struct("*").alias("document")), "near-keyed")
+    groups = stage(near_duplicate_groups(keyed, width, percent, "key", f"document.`{text_col}`"), "near-groups")
+    blank = groups.where("n_shingles = 0 and not key.missing").select("key", "key.id")
+    least = blank.groupBy("id").agg(F.min("key").alias("least"))
+    copies = groups.where("key > component_id").select("key")
+    copies = copies.unionByName(blank.join(least, "id").where("key > least").select("key"))
+    return keyed.join(copies, "key", "left_anti").select("document.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
