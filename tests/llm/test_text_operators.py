@@ -315,8 +315,8 @@ def _groups(texts: list, width: int, percent: int) -> dict:
 
 @pytest.mark.parametrize("small", [False, True])
 def test_near_duplicates(spark, monkeypatch, small):
-    if small:  # many blocks, groups and parts
-        for name, value in (("BLOCK_TOKENS", 500), ("GROUP_SETS", 3), ("QUERIES_PER_TASK", 5)):
+    if small:  # many blocks, groups, parts and slices of ids
+        for name, value in (("BLOCK_TOKENS", 500), ("GROUP_SETS", 3), ("QUERIES_PER_TASK", 5), ("WANTED_IDS", 20)):
             monkeypatch.setattr(near, name, value)
     rng, texts = random.Random(7), []
     shared = words(rng, 40)

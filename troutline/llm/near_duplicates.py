@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from troutline.llm.common import map_batches, slices, table
-from troutline.operators.rows import bounded_broadcast
 from troutline.operators.stage import stage
 
 # Letters A-Z lower-cased, blanks unified.
@@ -36,6 +36,7 @@ BASE = 0x9E3779B97F4A7C15 | 1
 BLOCK_TOKENS = 1_000_000
 GROUP_SETS = 256
 QUERIES_PER_TASK = 4096
+WANTED_IDS = 1_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -223,6 +224,21 @@ def _split(owners: np.ndarray, counts: np.ndarray, parts: int) -> list:
     return [used, part(owners), part(counts)]
 
 
+def chosen_sets(texts: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """The sets of ``chosen`` (``set_id, id``) with their shingles, stored.
+
+    Their ids are sent to every task, about ``WANTED_IDS`` at a time, so the
+    texts stay in place; they are read once per slice of ids.
+    """
+    count, found = 1 + chosen.count() // WANTED_IDS, []
+    for i in range(count):
+        part = chosen.where(F.pmod(F.xxhash64("id"), F.lit(count)) == i)
+        again = document_sets(texts.join(F.broadcast(part.select("id").distinct()), "id", "left_semi"), width, True)
+        sets = again.join(part.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+        found.append(stage(sets, "near-sets"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def open_groups(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Groups of similar sets, and the groups each set has to be compared with.
 
@@ -286,8 +302,8 @@ class Group:
 
 
 def find_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of linked sets that keep all linked sets connected."""
-    sets = stage(sets, "near-sets")
+    """Pairs ``a, b`` of linked sets that keep all linked sets connected;
+    ``sets`` is read several times."""
     homes, opened = open_groups(sets, percent)
     opened = stage(opened, "near-opened")
     tasks = opened.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / QUERIES_PER_TASK).alias("parts"))
@@ -363,11 +379,7 @@ def near_duplicate_groups(
     rows = stage(document_sets(texts, width, False), "near-documents")
     known = texts.where("id is not null and text is not null")
     chosen = stage(sets_with_company(known, rows.where("id is not null"), width, percent), "near-chosen")
-    # Up to a million ids are sent to every task, so the texts stay in place.
-    wanted = bounded_broadcast(chosen.select("id").distinct(), 1_000_000)
-    again = document_sets(known.join(wanted, "id", "left_semi"), width, True)
-    sets = again.join(chosen.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
-    parts = stage(connected_components(find_links(sets, percent)), "near-parts")
+    parts = stage(connected_components(find_links(chosen_sets(known, chosen, width), percent)), "near-parts")
     nodes = rows.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("least"))
     placed = stage(
         nodes.join(parts, nodes["set_id"] == parts["node"], "left").selectExpr("set_id", "least", "coalesce(component, set_id) as part"),
