@@ -117,8 +117,10 @@ def sets_with_company(texts: DataFrame, sets: DataFrame, width: int, percent: in
     share is counted on the spot and sent on once, as known to be shared; all
     others travel with their set in blocks by hash range, so a shingle in a
     third of all texts costs one entry per task. Blocks hold 32 bits of each
-    hash and set: a clash can only make a count too high, which keeps a set
-    that the comparison then drops.
+    hash and 31 of each set. A clash of hashes makes a count too high, which keeps a set
+    that the comparison then drops. If two linked sets clash, about one pair in
+    two billion, their common shingles count as not shared and the link can be
+    lost.
     """
     total = sets.agg(F.sum("half").alias("n")).first()["n"] or 0
     blocks = 1 + total // BLOCK_TOKENS
