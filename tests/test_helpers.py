@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from troutline.functions.numeric import format_thousands
 from troutline.functions.text import level_order
 from troutline.functions.time import excel_serial_time
-from troutline.operators.rows import conform_to_template, drop_empty, fill_from_next, reconcile, transpose
+from troutline.operators.ordered import fill_from_next, number_rows, range_starts, rows_at, store_ordered
+from troutline.operators.rows import conform_to_template, drop_empty, reconcile, transpose
 
 
 def test_excel_serial_time(spark):
@@ -38,11 +41,40 @@ def test_level_order(spark):
     assert desc[:3] == ["low", "mod", "high"]
 
 
-def test_fill_from_next(spark):
+@pytest.mark.parametrize("partitions", [1, 3, 40])
+def test_fill_from_next(spark, partitions):
     rows = [("a", 1, None), ("a", 2, 5), ("a", 3, None), ("a", 4, 7), ("a", 5, None), ("b", 1, None), ("b", 2, 9)]
-    df = spark.createDataFrame(rows, "g string, i int, v int")
-    got = sorted(tuple(r) for r in fill_from_next(df, ["v"], ["g"], ["i"]).collect())
-    assert got == [("a", 1, 5), ("a", 2, 5), ("a", 3, 7), ("a", 4, 7), ("a", 5, None), ("b", 1, 9), ("b", 2, 9)]
+    # A long group whose gaps reach over many ranges, and one without any value.
+    rows += [("long", i, i if i in (0, 3, 250) else None) for i in range(300)] + [(None, i, None) for i in range(9)]
+    df = spark.createDataFrame(rows, "g string, i int, v int").repartition(7)
+    got = {(r.g, r.i): r.v for r in fill_from_next(df, ["v"], ["g"], ["i"], partitions).collect()}
+    want, following = {}, {}
+    for g, i, v in sorted(rows, key=lambda r: (r[0] or "", r[1]), reverse=True):
+        following[g] = v if v is not None else following.get(g)
+        want[g, i] = following[g]
+    assert got == want
+
+
+@pytest.mark.parametrize("partitions", [1, 2, 9, 50])
+def test_number_rows_is_gap_free_with_more_columns(spark, partitions):
+    df = spark.range(3000).select("id", F.pmod(F.xxhash64("id"), F.lit(40)).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    numbered = number_rows(df, [F.desc("k"), F.col("id")], "n", partitions)
+    for _ in range(2):
+        got = [r.id for r in numbered.orderBy("n").collect()]
+        assert got == [r.id for r in df.orderBy(F.desc("k"), "id").collect()]
+    assert [r.n for r in numbered.select("n").orderBy("n").collect()] == list(range(1, 3001))
+
+
+def test_rows_at_opens_only_the_ranges_that_hold_them(spark):
+    stored = store_ordered(spark.range(1000).select("id", F.lit("x").alias("text")), ["id"], 20)
+    starts = range_starts(stored)
+    pages = [[r.id for r in rows_at(stored, starts, a, a + 149).collect()] for a in range(1, 1001, 150)]
+    assert sorted(sum(pages, [])) == list(range(1000)) and sorted(pages[1]) == list(range(150, 300))
+    assert rows_at(stored, starts, 1001, None).count() == rows_at(stored, starts, 9, 8).count() == 0
+    assert sorted(r.position for r in rows_at(stored, starts, 998, 2000).collect()) == [998, 999, 1000]
+    plan = rows_at(stored, starts, 420, 430)._jdf.queryExecution().executedPlan().toString()
+    low, high = re.search(r"PartitionFilters: \[[^\]]*_part#\d+ >= (\d+)[^\]]*_part#\d+ <= (\d+)", plan).groups()
+    assert 0 <= int(high) - int(low) <= 1
 
 
 def test_drop_empty(spark):
@@ -69,11 +101,10 @@ def test_conform_to_template(spark):
 
 
 def test_transpose(spark):
-    df = spark.createDataFrame([("101", 3.5, "High"), ("102", None, "Low")], "site string, width double, value string")
-    out = transpose(df, "site")
-    assert out.columns == ["field", "101", "102"]
-    assert [tuple(r) for r in out.collect()] == [("width", "3.5", None), ("value", "High", "Low")]
-    assert out.where(F.col("field") == "site").count() == 0
+    rows = [("101", 3.5, "High"), ("102", None, "Low"), (None, 2.0, "Low"), ("102", 4.0, None)]
+    out = transpose(spark.createDataFrame(rows, "site string, width double, value string"), "site", ["101", "102", "NA", "103"])
+    assert out.columns == ["field", "101", "102", "NA", "103"]
+    assert [tuple(r) for r in out.collect()] == [("width", ["3.5"], ["4.0"], ["2.0"], []), ("value", ["High"], ["Low"], ["Low"], [])]
 
 
 def test_apply_overrides(spark):
@@ -85,18 +116,6 @@ def test_apply_overrides(spark):
     assert got == [(1, "High", "a"), (2, "Medium", None), (None, "Low", "c")]
 
 
-def test_transpose_null_and_repeated_headers(spark):
-    import pytest
-
-    df = spark.createDataFrame([("101", 1.0), (None, 2.0)], "site string, width double")
-    out = transpose(df, "site")
-    assert out.columns == ["field", "101", "NA"]
-    assert [tuple(r) for r in out.collect()] == [("width", "1.0", "2.0")]
-    twice = spark.createDataFrame([("101", 1.0), ("101", 2.0)], "site string, width double")
-    with pytest.raises(ValueError):
-        transpose(twice, "site")
-
-
 def test_normalize_nulls(spark):
     from troutline.operators.rows import normalize_nulls
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,22 +51,21 @@ def test_subtree_sums_on_a_small_forest(spark):
     assert sums == {1: 10.0, 2: 6.0, 3: 3.0, 4: 4.0, 10: 21.0, 11: 11.0, 99: 99.0}
 
 
-def test_power_fit_recovers_an_exact_line_and_flags_constant_sizes(spark):
-    # Group "a": y = 2 + 0.5 x exactly; group "b": every x equal, so no slope.
-    rows = [("a", x, 2.0 + 0.5 * x) for x in (0.0, 1.0, 2.5, 4.0)] + [("b", 1.0, 3.0), ("b", 1.0, 5.0)]
+def test_power_fit_leaves_the_common_line_row_by_row(spark):
+    # Group "a": y = 2 + 0.5 x exactly; group "b": one row; "c" has none.
+    rows = [("a", x, 2.0 + 0.5 * x) for x in (0.0, 1.0, 2.5, 4.0)] + [("b", 1.0, 5.0)]
     train = spark.createDataFrame(rows, "g string, x double, y double")
-    fit = {r.g: r for r in N._power_fit(train, ["g"]).collect()}
-    assert fit["a"].n_fit == 4
-    assert abs(fit["a"].exponent - 0.5) < 1e-12 and abs(fit["a"].log_coef - 2.0) < 1e-12
-    assert fit["b"].exponent is None and fit["b"].log_coef is None
-
-
-def test_channel_width_falls_back_to_the_pooled_fit(spark):
-    tables = data_dir("sf0.01")
-    df = N.channel_width_model(spark, tables, min_group_segments=10**9)
-    scopes = {r.fit_scope for r in df.select("fit_scope").distinct().collect()}
-    assert scopes == {"all"}
-    assert df.where(F.col("predicted_width_m").isNull() | (F.col("predicted_width_m") <= 0)).count() == 0
+    own, _ = N.power_fits(train, "g", pooled_weight=1e-9)
+    a = {r.g: r for r in own.collect()}["a"]
+    assert a.n_fit == 4 and abs(a.exponent - 0.5) < 1e-6 and abs(a.log_coef - 2.0) < 1e-6
+    common = np.polyfit([r[1] for r in rows], [r[2] for r in rows], 1)
+    at_one = []
+    for weight in (1e-9, 1.0, 5.0, 1e9):
+        fits, (log_coef, exponent) = N.power_fits(train, "g", weight)
+        assert np.allclose((exponent, log_coef), common)
+        b = {r.g: r for r in fits.collect()}["b"]
+        at_one.append(b.log_coef + b.exponent)
+    assert at_one == sorted(at_one, reverse=True) and abs(at_one[-1] - sum(common)) < 1e-6
 
 
 def test_next_sibling_spreads_a_parent_with_many_children(spark):

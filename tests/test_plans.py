@@ -56,7 +56,6 @@ NARROW_JOBS = {
     "fish_life_stage": (fish.fish_life_stage, 4),
     "flow_longterm_mean": (hydrology.flow_longterm_mean, 4),
     "nearest_modelled_crossing": (spatial.nearest_modelled_crossing, 6),
-    "latest_model_run": (crossings.latest_model_run, 6),
 }
 
 

@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir, duck
 from tests.test_changing_inputs import DAY, put
-from troutline.operators.rows import with_previous
+from troutline.operators.ordered import with_previous
 from troutline.plans import catchment, fish, network, network_sql, reports, reports_sql, survey_sql
 
 CASES = {

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troutline.operators.joins import left_join_nonnull
+from troutline.operators.ordered import with_previous
 from troutline.operators.stage import stage, stage_counting
 
 # Pointer doubling follows 2^48 steps in so many rounds; only a loop is longer.
@@ -150,29 +151,12 @@ def chain_below(tree: DataFrame, items: str, total: str) -> DataFrame:
 def next_sibling(children: DataFrame, partitions: int | None = None) -> DataFrame:
     """The next child of the same parent in id order: ``segment_id, next_sibling``.
 
-    Children are range-partitioned on ``(parent, segment_id)``, so even a
-    parent with an enormous number of children is spread over many tasks.
-    Each task looks one row ahead; its last row looks at the first row of
-    the next non-empty task, taken from a table of one row per partition.
+    A parent with an enormous number of children is spread over many tasks.
     """
-    n = partitions or int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = children.repartitionByRange(n, "parent", "segment_id").withColumn("_part", F.spark_partition_id())
-    w = Window.partitionBy("_part").orderBy("parent", "segment_id")
-    local = ranged.select(
-        "segment_id",
-        "parent",
-        "_part",
-        F.lead("parent").over(w).alias("_np"),
-        F.lead("segment_id").over(w).alias("_ns"),
-    )
-    firsts = local.groupBy("_part").agg(F.min(F.struct("parent", "segment_id")).alias("_f"))
-    # At most one row per partition: the window over all of them is small.
-    ahead = firsts.select("_part", F.lead("_f").over(Window.orderBy("_part")).alias("_nf"))
-    joined = local.join(F.broadcast(ahead), "_part", "left")
-    nxt = F.when(F.col("_ns").isNotNull(), F.when(F.col("_np") == F.col("parent"), F.col("_ns"))).when(
-        F.col("_nf.parent") == F.col("parent"), F.col("_nf.segment_id")
+    linked = with_previous(
+        children.select("parent", "segment_id"), "parent", [F.desc("segment_id")], ["segment_id"], partitions
     )
-    return joined.select("segment_id", nxt.alias("next_sibling"))
+    return linked.select("segment_id", F.col("previous.segment_id").alias("next_sibling"))
 
 
 def euler_ranks(nodes: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Row selection, numbering and bounded lookups."""
+"""Row selection and bounded lookups."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,34 +17,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "row_number", partitions: int | None = None) -> DataFrame:
-    """Gap-free 1..n numbering in a total ``order`` without a single-task window.
-
-    Rows are range-partitioned on the order, numbered within each range, and
-    each range is offset by the row counts of the ranges before it. Only the
-    per-range counts (one row per partition) are combined globally.
-    """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    # Counts come from the numbered frame itself, so both branches share one
-    # range shuffle (exchange reuse) and agree on which row went where.
-    counts = local.groupBy("_part").agg(F.max("_local").alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_part", "_local", "_offset")
-    )
-
-
 def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One whole row per key: the smallest by ``order``, then by the other columns.
 
@@ -57,36 +29,6 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest])
 
 
-def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], partitions: int | None = None) -> DataFrame:
-    """Add ``previous``: a struct of ``carry`` from the row before, in ``order``, of the same ``key``.
-
-    It is null on a key's first row. Rows are range-partitioned on key and
-    order, so a key with a large share of the rows is spread over many tasks;
-    the first row of a task looks at the last row of the task before.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = [key, *order]
-    ranged = df.repartitionByRange(n, *place).withColumn("_part", F.spark_partition_id())
-    row = F.struct(F.col(key).alias("key"), F.struct(*carry).alias("row"))
-    local = ranged.withColumn("_before", F.lag(row).over(Window.partitionBy("_part").orderBy(*place)))
-    lasts = local.groupBy("_part").agg(F.max_by(row, F.struct(*place)).alias("_last"))
-    # One row per partition: the window over all of them is small.
-    behind = lasts.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carried"))
-    before = F.coalesce("_before", "_carried")
-    return (
-        local.join(F.broadcast(behind), "_part")
-        .withColumn("previous", F.when(before["key"] == F.col(key), before["row"]))
-        .drop("_part", "_before", "_carried")
-    )
-
-
-def fill_from_next(df: DataFrame, cols: list[str], partition: list[str], order: list[str]) -> DataFrame:
-    """Fill nulls in ``cols`` from the next non-null row in ``order`` within
-    ``partition`` (a fill upwards); trailing nulls stay null."""
-    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return df.withColumns({c: F.first(F.col(c), ignorenulls=True).over(w) for c in cols})
-
-
 def drop_empty(df: DataFrame) -> DataFrame:
     """Remove rows whose cells are all null, then columns holding no value.
 
@@ -126,25 +68,19 @@ def conform_to_template(df: DataFrame, columns: list[str], renames: dict[str, st
     )
 
 
-def transpose(df: DataFrame, header: str, max_columns: int = 1000) -> DataFrame:
-    """Swap rows and columns of a report table, promoting ``header`` values
-    to column names; the other column names become the ``field`` column.
+def transpose(df: DataFrame, header: str, names: list[str]) -> DataFrame:
+    """Swap rows and columns of a report table: ``header`` values become
+    column names and the other column names the ``field`` column.
 
-    A null header becomes the column ``NA``. Header values must be unique
-    (each becomes one column), and at most ``max_columns`` of them; the
-    names are read once, as a small list.
+    ``names`` are the header values to show, in order; a null header is
+    called ``NA``. Values of repeated headers all stay, as a list: every cell
+    is an array, empty where a header has no row.
     """
-    h = F.coalesce(F.col(header).cast("string"), F.lit("NA"))
-    counts = df.groupBy(h.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).limit(max_columns + 1).collect()
-    if len(counts) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct {header} values")
-    repeated = sorted(r["_h"] for r in counts if r["_n"] > 1)
-    if repeated:
-        raise ValueError(f"{header} values must be unique to become columns: {repeated[:5]}")
+    shown = F.coalesce(F.col(header).cast("string"), F.lit("NA"))
     others = [c for c in df.columns if c != header]
-    long = df.select(h.alias("_h"), *[F.col(c).cast("string") for c in others]).unpivot("_h", others, "field", "_v")
-    order = F.array_position(F.array(*[F.lit(c) for c in others]), F.col("field"))
-    wide = long.groupBy("field").pivot("_h", sorted(r["_h"] for r in counts)).agg(F.first("_v"))
+    long = df.select(shown.alias("_h"), *[F.col(c).cast("string") for c in others]).unpivot("_h", others, "field", "_v")
+    wide = long.groupBy("field").pivot("_h", names).agg(F.collect_list("_v"))
+    order = F.array_position(F.lit(others), F.col("field"))
     return wide.withColumn("_o", order).orderBy("_o").drop("_o")
 
 

@@ -162,7 +162,7 @@ def score_barriers(df: DataFrame) -> DataFrame:
         .when(~embedded, F.lit(EMBED_NONE_SCORE))
         .when(depth.isNull(), F.lit(EMBED_SHALLOW_SCORE))
         .when(deep, F.lit(0))
-        .otherwise(F.lit(EMBED_SHALLOW_SCORE))
+        .when(~deep, F.lit(EMBED_SHALLOW_SCORE))
     )
 
     def scored(expr: Column) -> Column:
@@ -319,12 +319,13 @@ def rates_frame(spark: SparkSession) -> DataFrame:
     )
 
 
+# Modelled habitat above a crossing: all of it, and up to the next barriers.
+HABITAT_KM = ["network_km", "belowupstrbarriers_network_km"]
 MODEL_ATTRIBUTES = [
     "watershed_group_code",
     "road_class",
     "road_surface",
-    "st_network_km",
-    "st_belowupstrbarriers_network_km",
+    *[f"{species}_{c}" for species in ["st", "bt"] for c in HABITAT_KM],
     "barrier_status",
 ]
 
@@ -367,10 +368,11 @@ def _per_cost(km: Column, cost: Column, width: Column | None = None) -> Column:
     return F.when(cost.isNotNull() & (cost != 0) & km.isNotNull(), round_half_even(value / cost, 1))
 
 
-def cost_benefit_phase1(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Phase 1 barriers ranked by modelled steelhead habitat per $1000.
+def cost_benefit_phase1(spark: SparkSession, tables_dir: str, species: str = "ST") -> DataFrame:
+    """Phase 1 barriers ranked by a species' modelled habitat per $1000.
 
-    Linear ratios are metres of network per $1000; area ratios assume a
+    ``species`` is the code that the model's habitat columns carry: ST
+    (steelhead) or BT (bull trout). Linear ratios are metres of network per $1000; area ratios assume a
     triangular channel (half the downstream width). Gross uses all habitat
     upstream, net only the habitat below the next upstream barriers.
     """
@@ -378,18 +380,18 @@ def cost_benefit_phase1(spark: SparkSession, tables_dir: str) -> DataFrame:
         (phase_of_source() == 1) & F.col("barrier_result").isin("Barrier", "Potential")
     )
     cost, w = F.col("cost_est_1000s"), F.col("downstream_channel_width_meters")
-    gross, net = F.col("st_network_km"), F.col("st_belowupstrbarriers_network_km")
+    gross, net = [f"{species.lower()}_{c}" for c in HABITAT_KM]
     return df.select(
         "assessment_id",
         "official_id",
         "barrier_result",
         "cost_est_1000s",
-        "st_network_km",
-        "st_belowupstrbarriers_network_km",
-        _per_cost(gross, cost).alias("gross_linear_m_per_1000"),
-        _per_cost(gross, cost, w).alias("gross_area_m2_per_1000"),
-        _per_cost(net, cost).alias("net_linear_m_per_1000"),
-        _per_cost(net, cost, w).alias("net_area_m2_per_1000"),
+        gross,
+        net,
+        _per_cost(F.col(gross), cost).alias("gross_linear_m_per_1000"),
+        _per_cost(F.col(gross), cost, w).alias("gross_area_m2_per_1000"),
+        _per_cost(F.col(net), cost).alias("net_linear_m_per_1000"),
+        _per_cost(F.col(net), cost, w).alias("net_area_m2_per_1000"),
     )
 
 
@@ -644,7 +646,7 @@ def activity_counts_with_totals(spark: SparkSession, tables_dir: str) -> DataFra
 
 def latest_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All model rows of the most recent model run."""
-    return latest_model(spark, tables_dir).select("stream_crossing_id", "model_run_id", "segment_id", "barrier_status")
+    return latest_model(spark, tables_dir)
 
 
 def missing_from_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ s0 AS (
     CASE WHEN crossing_type IS NULL THEN NULL WHEN unscored THEN 0
          WHEN embedded IS NULL THEN NULL WHEN NOT embedded THEN 10
          WHEN average_depth_embededdment_meters IS NULL THEN 5
-         WHEN average_depth_embededdment_meters >= 0.3
-           OR average_depth_embededdment_meters >= 0.2 * NULLIF(diameter_or_span_meters, 0) THEN 0
+         WHEN average_depth_embededdment_meters >= 0.3 THEN 0
+         WHEN coalesce(diameter_or_span_meters, 0) = 0 THEN NULL
+         WHEN average_depth_embededdment_meters >= 0.2 * diameter_or_span_meters THEN 0
          ELSE 5 END AS embed_score,
     CASE WHEN crossing_type IS NULL THEN NULL WHEN unscored THEN 0
          WHEN outlet_drop_meters < 0.15 THEN 0 WHEN outlet_drop_meters < 0.30 THEN 5
@@ -221,7 +222,7 @@ SELECT 'Total', sum(n_phase1)::BIGINT, sum(n_phase2)::BIGINT, sum(n_reassessed):
 """
 
 LATEST_MODEL_RUN_SQL = """
-SELECT stream_crossing_id, model_run_id, segment_id, barrier_status FROM modelled_crossings
+SELECT * FROM modelled_crossings
 WHERE model_run_id = (SELECT max(model_run_id) FROM modelled_crossings)
 """
 

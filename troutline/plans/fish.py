@@ -15,7 +15,8 @@ from troutline.functions.keys import with_site_key
 from troutline.functions.numeric import round_half_even, round_half_up
 from troutline.functions.text import capitalise_words, col_, is_no_fish, norm_lower, squish
 from troutline.operators.joins import left_join_nonnull
-from troutline.operators.rows import number_rows, with_previous
+from troutline.operators.ordered import number_rows, with_previous
+from troutline.operators.rows import bounded_broadcast
 from troutline.operators.stage import stage
 from troutline.plans.habitat import chosen_cards, prepared_cards
 from troutline.sources.sinks import write_csv_table
@@ -65,6 +66,20 @@ def electrofishing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed_fish(spark, tables_dir).where(F.col("is_ef"))
 
 
+# What tells electrofishing catches apart in effort, density and depletion.
+CATCH_KEYS = ["local_name_clean", "site", "location", "species_lc", "species_name", "life_stage", "is_nfc", "pass_number", "ef_seconds"]
+
+
+def electrofishing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct electrofished fish counted in ``n`` per unit, species, stage, pass, effort and enclosure.
+
+    Stored, so jobs that need several summaries of the catch shuffle the fish
+    table once, and a unit with very many fish is a few rows from there on.
+    """
+    fish = electrofishing(spark, tables_dir)
+    return stage(fish.groupBy(*CATCH_KEYS, F.lower("enclosure").alias("enclosure")).agg(F.count(F.lit(1)).alias("n")), "catch")
+
+
 def fish_life_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Life stage of every distinct fish from its fork length."""
     return distinct_fish(spark, tables_dir).select("fish_id", life_stage("species", "length").alias("life_stage"))
@@ -249,13 +264,13 @@ def complete_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def unit_effort(ef_fish: DataFrame, cards: DataFrame) -> DataFrame:
+def unit_effort(catch: DataFrame, cards: DataFrame) -> DataFrame:
     """Per electrofishing unit: passes, usual enclosure, site length, width and area."""
-    passes = ef_fish.groupBy("local_name_clean").agg(F.max("pass_number").alias("passes"))
+    passes = catch.groupBy("local_name_clean").agg(F.max("pass_number").alias("passes"))
     enc = (
-        ef_fish.where(F.col("enclosure").isNotNull())
-        .groupBy("local_name_clean", F.lower("enclosure").alias("enc"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        catch.where(F.col("enclosure").isNotNull())
+        .groupBy("local_name_clean", F.col("enclosure").alias("enc"))
+        .agg(F.sum("n").alias("n"))
         .groupBy("local_name_clean")
         .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("enc"))).alias("_best"))
         .select("local_name_clean", F.col("_best.enc").alias("enclosure"))
@@ -274,7 +289,7 @@ def unit_effort(ef_fish: DataFrame, cards: DataFrame) -> DataFrame:
 
 def sampling_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Electrofishing effort per unit: passes, enclosure, length, width and area."""
-    eff = unit_effort(electrofishing(spark, tables_dir), chosen_cards(prepared_cards(spark, tables_dir)))
+    eff = unit_effort(electrofishing_counts(spark, tables_dir), chosen_cards(prepared_cards(spark, tables_dir)))
     return eff.select(
         F.col("local_name_clean").alias("local_name"),
         F.col("passes").cast("int").alias("passes"),
@@ -298,12 +313,12 @@ DENSITY_KEYS = ["local_name_clean", "species_name", "life_stage", "pass_number"]
 
 def density_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catch per unit, species, stage and pass with area, density and flags."""
-    ef = electrofishing(spark, tables_dir)
-    eff = unit_effort(ef, chosen_cards(prepared_cards(spark, tables_dir))).select(
+    fish = electrofishing_counts(spark, tables_dir)
+    eff = unit_effort(fish, chosen_cards(prepared_cards(spark, tables_dir))).select(
         "local_name_clean", "passes", "area_m2"
     )
-    groups = ef.groupBy(*DENSITY_KEYS).agg(
-        F.count_if(~F.col("is_nfc")).alias("catch"),
+    groups = fish.groupBy(*DENSITY_KEYS).agg(
+        F.sum(F.when(F.col("is_nfc"), 0).otherwise(F.col("n"))).alias("catch"),
         F.max("is_nfc").alias("nfc_group"),
         F.first("location").alias("location"),
     )
@@ -352,53 +367,46 @@ def depletion_estimate(spark: SparkSession, tables_dir: str, min_passes: int = 3
 
     Catch per unit effort of each pass is regressed on the catch of the
     earlier passes; the population is where the line reaches zero catch
-    (-intercept / slope). A slope that does not fall, or a pass without
-    recorded effort, gives no estimate.
+    (-intercept / slope). The passes of a unit are those that its rows name,
+    empty ones included; they need not start at 1. A slope that does not fall
+    gives no estimate, and a pass without recorded effort no line either.
     """
-    ef = electrofishing(spark, tables_dir)
-    unit = ef.groupBy("local_name_clean", "pass_number").agg(
-        F.sum_distinct("ef_seconds").alias("effort"),
-    )
-    last = ef.groupBy("local_name_clean").agg(F.max("pass_number").alias("last_pass"))
+    fish = electrofishing_counts(spark, tables_dir).where(F.col("pass_number").isNotNull())
+    passes = fish.groupBy("local_name_clean", "pass_number").agg(F.sum_distinct("ef_seconds").alias("effort"))
     catch = (
-        ef.where(~F.col("is_nfc") & F.col("species_lc").isNotNull() & F.col("pass_number").isNotNull())
+        fish.where(~F.col("is_nfc") & F.col("species_lc").isNotNull())
         .groupBy("local_name_clean", "species_lc", "pass_number")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    eligible = (
-        catch.groupBy("local_name_clean", "species_lc")
-        .agg(F.count(F.lit(1)).alias("n_pass_with_catch"))
-        .where(F.col("n_pass_with_catch") >= min_passes)
-        .join(last, "local_name_clean")
-    )
-    grid = eligible.select(
-        "local_name_clean", "species_lc", "last_pass", F.explode(F.sequence(F.lit(1), F.col("last_pass"))).alias("pass_number")
-    )
-    df = (
-        grid.join(catch, ["local_name_clean", "species_lc", "pass_number"], "left")
-        .join(unit, ["local_name_clean", "pass_number"], "left")
-        .withColumn("c", F.coalesce(F.col("c"), F.lit(0)))
-    )
-    w = Window.partitionBy("local_name_clean", "species_lc").orderBy("pass_number").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    df = df.withColumn("k", F.coalesce(F.sum("c").over(w), F.lit(0))).withColumn(
-        "cpue", F.try_divide(F.col("c").cast("double"), F.nullif(F.col("effort"), F.lit(0)).cast("double"))
-    )
-    agg = df.groupBy("local_name_clean", "species_lc").agg(
-        F.max("last_pass").cast("int").alias("passes"),
+        .agg(F.sum("n").alias("c"))
+    )
+    # A handful of passes per unit, so they fit in an array of each row.
+    fished = passes.groupBy("local_name_clean").agg(F.array_sort(F.collect_list(F.struct("pass_number", "effort"))).alias("passes"))
+    caught = catch.groupBy("local_name_clean", "species_lc").agg(
+        F.map_from_entries(F.collect_list(F.struct("pass_number", "c"))).alias("caught")
+    )
+    rows = caught.where(F.size("caught") >= min_passes).join(fished, "local_name_clean")
+    rows = rows.select("local_name_clean", "species_lc", F.size("passes").alias("n_passes"), "caught", F.posexplode("passes").alias("i", "p"), "passes")
+    count = F.coalesce(F.col("caught")[F.col("p.pass_number")], F.lit(0))
+    before = F.aggregate(
+        F.slice("passes", F.lit(1), F.col("i")),
+        F.lit(0).cast("long"),
+        lambda total, p: total + F.coalesce(F.col("caught")[p["pass_number"]], F.lit(0)),
+    )
+    cpue = F.try_divide(count.cast("double"), F.nullif(F.col("p.effort"), F.lit(0)).cast("double"))
+    fits = rows.select("local_name_clean", "species_lc", "n_passes", cpue.alias("cpue"), before.alias("k")).groupBy(
+        "local_name_clean", "species_lc"
+    ).agg(
+        F.max("n_passes").alias("passes"),
         F.regr_slope("cpue", "k").alias("slope"),
         F.regr_intercept("cpue", "k").alias("intercept"),
-        F.count_if(F.col("cpue").isNull()).alias("missing_effort"),
+        (F.count_if(F.col("cpue").isNull()) == 0).alias("known"),
     )
-    ok = (F.col("missing_effort") == 0) & (F.col("slope") < 0)
-    return agg.select(
+    return fits.select(
         F.col("local_name_clean").alias("local_name"),
         F.col("species_lc").alias("species"),
         "passes",
-        "slope",
-        "intercept",
-        F.when(ok, -F.col("intercept") / F.col("slope")).alias("n_hat"),
+        F.when(F.col("known"), F.col("slope")).alias("slope"),
+        F.when(F.col("known"), F.col("intercept")).alias("intercept"),
+        F.when(F.col("known") & (F.col("slope") < 0), -F.col("intercept") / F.col("slope")).alias("n_hat"),
     )
 
 
@@ -498,7 +506,7 @@ def density_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     low, high = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
     qr = q.select(*[F.col(k).alias(f"_q_{k}") for k in keys], "q1", "median", "q3", "iqr")
     dd = d.select(*keys, "density_100m2")
-    joined = dd.join(qr, [dd[k].eqNullSafe(qr[f"_q_{k}"]) for k in keys]).drop(*[f"_q_{k}" for k in keys])
+    joined = dd.join(bounded_broadcast(qr), [dd[k].eqNullSafe(qr[f"_q_{k}"]) for k in keys]).drop(*[f"_q_{k}" for k in keys])
     return joined.groupBy(*keys).agg(
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),

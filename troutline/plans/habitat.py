@@ -16,7 +16,8 @@ from troutline.functions.numeric import round_half_even, round_half_up, row_mean
 from troutline.functions.text import TRIBUTARY_RULES, norm_lower, replace_terms, upper_first
 from troutline.functions.time import repair_clock
 from troutline.operators.joins import left_join_nonnull
-from troutline.operators.rows import first_per_key, number_rows
+from troutline.operators.ordered import number_rows
+from troutline.operators.rows import first_per_key
 from troutline.plans.crossings import latest_model
 from troutline.sources.sinks import write_csv_table
 from troutline.sources.tables import REPLICATE_FAMILIES, read_table
@@ -130,7 +131,7 @@ def site_submission_sheets(spark: SparkSession, tables_dir: str, out_dir: str |
     """Provincial location sheet with gap-free reference numbers, written as CSV."""
     chosen = chosen_cards(prepared_cards(spark, tables_dir))
     sheet = number_rows(chosen, sheet_order(), "reference_number").select(
-        "reference_number",
+        F.col("reference_number").cast("int").alias("reference_number"),
         "local_name_clean",
         replace_terms(F.trim(F.col("gazetted_names")), TRIBUTARY_RULES).alias("gazetted_name"),
         "utm_zone",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from troutline.functions.numeric import round_half_even
 from troutline.operators.joins import left_join_nonnull
+from troutline.operators.rows import bounded_broadcast
 from troutline.operators.stage import stage
 from troutline.operators.network import (
     chain_below,
@@ -312,22 +313,27 @@ def reconnection_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upstream_catchment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drainage network above each crossing: segments, stream length and open water.
+    """Drainage area above each crossing, with the segments, stream length and open water in it.
 
-    Counts every upstream segment whatever its accessibility: the catchment,
-    not the habitat.
+    The area is that of the distinct elevation cells, a hectare each, that
+    drain to the crossing's segment or one upstream of it. Every upstream
+    segment counts whatever its accessibility: the catchment, not the habitat.
     """
-    p = network_index(spark, tables_dir).withColumns(
+    cells = read_table(spark, tables_dir, "elevation_cells").where(F.col("segment_id").isNotNull())
+    area = cells.dropDuplicates(["cell_id"]).groupBy("segment_id").agg(F.count(F.lit(1)).cast("double").alias("area_ha"))
+    p = network_index(spark, tables_dir).join(area, "segment_id", "left").withColumns(
         {
+            "area_ha": F.coalesce("area_ha", F.lit(0.0)),
             "one": F.lit(1.0),
             "km": F.col("length_m") / 1000.0,
             "water_ha": F.coalesce(F.col("waterbody_area_ha"), F.lit(0.0)),
         }
     )
-    up = subtree_sums(p, ["one", "km", "water_ha"]).withColumnRenamed("segment_id", "_sid")
+    up = subtree_sums(p, ["area_ha", "one", "km", "water_ha"]).withColumnRenamed("segment_id", "_sid")
     j = left_join_nonnull(_model_crossings(spark, tables_dir), up, ["segment_id"], ["_sid"])
     return j.select(
         "stream_crossing_id",
+        (F.coalesce(F.round("up_area_ha"), F.lit(0.0)) / 100).alias("drainage_area_km2"),
         F.coalesce(F.col("up_one"), F.lit(0.0)).cast("bigint").alias("n_upstream_segments"),
         _clean(F.coalesce(F.col("up_km"), F.lit(0.0))).alias("upstream_length_km"),
         _clean(F.coalesce(F.col("up_water_ha"), F.lit(0.0))).alias("waterbody_area_ha"),
@@ -371,9 +377,8 @@ def habitat_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Channel width for segments without a surveyed site
 # ---------------------------------------------------------------------------
 
-# Fewest surveyed segments for a watershed group to get a fit of its own;
-# groups with fewer use the fit over all groups.
-MIN_GROUP_FIT_SEGMENTS = 5
+# Surveyed segments that the common line counts for in each watershed group's fit.
+POOLED_WEIGHT = 5.0
 
 
 def surveyed_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,73 +402,74 @@ def surveyed_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _power_fit(train: DataFrame, by: list[str]) -> DataFrame:
-    """Least-squares fit of ``y`` on ``x`` per group from five sums.
+def _fit_sums(train: DataFrame, by: list[str]) -> DataFrame:
+    """The sums of a least-squares line of ``y`` on ``x`` per group."""
+    x, y = F.col("x"), F.col("y")
+    return train.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy")
+    )
+
+
+def power_fits(train: DataFrame, group: str, pooled_weight: float) -> tuple[DataFrame, tuple[float | None, float]]:
+    """``group, n_fit, log_coef, exponent`` of each group, and the same line for a group without rows.
 
-    Returns ``by`` plus ``n_fit``, ``exponent`` (slope) and ``log_coef``
-    (intercept). The slope is null when ``x`` does not vary.
+    Each group's line is fitted to its own rows and to ``pooled_weight`` more
+    that are spread like the rows of all groups together. A group with few
+    rows thus keeps close to the common line and leaves it row by row.
+    Without any variation in ``x`` the exponent is 0.
     """
-    sums = train.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_fit"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-    )
-    n = F.col("n_fit")
-    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    slope = F.when(sxx_c > 1e-12 * F.greatest(F.abs(F.col("sxx")), F.lit(1.0)), sxy_c / sxx_c)
-    return sums.select(
-        *by, "n_fit", slope.alias("exponent"), ((F.col("sy") - slope * F.col("sx")) / n).alias("log_coef")
+    everything = _fit_sums(train, []).first()
+    if not everything["n"]:
+        return _fit_sums(train, [group]).selectExpr(group, "n AS n_fit", "NULL AS log_coef", "0D AS exponent"), (None, 0.0)
+    common = {c: everything[c] / everything["n"] for c in ("sx", "sy", "sxx", "sxy")}
+
+    def line(n, sx, sy, sxx, sxy):
+        spread = sxx - sx * sx / n
+        return spread, sxy - sx * sy / n
+
+    total = {c: F.col(c) + pooled_weight * v for c, v in common.items()} | {"n": F.col("n") + pooled_weight}
+    spread, slope = line(**total)
+    exponent = F.when(spread > 1e-9 * F.greatest(total["sxx"], F.lit(1.0)), slope / spread).otherwise(0.0)
+    fits = _fit_sums(train, [group]).select(
+        group, F.col("n").alias("n_fit"), ((total["sy"] - exponent * total["sx"]) / total["n"]).alias("log_coef"), exponent.alias("exponent")
     )
+    spread, slope = line(1, **common)
+    b = slope / spread if spread > 1e-9 * max(common["sxx"], 1.0) else 0.0
+    return fits, (common["sy"] - b * common["sx"], b)
 
 
-def channel_width_model(spark: SparkSession, tables_dir: str, min_group_segments: int = MIN_GROUP_FIT_SEGMENTS) -> DataFrame:
+def channel_width_model(spark: SparkSession, tables_dir: str, pooled_weight: float = POOLED_WEIGHT) -> DataFrame:
     """Predicted bankfull channel width of every stream or river segment with no surveyed site.
 
     Channel width grows as a power of drainage size, ``width = a * size^b``.
     Drainage size is the length of the network upstream of a segment,
     itself included (an Euler-tour subtree sum, so no ancestor pairs are
-    built). ``ln(width)`` is regressed on ``ln(km)`` over surveyed segments
-    by least squares, from five sums per watershed group: one aggregation,
-    partial before the shuffle, whose result has a row per group. Groups
-    with fewer than ``min_group_segments`` surveyed segments, or whose sizes
-    do not vary, use the fit over all groups (exponent 0, the mean log
-    width, when even that cannot be fitted). Lakes and wetlands have no
-    channel and are not predicted.
+    built). ``ln(width)`` is regressed on ``ln(km)`` over the surveyed segments
+    of each watershed group, drawn towards the line of all groups as
+    ``power_fits`` says. ``n_fit_segments`` counts the group's own. Lakes and
+    wetlands have no channel and are not predicted.
     """
     idx = network_index(spark, tables_dir).withColumn("km", F.col("length_m") / 1000.0)
     up = subtree_sums(idx, ["km"])
     seg = idx.select("segment_id", "watershed_group_code", "edge_type", "stream_order").join(up, "segment_id")
-    # Stored once: the pooled fit (a driver-side scalar) and the predictions
-    # both read it, and the upstream sums are not computed twice.
+    # Stored once: the fits and the predictions both read it.
     seg = stage(seg.withColumn("upstream_km", _clean(F.col("up_km"))).drop("up_km"), "widths")
     observed = stage(surveyed_widths(spark, tables_dir), "widths")
     train = seg.join(observed, "segment_id").where(F.col("upstream_km") > 0).select(
         "watershed_group_code", F.ln("upstream_km").alias("x"), F.ln("observed_width_m").alias("y")
     )
-    per_group = _power_fit(train, ["watershed_group_code"])
-    pooled = _power_fit(train.withColumn("_all", F.lit(0)), ["_all"]).first()
-    all_n = pooled.n_fit if pooled else 0
-    all_b = pooled.exponent if pooled and pooled.exponent is not None else 0.0
-    all_a = None
-    if pooled:
-        all_a = pooled.log_coef if pooled.exponent is not None else train.select(F.avg("y")).first()[0]
-    use_group = (F.col("n_fit") >= min_group_segments) & F.col("exponent").isNotNull()
+    fits, (common_a, common_b) = power_fits(train, "watershed_group_code", pooled_weight)
     targets = seg.where(F.col("edge_type").isin(*STREAM_EDGES) & (F.col("upstream_km") > 0)).join(
         observed.select("segment_id"), "segment_id", "left_anti"
     )
-    j = targets.join(per_group, "watershed_group_code", "left")
-    b = F.when(use_group, F.col("exponent")).otherwise(F.lit(all_b))
-    a = F.when(use_group, F.col("log_coef")).otherwise(F.lit(all_a).cast("double"))
-    return j.select(
+    a = F.coalesce("log_coef", F.lit(common_a).cast("double"))
+    b = F.coalesce("exponent", F.lit(common_b))
+    return targets.join(bounded_broadcast(fits), "watershed_group_code", "left").select(
         "segment_id",
         "watershed_group_code",
         "stream_order",
         "upstream_km",
         F.exp(a + b * F.ln("upstream_km")).alias("predicted_width_m"),
-        F.when(use_group, F.lit("watershed_group")).otherwise(F.lit("all")).alias("fit_scope"),
-        F.when(use_group, F.col("n_fit")).otherwise(F.lit(all_n)).cast("bigint").alias("n_fit_segments"),
+        F.coalesce("n_fit", F.lit(0)).cast("bigint").alias("n_fit_segments"),
         b.alias("exponent"),
     )

@@ -139,22 +139,18 @@ train AS (
   SELECT s.watershed_group_code AS g, ln(up.upstream_km) AS x, ln(obs.w) AS y
   FROM obs JOIN up ON up.segment_id = obs.segment_id JOIN seg s ON s.segment_id = obs.segment_id
   WHERE up.upstream_km > 0),
-grp AS (SELECT g, count(*) AS n, regr_slope(y, x) AS b, regr_intercept(y, x) AS a FROM train GROUP BY g),
-allfit AS (SELECT count(*) AS n, regr_slope(y, x) AS b, regr_intercept(y, x) AS a, avg(y) AS my FROM train),
-t AS (
-  SELECT s.segment_id, s.watershed_group_code, s.stream_order, up.upstream_km,
-         coalesce(grp.n >= 5 AND grp.b IS NOT NULL, FALSE) AS own, grp.n AS gn, grp.a AS ga, grp.b AS gb
-  FROM seg s JOIN up ON up.segment_id = s.segment_id LEFT JOIN grp ON grp.g = s.watershed_group_code
-  WHERE s.edge_type IN ('stream', 'river') AND up.upstream_km > 0
-    AND s.segment_id NOT IN (SELECT segment_id FROM obs))
-SELECT t.segment_id, t.watershed_group_code, t.stream_order, t.upstream_km,
-       CASE WHEN own THEN exp(ga + gb * ln(upstream_km))
-            ELSE exp(CASE WHEN allfit.b IS NULL THEN allfit.my ELSE allfit.a END
-                     + coalesce(allfit.b, 0) * ln(upstream_km)) END AS predicted_width_m,
-       CASE WHEN own THEN 'watershed_group' ELSE 'all' END AS fit_scope,
-       CASE WHEN own THEN gn ELSE allfit.n END AS n_fit_segments,
-       CASE WHEN own THEN gb ELSE coalesce(allfit.b, 0) END AS exponent
-FROM t, allfit
+al AS (SELECT avg(x) AS mx, avg(y) AS my, avg(x * x) AS mxx, avg(x * y) AS mxy FROM train),
+grp AS (SELECT watershed_group_code AS g, count(x) AS n, coalesce(sum(x), 0) AS sx, coalesce(sum(y), 0) AS sy,
+               coalesce(sum(x * x), 0) AS sxx, coalesce(sum(x * y), 0) AS sxy
+        FROM (SELECT DISTINCT watershed_group_code FROM seg) LEFT JOIN train ON g = watershed_group_code GROUP BY ALL),
+tot AS (SELECT g, n, n + 5 AS w, sx + 5 * mx AS sx, sy + 5 * my AS sy, sxx + 5 * mxx AS sxx, sxy + 5 * mxy AS sxy FROM grp, al),
+fit AS (SELECT *, CASE WHEN sxx - sx * sx / w > 1e-9 * greatest(sxx, 1) THEN (sxy - sx * sy / w) / (sxx - sx * sx / w)
+                       ELSE 0 END AS b FROM tot)
+SELECT s.segment_id, s.watershed_group_code, s.stream_order, up.upstream_km,
+       exp((fit.sy - fit.b * fit.sx) / fit.w + fit.b * ln(up.upstream_km)) AS predicted_width_m,
+       fit.n AS n_fit_segments, fit.b AS exponent
+FROM seg s JOIN up ON up.segment_id = s.segment_id LEFT JOIN fit ON fit.g = s.watershed_group_code
+WHERE s.edge_type IN ('stream', 'river') AND up.upstream_km > 0 AND s.segment_id NOT IN (SELECT segment_id FROM obs)
 """
 
 UPSTREAM_CATCHMENT_SQL = f"""
@@ -162,10 +158,13 @@ WITH RECURSIVE {_CLOSURE},
 up AS (
   SELECT a.anc_id AS segment_id, count(*) AS n, sum(u.length_m) / 1000 AS km,
          sum(coalesce(u.waterbody_area_ha, 0)) AS ha
-  FROM anc a JOIN seg u ON a.segment_id = u.segment_id GROUP BY a.anc_id)
-SELECT m.stream_crossing_id, coalesce(up.n, 0)::BIGINT AS n_upstream_segments,
+  FROM anc a JOIN seg u ON a.segment_id = u.segment_id GROUP BY a.anc_id),
+area AS (SELECT a.anc_id AS segment_id, count(DISTINCT e.cell_id) AS ha
+         FROM anc a JOIN elevation_cells e ON a.segment_id = e.segment_id GROUP BY a.anc_id)
+SELECT m.stream_crossing_id, coalesce(area.ha, 0) / 100 AS drainage_area_km2,
+       coalesce(up.n, 0)::BIGINT AS n_upstream_segments,
        round(coalesce(up.km, 0), 9) AS upstream_length_km, round(coalesce(up.ha, 0), 9) AS waterbody_area_ha
-FROM m LEFT JOIN up ON m.segment_id = up.segment_id
+FROM m LEFT JOIN up ON m.segment_id = up.segment_id LEFT JOIN area ON m.segment_id = area.segment_id
 """
 
 CATCHMENT_STATS_SQL = f"""

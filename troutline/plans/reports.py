@@ -316,9 +316,6 @@ def assessment_versions(
     return table.read(restore).select(*CROSSING_ASSESSMENTS_COLUMNS)
 
 
-SNAPSHOT_COLUMNS = ["stream_crossing_id", "model_run_id", "segment_id"]
-
-
 def snapshot_refresh(spark: SparkSession, tables_dir: str, refresh: bool = True, out_dir: str | None = None) -> DataFrame:
     """Replace the stored model snapshot when ``refresh`` is set, else read the stored copy.
 
@@ -329,7 +326,7 @@ def snapshot_refresh(spark: SparkSession, tables_dir: str, refresh: bool = True,
     if refresh or not table.exists():
         model = read_table(spark, tables_dir, "modelled_crossings").distinct()
         table.commit(model, f"v{len(table.versions())}")
-    return table.read().select(*SNAPSHOT_COLUMNS)
+    return table.read()
 
 
 def cost_benefit_phase2(spark: SparkSession, tables_dir: str, length_scale: float = 1.0) -> DataFrame:

@@ -55,7 +55,7 @@ FROM v GROUP BY phase
 """
 
 SNAPSHOT_REFRESH_SQL = """
-SELECT stream_crossing_id, model_run_id, segment_id FROM (SELECT DISTINCT * FROM modelled_crossings)
+SELECT DISTINCT * FROM modelled_crossings
 """
 
 # Phase 2 barriers: surveyed upstream site length per $1000 (length scale 1).

@@ -249,32 +249,27 @@ GROUP BY q.species_name, q.life_stage, q.location, q.q1, q.med, q.q3
 # Leslie depletion: OLS of catch per effort on the catch of earlier passes.
 DEPLETION_ESTIMATE_SQL = f"""
 WITH {_FISH},
-u AS (SELECT local_name_clean, pass_number, sum(DISTINCT ef_seconds) AS effort FROM ef GROUP BY ALL),
-lp AS (SELECT local_name_clean, max(pass_number) AS last_pass FROM ef GROUP BY ALL),
+u AS (SELECT local_name_clean, pass_number, sum(DISTINCT ef_seconds) AS effort FROM ef
+      WHERE pass_number IS NOT NULL GROUP BY ALL),
 c AS (
   SELECT local_name_clean, species_lc, pass_number, count(*) AS c FROM ef
   WHERE NOT is_nfc AND species_lc IS NOT NULL AND pass_number IS NOT NULL GROUP BY ALL),
-elig AS (
-  SELECT c.local_name_clean, c.species_lc, lp.last_pass FROM c JOIN lp ON c.local_name_clean = lp.local_name_clean
-  GROUP BY ALL HAVING count(*) >= 3),
-grid AS (SELECT *, unnest(generate_series(1, last_pass)) AS pass_number FROM elig),
+elig AS (SELECT local_name_clean, species_lc FROM c GROUP BY ALL HAVING count(*) >= 3),
 df AS (
-  SELECT g.local_name_clean, g.species_lc, g.last_pass, g.pass_number, coalesce(c.c, 0) AS c, u.effort
-  FROM grid g
-  LEFT JOIN c ON c.local_name_clean = g.local_name_clean AND c.species_lc = g.species_lc AND c.pass_number = g.pass_number
-  LEFT JOIN u ON u.local_name_clean = g.local_name_clean AND u.pass_number = g.pass_number),
+  SELECT g.*, u.pass_number, coalesce(c.c, 0) AS c, u.effort
+  FROM elig g JOIN u ON u.local_name_clean = g.local_name_clean
+  LEFT JOIN c ON c.local_name_clean = g.local_name_clean AND c.species_lc = g.species_lc AND c.pass_number = u.pass_number),
 k AS (
   SELECT *, coalesce(sum(c) OVER (PARTITION BY local_name_clean, species_lc ORDER BY pass_number
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS kk,
          c::DOUBLE / nullif(effort, 0) AS cpue
   FROM df),
 agg AS (
-  SELECT local_name_clean, species_lc, max(last_pass)::INT AS passes,
-         regr_slope(cpue, kk) AS slope, regr_intercept(cpue, kk) AS intercept,
-         count(*) FILTER (WHERE cpue IS NULL) AS missing
+  SELECT local_name_clean, species_lc, count(*)::INT AS passes,
+         regr_slope(cpue, kk) AS slope, regr_intercept(cpue, kk) AS intercept, count(cpue) = count(*) AS known
   FROM k GROUP BY ALL)
-SELECT local_name_clean AS local_name, species_lc AS species, passes, slope, intercept,
-       CASE WHEN missing = 0 AND slope < 0 THEN -intercept / slope END AS n_hat
+SELECT local_name_clean AS local_name, species_lc AS species, passes, CASE WHEN known THEN slope END AS slope,
+       CASE WHEN known THEN intercept END AS intercept, CASE WHEN known AND slope < 0 THEN -intercept / slope END AS n_hat
 FROM agg
 """
 
