@@ -98,7 +98,7 @@ def with_previous(
 
 
 def fill_from_next(
-    df: DataFrame, cols: list[str], keys: list[str], order: list[str], partitions: int | None = None
+    df: DataFrame, cols: list[str], keys: list[str], order: list[str | Column], partitions: int | None = None
 ) -> DataFrame:
     """Fill nulls in ``cols`` from the next non-null row of the same ``keys`` in ``order``.
 
