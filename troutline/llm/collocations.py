@@ -3,7 +3,7 @@
 Phrases lie within a piece of text between punctuation marks. A phrase that
 is frequent consists of frequent parts, so the texts are read once per phrase
 length: each pass counts only phrases whose two shorter parts may be frequent,
-by 64-bit keys, and a bitmap of fixed size tells the next pass which ones
+by 64-bit keys, and a bitmap of bounded size tells the next pass which ones
 were. The last pass counts the remaining phrases by their words. A bitmap that
 fills up lets more phrases through to be counted, and never hides one.
 
@@ -35,8 +35,8 @@ from troutline.operators.ordered import fill_from_next
 from troutline.operators.stage import stage
 
 LONGEST = 5
-# Bits of the bitmap of possibly frequent phrases: 16 MB for each task.
-FILTER_BITS = 1 << 27
+# Most bits of a bitmap of possibly frequent phrases, 128 MB, and bits wanted for each phrase.
+FILTER_BITS, BITS_EACH = 1 << 30, 32
 CHUNK_BYTES = 2 << 20
 BREAK = re.compile(rb"[.,;:!?\n-\r]")
 
@@ -158,8 +158,10 @@ def _frequent_keys(texts: DataFrame, length: int, filters: list[str], least: int
     return counts.where(F.col("n") >= least)
 
 
-def _publish_filter(keys: DataFrame, bits: int) -> str:
-    """A bitmap of ``bits`` bits with the keys' places set, handed to all executors."""
+def _publish_filter(keys: DataFrame, most_bits: int) -> str:
+    """A bitmap of up to ``most_bits`` bits with the keys' places set, handed to all executors."""
+    keys = stage(keys.select("key"), "phrase-keys")
+    bits = min(most_bits, max(1 << 15, 1 << (BITS_EACH * keys.count()).bit_length()))
     # The place is the unsigned key modulo a power of two: its low bits.
     place = F.col("key").bitwiseAND(F.lit(bits - 1))
     blocks = keys.groupBy(F.shiftright(place, 15).alias("block")).agg(

@@ -118,7 +118,7 @@ def refined_eigenvectors(matrix: np.ndarray, rounds: int = 12) -> tuple[np.ndarr
             x[:, group] = part @ np.linalg.eigh(inner.astype(float))[1]
         if np.abs(change).max() < 1e-17:
             break
-    x = x / np.sqrt((x * x).sum(axis=0))
+    x = x + x @ (np.eye(len(a)) - x.T @ x) / 2
     values = np.einsum("ij,ij->j", x, a @ x)
     order = np.argsort(-values)
     return (values[order] * scale).astype(float), x[:, order].astype(float)
