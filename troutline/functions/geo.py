@@ -1,6 +1,6 @@
-"""UTM <-> WGS84 longitude/latitude as column arithmetic.
+"""UTM, equal-area Albers and WGS84 longitude/latitude as column arithmetic.
 
-Uses the Krüger series for the Transverse Mercator projection to sixth order
+UTM uses the Krüger series for the Transverse Mercator projection to sixth order
 in the third flattening n (Karney, "Transverse Mercator with an accuracy of
 a few nanometres", J. Geodesy 85, 2011), which is accurate far beyond a
 millimetre inside a UTM zone. Only built-in math functions are used, so the
@@ -110,3 +110,59 @@ def lonlat_to_utm(lon: str | Column, lat: str | Column, zone: str | Column | Non
     northing = F.lit(UTM_K0 * _A) * xi
     ok = lo.isNotNull() & la.isNotNull()
     return F.when(ok, F.struct(z.alias("utm_zone"), easting.alias("easting"), northing.alias("northing")))
+
+
+# BC Albers (EPSG:3005): equal-area cone on GRS80, which within a hundredth of a
+# millimetre is also WGS84.
+_ALBERS_PARALLELS, _ALBERS_ORIGIN = (50.0, 58.5), (-126.0, 45.0)
+ALBERS_FALSE_EASTING = 1000000.0
+_GRS80_F = 1 / 298.257222101
+_E2 = _GRS80_F * (2 - _GRS80_F)
+_E = math.sqrt(_E2)
+
+
+def _equal_area_sine(s: float) -> float:
+    """Snyder's q, proportional to the area between the equator and a latitude of sine ``s``."""
+    return (1 - _E2) * (s / (1 - _E2 * s * s) + math.atanh(_E * s) / _E)
+
+
+def _parallel_radius(lat: float) -> float:
+    s = math.sin(math.radians(lat))
+    return math.sqrt((1 - s * s) / (1 - _E2 * s * s))
+
+
+_Q1, _Q2 = (_equal_area_sine(math.sin(math.radians(p))) for p in _ALBERS_PARALLELS)
+_M1, _M2 = map(_parallel_radius, _ALBERS_PARALLELS)
+_CONE = (_M1**2 - _M2**2) / (_Q2 - _Q1)
+_CONE_C = _M1**2 + _CONE * _Q1
+_RHO0 = WGS84_A * math.sqrt(_CONE_C - _CONE * _equal_area_sine(math.sin(math.radians(_ALBERS_ORIGIN[1])))) / _CONE
+_Q_POLE = _equal_area_sine(1.0)
+# Equal-area to geodetic latitude: factors of sin 2b, sin 4b and sin 6b.
+_AUTHALIC = [
+    _E2 / 3 + 31 * _E2**2 / 180 + 517 * _E2**3 / 5040,
+    23 * _E2**2 / 360 + 251 * _E2**3 / 3780,
+    761 * _E2**3 / 45360,
+]
+
+
+def lonlat_to_albers(lon: str | Column, lat: str | Column) -> Column:
+    """Longitude/latitude to a ``struct<x, y>`` in metres on the BC Albers grid; null in, null out."""
+    lo, la = col_(lon), col_(lat)
+    s = F.sin(F.radians(la))
+    q = (s / (1 - _E2 * s * s) + F.atanh(_E * s) / _E) * (1 - _E2)
+    rho = F.sqrt(_CONE_C - _CONE * q) * (WGS84_A / _CONE)
+    theta = F.radians(lo - _ALBERS_ORIGIN[0]) * _CONE
+    x, y = ALBERS_FALSE_EASTING + rho * F.sin(theta), _RHO0 - rho * F.cos(theta)
+    return F.when(lo.isNotNull() & la.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
+
+
+def albers_to_lonlat(x: str | Column, y: str | Column) -> Column:
+    """A BC Albers position to a ``struct<lon, lat>`` in degrees; null in, null out."""
+    east, north = col_(x) - ALBERS_FALSE_EASTING, _RHO0 - col_(y)
+    rho = F.hypot(east, north) * (_CONE / WGS84_A)
+    beta = F.asin((_CONE_C - rho * rho) / (_CONE * _Q_POLE))
+    lat = beta
+    for k, factor in enumerate(_AUTHALIC, start=1):
+        lat = lat + factor * F.sin(2 * k * beta)
+    lon = F.degrees(F.atan2(east, north)) / _CONE + _ALBERS_ORIGIN[0]
+    return F.when(col_(x).isNotNull() & col_(y).isNotNull(), F.struct(lon.alias("lon"), F.degrees(lat).alias("lat")))

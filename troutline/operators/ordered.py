@@ -22,24 +22,30 @@ from troutline.sources.workspace import checkpoint_root
 _ROW_BITS = 33
 
 
-def store_ordered(df: DataFrame, order: list[str | Column], partitions: int | None = None) -> DataFrame:
-    """``df`` stored by ``order``, with ``_part`` (range, ascending) and ``_row`` (place in it, from 0).
+def ordered_rows(df: DataFrame, order: list[str | Column], partitions: int | None = None) -> DataFrame:
+    """``df`` by ``order``, with ``_part`` (range, ascending) and ``_row`` (place in it, from 0).
 
-    Reading some of the ranges opens only their files.
+    The ranges may fall differently each time this runs: write it, by
+    ``_part``, before reading it twice. Readers of some ranges then open only
+    their files.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = f"{checkpoint_root(spark)}/troutline/_stages/ordered-{uuid.uuid4().hex}"
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.monotonically_increasing_id()
     rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_place", place)
-    rows = rows.withColumns(
+    return rows.withColumns(
         {
             "_row": F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
             "_part": F.shiftright("_place", _ROW_BITS).cast("int"),
         }
-    )
-    rows.drop("_place").write.partitionBy("_part").parquet(path)
-    schema = StructType(df.schema.fields).add("_row", LongType()).add("_part", IntegerType())
+    ).drop("_place")
+
+
+def store_ordered(df: DataFrame, order: list[str | Column], partitions: int | None = None) -> DataFrame:
+    """``ordered_rows`` stored for the session's scans along that order."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/troutline/_stages/ordered-{uuid.uuid4().hex}"
+    ordered_rows(df, order, partitions).write.partitionBy("_part").parquet(path)
+    schema = StructType([*df.schema.fields]).add("_row", LongType()).add("_part", IntegerType())
     return spark.read.schema(schema).parquet(path)
 
 

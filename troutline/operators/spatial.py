@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from troutline.operators.ordered import ordered_rows
 from troutline.operators.rows import bounded_broadcast
 from troutline.operators.stage import stage, stage_counting
 
@@ -274,3 +275,53 @@ def lines_near_points(
     if k is not None:
         ranked = ranked.where(F.col("line_rank") <= k)
     return ranked
+
+
+# Cells of the curve that keeps neighbours together: 65,536 each way.
+CURVE_CELL_M = 256.0
+
+
+def _spread_bits(v: F.Column) -> F.Column:
+    """The 16 low bits of ``v``, each followed by a zero bit."""
+    v = v.bitwiseAND(F.lit(0xFFFF))
+    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+        v = v.bitwiseOR(F.shiftleft(v, shift)).bitwiseAND(F.lit(mask))
+    return v
+
+
+def by_place(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows with a zone and an extent (``x0, y0, x1, y1``) in ranges of nearby places.
+
+    Ordered by zone and along a Z-order curve of the extent's centre, ready to
+    be written by ``_part``.
+    """
+    x, y = [F.floor((F.col(a) + F.col(b)) / 2 / CURVE_CELL_M).cast("long") for a, b in (("x0", "x1"), ("y0", "y1"))]
+    curve = _spread_bits(x).bitwiseOR(F.shiftleft(_spread_bits(y), 1))
+    return ordered_rows(df.withColumn("_curve", curve), ["utm_zone", "_curve"], partitions).drop("_curve", "_row")
+
+
+def range_extents(placed: DataFrame) -> DataFrame:
+    """``_part, utm_zone, x0, y0, x1, y1``: what each range of ``by_place`` covers in each zone."""
+    return placed.groupBy("_part", "utm_zone").agg(F.min("x0").alias("x0"), F.min("y0").alias("y0"), F.max("x1").alias("x1"), F.max("y1").alias("y1"))
+
+
+def in_box(placed: DataFrame, extents: DataFrame, zone: int, box: tuple[float, float, float, float]) -> DataFrame:
+    """Stored rows whose extent meets ``box`` (x0, y0, x1, y1, edges included).
+
+    Only ranges that reach into the box are opened, and within them the row
+    groups that do.
+    """
+    x0, y0, x1, y1 = box
+    meets = (F.col("utm_zone") == zone) & (F.col("x0") <= x1) & (F.col("x1") >= x0) & (F.col("y0") <= y1) & (F.col("y1") >= y0)
+    parts = [r[0] for r in extents.where(meets).select("_part").collect()]
+    return placed.where(F.col("_part").isin(parts) & meets)
+
+
+def piece_meets_box(box: tuple[float, float, float, float]) -> F.Column:
+    """Whether the straight piece ``x1, y1, x2, y2`` has a point in ``box``, edges included."""
+    bx0, by0, bx1, by1 = box
+    x1, y1, x2, y2 = [F.col(c) for c in ("x1", "y1", "x2", "y2")]
+    near = (F.least(x1, x2) <= bx1) & (F.greatest(x1, x2) >= bx0) & (F.least(y1, y2) <= by1) & (F.greatest(y1, y2) >= by0)
+    # The line parts the corners unless all lie strictly on one side of it.
+    sides = [(x2 - x1) * (cy - y1) - (y2 - y1) * (cx - x1) for cx in (bx0, bx1) for cy in (by0, by1)]
+    return near & (F.least(*sides) <= 0) & (F.greatest(*sides) >= 0)

@@ -9,9 +9,8 @@ from troutline.operators.network import subtree_sums, upstream_ranked_values
 from troutline.operators.stage import stage
 from troutline.plans.crossings import latest_model
 from troutline.plans.network import network_index
-from troutline.sources.tables import read_table
+from troutline.sources.tables import CELL_M, read_table
 
-CELL_M = 100
 ASPECTS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
 
 

@@ -559,6 +559,19 @@ def _number_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def sheet_phase() -> Column:
+    """The phase that the form's own fields name, as the submission sheet spells it."""
+
+    def is_yes(c: str) -> Column:
+        return F.coalesce(norm_lower(c) == "yes", F.lit(False))
+
+    return (
+        F.when(is_yes("assess_type_phase1"), F.lit("Phase 1"))
+        .when(is_yes("assess_type_phase2"), F.lit("Phase 2"))
+        .when(is_yes("assess_type_reassessment"), F.lit("Reassessment"))
+    )
+
+
 def assessment_sheet(df: DataFrame) -> DataFrame:
     length, fill = F.col("length_or_width_meters"), F.col("fill_depth_meters")
     long_, deep = length > LENGTH_LIMIT, fill > FILL_LIMIT
@@ -580,18 +593,10 @@ def assessment_sheet(df: DataFrame) -> DataFrame:
         culvert_note("moti_chris_culvert_id3", False),
     )
 
-    def is_yes(c: str) -> Column:
-        return F.coalesce(norm_lower(c) == "yes", F.lit(False))
-
-    phase = (
-        F.when(is_yes("assess_type_phase1"), F.lit("Phase 1"))
-        .when(is_yes("assess_type_phase2"), F.lit("Phase 2"))
-        .when(is_yes("assess_type_reassessment"), F.lit("Reassessment"))
-    )
     subtype = F.when(F.col("crossing_subtype") == "Ford", F.lit("Other")).otherwise(F.col("crossing_subtype"))
     return df.select(
         "assessment_id",
-        phase.alias("phase"),
+        sheet_phase().alias("phase"),
         replace_terms("stream_name", TRIBUTARY_RULES).alias("stream_name"),
         subtype.alias("crossing_subtype"),
         F.coalesce(F.col("resemble_channel_yes_no"), F.lit("No")).alias("resemble_channel_yes_no"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from troutline.operators.ordered import fill_from_next
 from troutline.sources.tables import read_table
 
 
@@ -22,6 +23,19 @@ def valued_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_flows(spark, tables_dir).where(F.col("value").isNotNull())
 
 
+def daily_flow_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day of each station's record, gaps filled with the next recorded value.
+
+    ``value_date`` is the day that the value comes from. Days after the last
+    value stay null.
+    """
+    flows = distinct_flows(spark, tables_dir).select("station", "flow_date", "value")
+    span = flows.groupBy("station").agg(F.sequence(F.min("flow_date"), F.max("flow_date")).alias("days"))
+    days = span.select("station", F.explode("days").alias("flow_date")).join(flows, ["station", "flow_date"], "left")
+    days = days.withColumn("value_date", F.when(F.col("value").isNotNull(), F.col("flow_date")))
+    return fill_from_next(days, ["value", "value_date"], ["station"], ["flow_date"])
+
+
 def flow_daily_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and day of year: mean, sample sd, extremes, years of record."""
     v = valued_flows(spark, tables_dir).withColumns(

@@ -26,9 +26,8 @@ from troutline.operators.network import (
 )
 from troutline.plans.crossings import BARRIER_STATUSES, latest_model, latest_per_crossing, priced_assessments
 from troutline.plans.habitat import chosen_cards, prepared_cards
-from troutline.sources.tables import read_table, table_path
-from troutline.sources.versions import VersionedTable
-from troutline.sources.workspace import input_fingerprint, job_dir
+from troutline.sources.tables import read_table
+from troutline.sources.versions import stored_result
 
 # A segment blocks passage when it is this long (m) and steeper than the
 # species' access gradient, or has a fall higher than this (m).
@@ -68,22 +67,6 @@ def segment_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seg.join(paths, "segment_id")
 
 
-# Layout version of the stored network tables; raised whenever their columns
-# or meaning change, so tables stored by an older library are not reused.
-STORED_LAYOUT = 3
-
-
-def stored_result(spark: SparkSession, tables_dir: str, name: str, inputs: list[str], build) -> DataFrame:
-    """Result of ``build()``, stored under the job workspace and reused while
-    the named input tables are unchanged (keyed by their fingerprint and the
-    stored layout version)."""
-    table = VersionedTable(spark, job_dir(spark, name, tables_dir))
-    version = f"l{STORED_LAYOUT}_" + input_fingerprint(spark, [table_path(tables_dir, t) for t in inputs])
-    if version not in table.versions():
-        table.commit(build(), version)
-    return table.read(version)
-
-
 def network_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream segments with parent, outlet, path aggregates and Euler-tour ranks.
 

@@ -7,15 +7,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from troutline.functions.geo import lonlat_to_utm, utm_to_lonlat
+from troutline.functions.geo import lonlat_to_albers, lonlat_to_utm, utm_to_lonlat
 from troutline.functions.keys import clean_site_key
 from troutline.operators.rows import bounded_broadcast
 from troutline.functions.text import norm_lower
-from troutline.operators.spatial import lines_near_points, nearest_join, point_in_polygon_join
+from troutline.operators.spatial import (
+    by_place,
+    in_box,
+    line_segments,
+    lines_near_points,
+    nearest_join,
+    piece_meets_box,
+    point_in_polygon_join,
+    range_extents,
+)
 from troutline.plans.crossings import distinct_assessments, latest_model
 from troutline.plans.fish import keyed_fish
 from troutline.plans.habitat import site_cards
-from troutline.sources.tables import read_table
+from troutline.sources.tables import CELL_M, read_table
+from troutline.sources.versions import stored_result
 
 
 def project_to_lonlat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,6 +96,55 @@ def watershed_bbox_filter(spark: SparkSession, tables_dir: str, group: str = "MO
     return cards.join(F.broadcast(box), "utm_zone").where(inside).select("local_name", "date_time_start")
 
 
+def _stored_places(spark: SparkSession, tables_dir: str, name: str, rows) -> tuple[DataFrame, DataFrame]:
+    """A table kept by place, and what its ranges cover; built anew when the table changes."""
+    placed = stored_result(spark, tables_dir, f"{name}_by_place", [name], lambda: by_place(rows()), by=("_part",))
+    return placed, stored_result(spark, tables_dir, f"{name}_extents", [name], lambda: range_extents(placed))
+
+
+def region_features(spark: SparkSession, tables_dir: str, group: str = "MORR") -> DataFrame:
+    """Roads and elevation cells that overlap the bounding box of one watershed group.
+
+    A road counts if any point of its line lies in the box. Both tables are
+    stored along a space-filling curve, so a region reads a small share of them.
+    """
+
+    def roads() -> DataFrame:
+        line = F.filter("line", lambda p: p["x"].isNotNull() & p["y"].isNotNull())
+        x, y = F.transform(line, lambda p: p["x"]), F.transform(line, lambda p: p["y"])
+        extent = {"x0": F.array_min(x), "y0": F.array_min(y), "x1": F.array_max(x), "y1": F.array_max(y)}
+        return read_table(spark, tables_dir, "road_lines").select("road_id", "utm_zone", "line").withColumns(extent)
+
+    def cells() -> DataFrame:
+        corner = read_table(spark, tables_dir, "elevation_cells").dropDuplicates(["cell_id"])
+        x, y = F.col("cell_x").cast("double"), F.col("cell_y").cast("double")
+        return corner.select("cell_id", "utm_zone", x.alias("x0"), y.alias("y0"), (x + CELL_M).alias("x1"), (y + CELL_M).alias("y1"))
+
+    point = F.explode(F.flatten("boundary"))
+    corners = read_table(spark, tables_dir, "watershed_areas").where(F.col("watershed_group_code") == group)
+    boxes = corners.select("utm_zone", point.alias("p")).groupBy("utm_zone").agg(F.min("p.x"), F.min("p.y"), F.max("p.x"), F.max("p.y"))
+    placed_roads, placed_cells = _stored_places(spark, tables_dir, "road_lines", roads), _stored_places(spark, tables_dir, "elevation_cells", cells)
+    out = spark.createDataFrame([], "kind string, id bigint")
+    # One box per zone of a single polygon.
+    for zone, *box in boxes.collect():
+        pieces = line_segments(in_box(*placed_roads, zone, box), "road_id", "line").where(piece_meets_box(box))
+        inside = in_box(*placed_cells, zone, box).where((F.col("x1") > box[0]) & (F.col("y1") > box[1]))
+        out = out.unionByName(pieces.select(F.lit("road").alias("kind"), F.col("road_id").alias("id")).distinct())
+        out = out.unionByName(inside.select(F.lit("cell").alias("kind"), F.col("cell_id").alias("id")))
+    return out
+
+
+def albers_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every assessment and latest-run crossing on one equal-area grid (EPSG:3005)."""
+    a = distinct_assessments(spark, tables_dir).select(
+        F.lit("assessment").alias("kind"), F.col("assessment_id").alias("id"), utm_to_lonlat("utm_zone", "easting", "northing").alias("ll")
+    )
+    c = latest_model(spark, tables_dir).select(
+        F.lit("crossing").alias("kind"), F.col("stream_crossing_id").alias("id"), utm_to_lonlat(*POSITION).alias("ll")
+    )
+    return a.unionByName(c).select("kind", "id", lonlat_to_albers("ll.lon", "ll.lat").alias("at")).select("kind", "id", "at.x", "at.y")
+
+
 def species_presence_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Species by watershed group 'Yes' matrix of fish caught at placed site cards.
 

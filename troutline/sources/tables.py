@@ -23,6 +23,10 @@ from pyspark.sql.types import (
 )
 
 
+# Side of an elevation cell.
+CELL_M = 100
+
+
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from troutline.sources.tables import table_path
+from troutline.sources.workspace import input_fingerprint, job_dir
+
 _LOG_SCHEMA = StructType(
     [
         StructField("seq", LongType(), False),
@@ -56,9 +59,12 @@ class VersionedTable:
         names = self.versions()
         return names[-1] if names else None
 
-    def commit(self, df: DataFrame, version: str) -> str:
+    def commit(self, df: DataFrame, version: str, by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as ``version`` (replacing an earlier write of it) and log it.
 
+        With ``by``, readers that ask for some values of those columns open only
+        the files that hold them.
+
         Version names are plain words or numbers (letters, digits, ``_``, ``-``).
         """
         if not re.fullmatch(r"[A-Za-z0-9_-]+", version):
@@ -67,7 +73,7 @@ class VersionedTable:
             df.withColumn("version", F.lit(version))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
+            .partitionBy("version", *by)
             .parquet(self.data_path)
         )
         log = self._log()
@@ -88,3 +94,19 @@ class VersionedTable:
 
     def exists(self) -> bool:
         return bool(self._log())
+
+
+# Layout version of stored results; raised whenever their columns
+# or meaning change, so tables stored by an older library are not reused.
+STORED_LAYOUT = 3
+
+
+def stored_result(spark: SparkSession, tables_dir: str, name: str, inputs: list[str], build, by: tuple[str, ...] = ()) -> DataFrame:
+    """Result of ``build()``, stored under the job workspace and reused while
+    the named input tables are unchanged (keyed by their fingerprint and the
+    stored layout version)."""
+    table = VersionedTable(spark, job_dir(spark, name, tables_dir))
+    version = f"l{STORED_LAYOUT}_" + input_fingerprint(spark, [table_path(tables_dir, t) for t in inputs])
+    if version not in table.versions():
+        table.commit(build(), version, by)
+    return table.read(version)
