@@ -37,7 +37,7 @@ from troutline.operators.stage import stage
 LONGEST = 5
 # Most bits of a bitmap of possibly frequent phrases, 128 MB, and bits wanted for each phrase.
 FILTER_BITS, BITS_EACH = 1 << 30, 32
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 BREAK = re.compile(rb"[.,;:!?\n-\r]")
 
 # A byte's part in a word: 0 letter or other sign, 1 blank, 2 break between pieces.
