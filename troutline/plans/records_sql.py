@@ -36,7 +36,7 @@ CROSSING_HISTORY_SQL = f"""
 WITH {_SIZED}, {_KEYED},
 y AS (SELECT site_id, year(date_time_start)::INT AS year, list(barrier_result ORDER BY date_time_start, assessment_id) AS results
       FROM k WHERE site_id IS NOT NULL GROUP BY ALL)
-SELECT site_id, list({{'year': year, 'results': results}} ORDER BY year) AS history,
+SELECT site_id, list(row(year, results) ORDER BY year) AS history,
        len(list_distinct([x FOR x IN flatten(list(results)) IF x <> 'Unknown'])) > 1 AS changed
 FROM y GROUP BY site_id
 """
