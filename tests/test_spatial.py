@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir, duck
 from troutline.functions.geo import lonlat_to_utm, utm_to_lonlat
-from troutline.operators.spatial import nearest_join, point_in_polygon_join
+from troutline.operators.spatial import cells_to_search, nearest_join, point_in_polygon_join
 from troutline.plans import spatial as SP
 from troutline.plans import spatial_sql as Q
 
@@ -191,3 +191,20 @@ def test_nearest_join_with_repeated_positions(spark):
     assert len(got) == len(pts)
     assert all(got[i] == (3, 10.0) for i in range(200))
     assert got[500] == (4, 5.0) and got[501] == (None, None)
+
+
+def test_far_points_and_dense_clusters_meet_few_targets(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    # A dense cluster, a thin spread, points inside, between and very far off.
+    spots = np.concatenate([rng.uniform(0, 60, (3000, 2)), rng.uniform(-4e4, 4e4, (500, 2))]) + 5e5
+    places = np.concatenate([rng.uniform(0, 60, (300, 2)), rng.uniform(-5e4, 5e4, (100, 2)), [[9e5, 9e5], [-4e5, 30.0]]]) + 5e5
+    t = spark.createDataFrame([(i, 9, *map(float, p)) for i, p in enumerate(spots)], "tid long, utm_zone int, tx double, ty double")
+    p = spark.createDataFrame([(i, 9, *map(float, p)) for i, p in enumerate(places)], "pid long, utm_zone int, px double, py double")
+    found = nearest_join(p, t, "pid", "tid")
+    gaps = np.hypot(*(places[:, None] - spots[None]).transpose(2, 0, 1))
+    assert {r.pid: r.tid for r in found.collect()} == dict(enumerate(gaps.argmin(axis=1).tolist()))
+    cells, _, _ = cells_to_search(p, t, "pid", "tid")
+    met = {r.pid: r.n for r in cells.groupBy("pid").agg(F.sum("n").alias("n")).collect()}
+    assert sum(met.values()) < 40 * len(places) and max(met.values()) < 200, (sum(met.values()) / len(places), max(met.values()))

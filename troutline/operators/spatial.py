@@ -106,77 +106,105 @@ def nearest_join(points: DataFrame, targets: DataFrame, point_id: str, target_id
     return keyed.join(found, "_pos", "left").select(point_id, target_id, "distance_m")
 
 
+# A cell of the pyramid with so few targets is searched, not parted further.
+_LEAF_TARGETS = 16
+# Levels down to which all cells together stay under 70,000 for each zone.
+_COARSE_LEVELS = 4
+
+
 def _nearest_by_grid(points: DataFrame, targets: DataFrame, point_id: str, target_id: str) -> DataFrame:
     """Exact nearest target per point by planar distance, within the same zone.
 
     ``points`` has ``(point_id, utm_zone, px, py)``, ``targets`` has
-    ``(target_id, utm_zone, tx, ty)``. At level L the grid cell is
-    ``base * 2**L`` where ``base`` is the mean target spacing. Each
-    unresolved point meets the targets of its 3 x 3 block of cells; a best
-    distance no larger than the cell is final, because every target outside
-    the block is more than one cell away. Points still unresolved move to the
-    next, coarser level, until the cell spans all the data. Ties go to the
-    smaller target id; points whose zone has no target get nulls. Each level
-    is staged in the checkpoint folder, so lineage stays short and a lost executor only costs
-    the current level.
+    ``(target_id, utm_zone, tx, ty)``. Ties go to the smaller target id; points
+    whose zone has no target get nulls.
+    """
+    cells, held, cell = cells_to_search(points, targets, point_id, target_id)
+    d = F.sqrt((F.col("px") - F.col("tx")) ** 2 + (F.col("py") - F.col("ty")) ** 2)
+    best = (
+        cells.select(point_id, "px", "py", *cell)
+        .join(held, cell)
+        .groupBy(point_id)
+        .agg(F.min(F.struct(d.alias("d"), F.col(target_id).alias("t"))).alias("b"))
+        .select(point_id, F.col("b.t").alias(target_id), F.col("b.d").alias("distance_m"))
+    )
+    return points.select(point_id).join(best, point_id, "left")
+
+
+def cells_to_search(
+    points: DataFrame, targets: DataFrame, point_id: str, target_id: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The few cells that may hold each point's nearest target, with ``n`` targets each.
+
+    Also returns the targets under every cell that holds them, and the columns
+    that name a cell. The targets form a pyramid of non-empty cells, each with
+    up to 4 x 4 parts. The smallest cell around a point that holds a target
+    gives a first bound on its distance. Of the cells nearby, only those within
+    the bound stay; crowded ones are opened round by round, and one target of
+    each part tightens the bound. So neither a far-off point nor a dense cluster
+    meets many targets. Each round is staged, and a lost executor only costs
+    that round.
     """
+    wanted = points.select(point_id, "utm_zone", "px", "py")
     box = (
         targets.select(F.col("tx").alias("x"), F.col("ty").alias("y"))
         .unionByName(points.select(F.col("px").alias("x"), F.col("py").alias("y")))
-        .agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"))
+        .agg(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
         .first()
     )
-    n_targets = targets.count()
-    if n_targets == 0 or box[0] is None:
-        return points.select(
-            point_id, F.lit(None).cast("long").alias(target_id), F.lit(None).cast("double").alias("distance_m")
-        )
-    width, height = max(box[1] - box[0], 1.0), max(box[3] - box[2], 1.0)
-    extent = math.hypot(width, height)
-    cell = max(math.sqrt(width * height / n_targets), 1.0)
-    block = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-
-    pending = points.select(point_id, "utm_zone", "px", "py")
-    resolved = []
-    while True:
-        t = targets.select(
-            target_id,
-            "utm_zone",
-            "tx",
-            "ty",
-            F.floor(F.col("tx") / cell).cast("long").alias("cx"),
-            F.floor(F.col("ty") / cell).cast("long").alias("cy"),
-        )
-        p = pending.select(point_id, "utm_zone", "px", "py", F.explode(block).alias("o")).select(
-            point_id,
-            "utm_zone",
-            "px",
-            "py",
-            (F.floor(F.col("px") / cell).cast("long") + F.col("o.dx")).alias("cx"),
-            (F.floor(F.col("py") / cell).cast("long") + F.col("o.dy")).alias("cy"),
-        )
-        d = F.sqrt((F.col("px") - F.col("tx")) ** 2 + (F.col("py") - F.col("ty")) ** 2)
-        best = (
-            p.join(t, ["utm_zone", "cx", "cy"])
-            .groupBy(point_id)
-            .agg(F.min(F.struct(d.alias("d"), F.col(target_id).alias("t"))).alias("b"))
-            .select(point_id, F.col("b.t").alias(target_id), F.col("b.d").alias("distance_m"))
-            .where(F.col("distance_m") <= F.lit(cell))
-            .transform(stage)
-        )
-        resolved.append(best)
-        if cell > extent:
-            break
-        pending, n_pending = stage_counting(
-            pending.join(best.select(point_id), point_id, "left_anti"), F.lit(True), "pending"
+    x0, y0 = box["x0"] or 0.0, box["y0"] or 0.0
+    extent = max((box["x1"] or 0.0) - x0, (box["y1"] or 0.0) - y0)
+    # One cell at level 0 holds everything; those of the last level are a metre wide.
+    depth = max(1, math.ceil(math.log(extent + 2, 4)))
+    cell = ["level", "utm_zone", "cx", "cy"]
+    size = F.pow(F.lit(4.0), F.lit(depth) - F.col("level"))
+
+    def on_all_levels(df: DataFrame, x: str, y: str) -> DataFrame:
+        rows = df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth))))
+        return rows.withColumns({"cx": F.floor((F.col(x) - x0) / size), "cy": F.floor((F.col(y) - y0) / size)})
+
+    held = on_all_levels(targets, "tx", "ty")
+    pyramid = held.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(target_id, "tx", "ty")).alias("one"))
+    pyramid = stage(pyramid, "pyramid")
+
+    own = on_all_levels(wanted, "px", "py")
+    coarse = F.col("level") <= _COARSE_LEVELS
+    known = pyramid.select(*cell, "one")
+    to_one = F.hypot(F.col("px") - F.col("one.tx"), F.col("py") - F.col("one.ty"))
+    bounds = own.where(coarse).join(F.broadcast(known.where(coarse)), cell).unionByName(own.where(~coarse).join(known.where(~coarse), cell))
+    bounds = bounds.groupBy(point_id, "utm_zone", "px", "py").agg(F.min(to_one).alias("bound"))
+    # The 3 x 3 cells around a point, each as wide as the bound at least, hold all that is within it.
+    level = F.greatest(F.lit(0), F.lit(depth) - F.ceil(F.log2(F.greatest("bound", F.lit(1.0))) / 2).cast("int"))
+    around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    near = bounds.withColumns({"level": level, "o": F.explode(around)}).withColumns(
+        {"cx": F.floor((F.col("px") - x0) / size) + F.col("o.dx"), "cy": F.floor((F.col("py") - y0) / size) + F.col("o.dy")}
+    )
+
+    def gap(position: str, origin: float, index: str) -> F.Column:
+        """How far a coordinate lies outside the cell."""
+        low = F.col(index) * size + origin
+        return F.greatest(low - F.col(position), F.col(position) - low - size, F.lit(0.0))
+
+    def within(df: DataFrame) -> DataFrame:
+        """Cells that may hold a point's nearest target; rounding must not part a target from its cell."""
+        tightest = F.min(F.least("bound", to_one)).over(Window.partitionBy(point_id))
+        reach = F.hypot(gap("px", x0, "cx"), gap("py", y0, "cy"))
+        return df.withColumn("bound", tightest).where(reach <= F.col("bound") * (1 + 1e-9) + 1e-6)
+
+    columns = [point_id, "px", "py", "bound", *cell, "n", "one"]
+    crowded = (F.col("n") > _LEAF_TARGETS) & (F.col("level") < depth)
+    cells, n_crowded = stage_counting(within(near.join(pyramid, cell).select(*columns)), crowded, "near")
+    searched = cells.where(~crowded)
+    while n_crowded:
+        whole = cells.where(crowded).select(
+            point_id, "px", "py", "bound", "utm_zone", (F.col("level") + 1).alias("level"), F.col("cx").alias("wx"), F.col("cy").alias("wy")
         )
-        if n_pending == 0:
-            break
-        cell *= 2.0
-    out = resolved[0]
-    for r in resolved[1:]:
-        out = out.unionByName(r)
-    return points.select(point_id).join(out, point_id, "left")
+        parts = pyramid.withColumns({"wx": F.floor(F.col("cx") / 4), "wy": F.floor(F.col("cy") / 4)})
+        opened = whole.join(parts, ["level", "utm_zone", "wx", "wy"]).select(*columns)
+        cells, n_crowded = stage_counting(within(opened), crowded, "near")
+        searched = searched.unionByName(cells.where(~crowded))
+
+    return within(searched), held, cell
 
 
 def line_segments(lines: DataFrame, line_id: str, vertices: str = "vertices") -> DataFrame:
