@@ -18,7 +18,7 @@ from troutline.llm import near_duplicates as near
 from troutline.llm.chat_format import chat_digests, format_chats, read_chat, unescape
 from troutline.llm.decontaminate import drop_contaminated, find_benchmark_passages
 from troutline.llm.language_id import UNKNOWN, keep_known_languages, label_spans, label_texts, learn_languages
-from troutline.llm.packing import WindowPacker, encode, pack_documents
+from troutline.llm.packing import CONTROL, WindowPacker, encode, pack_documents
 from troutline.llm.private_data import find_private_data, mask, mask_private_data
 from troutline.llm.quality import judge_quality
 from troutline.llm.secret_scan import find_secrets, learn_randomness
@@ -209,6 +209,17 @@ def test_tokens_of_very_long_blank_runs():
         assert encode(text, folder) == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_control_strings_get_their_ids_on_request():
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    # Made up: texts that hold the vocabulary's control string.
+    for text in ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|>", "<|endoftext"]:
+        assert encode(text, folder, CONTROL) == plain.encode(text, add_special_tokens=False).ids
+        plain.encode_special_tokens = True
+        assert encode(text, folder) == plain.encode(text, add_special_tokens=False).ids
+        plain.encode_special_tokens = False
+
+
 def test_packer_follows_sum_of_squares():
     packer, rng = WindowPacker(12), random.Random(4)
     for _ in range(300):

@@ -34,6 +34,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BLANK_RUN = re.compile(r"[^\S\x1c-\x1f]+")
 LONG_RUN = 50_000
 RANKS = "byte_bpe_50k.tiktoken"
+# Control strings that the vocabulary names besides its ranks.
+CONTROL = {"<|endoftext|>": 50256}
 
 Piece = tuple  # (document id, start, token ids, tokens in the document)
 
@@ -45,13 +47,17 @@ def tokenizer(folder: str, split: str = SPLIT) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={})
 
 
-def encode(text: str, folder: str) -> list[int]:
-    """Token ids of a whole text.
+def encode(text: str, folder: str, control: dict[str, int] | None = None) -> list[int]:
+    """Token ids of a whole text, with those of ``control`` for its control strings.
 
     The look-ahead in ``SPLIT`` takes stack for every blank and fails on runs
     near a million. Long runs are cut out where ``SPLIT`` cuts them, before the
     last blank if a word follows, and encoded without look-ahead.
     """
+    for mark, token in (control or {}).items():
+        if mark in text:
+            parts = [encode(part, folder, control) for part in text.split(mark)]
+            return parts[0] + [i for part in parts[1:] for i in (token, *part)]
     plain = tokenizer(folder).encode_ordinary
     if not any(text[i : i + LONG_RUN].isspace() for i in range(0, len(text) - LONG_RUN + 1, LONG_RUN)):
         return plain(text)
@@ -113,7 +119,12 @@ class WindowPacker:
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE
+    documents: DataFrame,
+    tokenizer_dir: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    size: int = SEQUENCE,
+    control: dict[str, int] | None = None,
 ) -> DataFrame:
     """One row per piece of a document: ``id_col, start, length, ids,
     doc_tokens, sequence_id, offset``.
@@ -122,7 +133,7 @@ def pack_documents(
     empty text is that id alone, and repeated rows are packed as often as they
     occur. ``ids`` are the piece's tokens, ``start`` the document's tokens
     before it, ``offset`` its place in the sequence. Control strings in a text
-    are ordinary text. Other columns are ignored. Tasks pack alone: nothing is
+    are ordinary text but for those in ``control``, which get its ids. Other columns are ignored. Tasks pack alone: nothing is
     shuffled, and a sequence id begins with the number of its partition.
     """
     kind = documents.schema[id_col].dataType.simpleString()
@@ -141,7 +152,7 @@ def pack_documents(
 
         for b in batches:
             for doc, text in zip(b["id"].to_pylist(), b["text"].to_pylist()):
-                ids = np.array([*encode(text or "", tokenizer_dir), END_ID], np.int32)
+                ids = np.array([*encode(text or "", tokenizer_dir, control), END_ID], np.int32)
                 for start in range(0, len(ids), size):
                     if window := packer.place((doc, start, ids[start : start + size], len(ids))):
                         add(window)
@@ -184,6 +195,7 @@ def piece_checksums(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed, with a checksum per piece; the tokenizer's folder
-    comes from the environment variable ``TOKENIZER_DIR``."""
-    return piece_checksums(pack_documents(table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"]))
+    """All documents packed with the tokenizer's own control ids, and a checksum per
+    piece; the tokenizer's folder comes from the environment variable ``TOKENIZER_DIR``."""
+    documents = table(spark, tables_dir, "documents")
+    return piece_checksums(pack_documents(documents, os.environ["TOKENIZER_DIR"], control=CONTROL))
