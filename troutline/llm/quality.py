@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troutline.llm.common import table
+from troutline.operators.rows import bounded_broadcast
 from troutline.operators.stage import stage
 
 BLANK = r"[\\x20\\x09-\\x0D]"
@@ -134,7 +135,8 @@ def robust_distances(rows: DataFrame, groups: list[str], keep: float = 0.75, ste
     for _ in range(steps):
         measured = _measure(rows, groups, stage(centre, "quality-centre")).select(*names, "distance")
         limits = measured.groupBy(*groups).agg(F.percentile_approx("distance", keep, 1000).alias("_limit"))
-        near = measured.join(limits, groups).where(F.col("distance") <= F.col("_limit"))
+        # A row per group: sent to the rows, so a large source is never gathered.
+        near = measured.join(bounded_broadcast(stage(limits, "quality-limits")), groups).where(F.col("distance") <= F.col("_limit"))
         centre = _spread(_moments(near, groups), groups, prior)
     return _measure(rows, groups, stage(centre, "quality-centre")).select(*names, "distance")
 
@@ -143,7 +145,7 @@ def _measure(rows: DataFrame, groups: list[str], centre: DataFrame) -> DataFrame
     same = F.lit(True)
     for g in groups:
         same &= F.col(g) == F.col(f"_{g}")
-    return rows.join(centre, same).withColumn("distance", F.expr(DISTANCE))
+    return rows.join(bounded_broadcast(centre), same).withColumn("distance", F.expr(DISTANCE))
 
 
 def judge_quality(
