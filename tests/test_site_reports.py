@@ -14,6 +14,7 @@ from troutline.plans import catchment, fish, network, network_sql, reports, repo
 
 CASES = {
     "catchment_stats": (catchment.catchment_stats, network_sql.CATCHMENT_STATS_SQL),
+    "fish_above_below": (fish.fish_above_below, survey_sql.FISH_ABOVE_BELOW_SQL),
     "complete_effort": (fish.complete_effort, survey_sql.COMPLETE_EFFORT_SQL),
     "habitat_overview": (reports.habitat_overview, reports_sql.HABITAT_OVERVIEW_SQL),
     "life_history_ranges": (fish.life_history_ranges, survey_sql.LIFE_HISTORY_RANGES_SQL),

@@ -308,6 +308,41 @@ def fished_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_unit.join(cards.select("local_name_clean", area.alias("area_m2")), "local_name_clean", "left")
 
 
+def fish_above_below(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fish and their density upstream and downstream of each crossing, by species.
+
+    ``only_below`` marks species caught downstream only where both sides were
+    fished: the crossing may hold them back. A side's density counts all of its
+    units with a known area, those without the species included.
+    """
+    counts = electrofishing_counts(spark, tables_dir).where(F.col("site").isNotNull() & F.col("location").isin("us", "ds"))
+    area = round_half_up(F.col("site_length") * F.col("channel_width_avg"), 1)
+    cards = chosen_cards(prepared_cards(spark, tables_dir)).select("local_name_clean", F.when(area > 0, area).alias("area"))
+    units = counts.select("local_name_clean", "site", "location").distinct().join(cards, "local_name_clean", "left")
+    units = stage(units, "fished-units")
+    sides = ["us", "ds"]
+    on = {side: F.col("location") == side for side in sides}
+    fished = units.groupBy("site").agg(
+        *[F.count_if(on[s]).alias(f"units_{s}") for s in sides], *[F.sum(F.when(on[s], F.col("area"))).alias(f"area_{s}") for s in sides]
+    )
+    caught = counts.where(~F.col("is_nfc") & F.col("species_lc").isNotNull()).join(
+        units.select("local_name_clean", F.col("area").isNotNull().alias("measured")), "local_name_clean"
+    )
+    n = F.col("n")
+    fish = caught.groupBy("site", F.col("species_lc").alias("species")).agg(
+        *[F.sum(F.when(on[s], n).otherwise(0)).alias(f"fish_{s}") for s in sides],
+        *[F.sum(F.when(on[s] & F.col("measured"), n).otherwise(0)).alias(f"measured_{s}") for s in sides],
+    )
+    return fish.join(fished, "site").select(
+        "site",
+        "species",
+        "fish_us",
+        "fish_ds",
+        *[(F.col(f"measured_{s}") / F.col(f"area_{s}") * 100.0).alias(f"density_{s}") for s in sides],
+        ((F.col("units_us") > 0) & (F.col("fish_us") == 0)).alias("only_below"),
+    )
+
+
 DENSITY_KEYS = ["local_name_clean", "species_name", "life_stage", "pass_number"]
 
 

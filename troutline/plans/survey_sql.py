@@ -273,6 +273,23 @@ SELECT local_name_clean AS local_name, species_lc AS species, passes, CASE WHEN
 FROM agg
 """
 
+FISH_ABOVE_BELOW_SQL = f"""
+WITH {_CARDS}, {_FISH}, {_EFFORT},
+u AS (SELECT DISTINCT ef.local_name_clean, site, location, CASE WHEN area_m2 > 0 THEN area_m2 END AS area
+      FROM ef JOIN eff ON ef.local_name_clean = eff.local_name_clean WHERE site IS NOT NULL AND location IN ('us', 'ds')),
+side AS (SELECT site, location, sum(area) AS area FROM u GROUP BY ALL),
+f AS (SELECT u.site, u.location, species_lc, count(*) AS fish, count(area) AS measured
+      FROM ef JOIN u ON ef.local_name_clean = u.local_name_clean WHERE NOT is_nfc AND species_lc IS NOT NULL GROUP BY ALL)
+SELECT k.site, k.species_lc AS species, coalesce(a.fish, 0) AS fish_us, coalesce(b.fish, 0) AS fish_ds,
+       coalesce(a.measured, 0) / us.area * 100 AS density_us, coalesce(b.measured, 0) / ds.area * 100 AS density_ds,
+       us.site IS NOT NULL AND ds.site IS NOT NULL AND a.fish IS NULL AS only_below
+FROM (SELECT DISTINCT site, species_lc FROM f) k
+LEFT JOIN f a ON a.site = k.site AND a.species_lc = k.species_lc AND a.location = 'us'
+LEFT JOIN f b ON b.site = k.site AND b.species_lc = k.species_lc AND b.location = 'ds'
+LEFT JOIN side us ON us.site = k.site AND us.location = 'us'
+LEFT JOIN side ds ON ds.site = k.site AND ds.location = 'ds'
+"""
+
 FISH_INGEST_SQL = f"""
 WITH fr AS (SELECT DISTINCT * FROM fish_records),
 fk AS (SELECT *, {_parts('local_name')} AS parts,
