@@ -10,10 +10,10 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from troutline.plans import crossings, fish, habitat, hydrology, network, photos, reports, spatial
+from troutline.plans import crossings, fish, habitat, hydrology, network, photos, records, reports, spatial
 from troutline.streaming import ingest
 
-MODULES = [crossings, fish, habitat, hydrology, network, photos, reports, spatial, ingest]
+MODULES = [crossings, fish, habitat, hydrology, network, photos, records, reports, spatial, ingest]
 FORBIDDEN = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython|MapInPandas")
 
 
