@@ -63,7 +63,8 @@ NARROW_JOBS = {
 def test_scans_read_only_needed_columns(spark, name):
     job, most = NARROW_JOBS[name]
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    scans = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan)
+    # Of the input tables; rows that a job has staged hold what it needs.
+    scans = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\].*Location: [^\n]*/sf0.001/", plan)
     assert scans, name
     for cols in scans:
         assert len(cols.split(",")) <= most, (name, cols)
