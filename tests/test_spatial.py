@@ -6,13 +6,14 @@ import math
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir, duck
 from troutline.functions.geo import lonlat_to_utm, utm_to_lonlat
-from troutline.operators.spatial import cells_to_search, nearest_join, point_in_polygon_join
+from troutline.operators.spatial import cells_to_search, length_in_polygons, nearest_join, point_in_polygon_join
 from troutline.plans import spatial as SP
 from troutline.plans import spatial_sql as Q
 
@@ -20,6 +21,7 @@ CASES = {
     "sites_in_watersheds": (SP.sites_in_watersheds, Q.SITES_IN_WATERSHEDS_SQL),
     "species_presence_matrix": (SP.species_presence_matrix, Q.SPECIES_PRESENCE_MATRIX_SQL),
     "watershed_bbox_filter": (SP.watershed_bbox_filter, Q.WATERSHED_BBOX_FILTER_SQL),
+    "road_density": (SP.road_density, Q.ROAD_DENSITY_SQL),
     "road_tenure_nearby": (SP.road_tenure_nearby, Q.ROAD_TENURE_NEARBY_SQL),
     "nearest_modelled_crossing": (SP.nearest_modelled_crossing, Q.NEAREST_MODELLED_CROSSING_SQL),
 }
@@ -208,3 +210,83 @@ def test_far_points_and_dense_clusters_meet_few_targets(spark):
     cells, _, _ = cells_to_search(p, t, "pid", "tid")
     met = {r.pid: r.n for r in cells.groupBy("pid").agg(F.sum("n").alias("n")).collect()}
     assert sum(met.values()) < 40 * len(places) and max(met.values()) < 200, (sum(met.values()) / len(places), max(met.values()))
+
+
+def _road_tables(spark, folder, roads):
+    """Two made-up areas with a slanting border and two holes that touch, and one area without extent."""
+    ring = lambda *points: [{"x": float(x), "y": float(y)} for x, y in points]
+    left = [ring((0, 0), (30, 0), (47, 90), (0, 90), (0, 0)), ring((10, 10), (20, 10), (20, 20), (10, 20), (10, 10)),
+            ring((10, 20), (20, 20), (20, 30), (10, 30), (10, 20))]
+    right = [ring((47, 90), (100, 90), (100, 0), (30, 0), (47, 90))]  # runs clockwise
+    flat = [ring((0, 200), (10, 200), (0, 200))]
+    shape = "array<struct<x:double,y:double>>"
+    areas = spark.createDataFrame([("L", 9, left), ("R", 9, right), ("FLAT", 9, flat)], f"watershed_group_code string, utm_zone int, boundary array<{shape}>")
+    lines = [(i, status, zone, [{"x": x, "y": y} for x, y in line]) for i, (status, zone, line) in enumerate(roads)]
+    tables = {
+        "watershed_areas": areas,
+        "road_lines": spark.createDataFrame(lines, f"road_id long, life_cycle_status_code string, utm_zone int, line {shape}"),
+        "modelled_crossings": spark.createDataFrame(
+            [(1, 2, 9, 30.0, 0.0), (2, 2, 9, 15.0, 15.0), (3, 2, 10, 5.0, 5.0), (4, 1, 9, 5.0, 5.0)],
+            "stream_crossing_id long, model_run_id int, utm_zone int, utm_easting double, utm_northing double",
+        ),
+    }
+    os.makedirs(folder)
+    for name, df in tables.items():
+        pq.write_table(df.toArrow(), f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_roads_are_cut_at_borders_and_holes(spark, scratch):
+    border = [(30.0 + 17 * t, 90.0 * t) for t in (0.1, 0.37, 0.81)]
+    roads = [
+        ("ACTIVE", 9, [(-10.0, 25.0), (60.0, 25.0)]),  # through a hole and over the border
+        ("ACTIVE", 9, border),  # along the slanting border: inside both
+        ("ACTIVE", 9, [(5.0, 20.0), (25.0, 20.0)]),  # along the edge that two holes share
+        ("ACTIVE", 9, [(20.0, 5.0), (20.0, 35.0)]),  # along the side of both holes
+        ("ACTIVE", 9, [(-5.0, 90.0), (120.0, 90.0)]),  # along the top
+        ("ACTIVE", 9, [(120.0, 0.0), (-5.0, 0.0)]),  # along the bottom
+        ("ACTIVE", 9, [(12.0, 12.0), (18.0, 28.0)]),  # in the holes, over their common edge
+        ("ACTIVE", 9, [(1.0, 1.0), (2.0, None), (3.0, 1.0), (4.0, 1.0)]),
+        ("RETIRED", 9, [(1.0, 1.0), (2.0, 2.0)]),
+        ("ACTIVE", 10, [(1.0, 1.0), (2.0, 2.0)]),
+    ]
+    tables = _road_tables(spark, f"{scratch}/whole", roads)
+    got = {r[0]: r[1:] for r in rows_of_spark(SP.road_density(spark, tables))}
+    assert_same_rows([(k, *v) for k, v in got.items()], rows_of_duck(duck(tables), Q.ROAD_DENSITY_SQL))
+    slant = 0.71 * math.hypot(17, 90)
+    at = 30 + 17 * 25 / 90
+    assert math.isclose(got["L"][1] * 1000, (at - 10) + slant + 20 + 30 + 47 + 30 + 1, abs_tol=1e-5)
+    assert math.isclose(got["R"][1] * 1000, (60 - at) + slant + 53 + 70, abs_tol=1e-5)
+    assert [got[k][2] for k in ("L", "R", "FLAT")] == [1, 1, 0] and got["FLAT"] == (0.0, 0.0, 0, None)
+
+    halves = []
+    for status, zone, line in roads:
+        (xa, ya), (xb, yb) = line[0], line[-1]
+        whole = len(line) == 2
+        middle = (xa + 0.3 * (xb - xa), ya + 0.3 * (yb - ya))
+        halves += [(status, zone, [line[0], middle]), (status, zone, [middle, line[-1]])] if whole else [(status, zone, line)]
+    again = SP.road_density(spark, _road_tables(spark, f"{scratch}/split", halves))
+    assert_same_rows(rows_of_spark(again), [(k, *v) for k, v in got.items()])
+
+
+def test_length_inside_equals_many_small_steps(spark):
+    import random
+
+    rnd = random.Random(3)
+    corners = [(math.cos(a / 9 * 2 * math.pi) * r, math.sin(a / 9 * 2 * math.pi) * r) for a, r in ((i, rnd.uniform(500, 3000)) for i in range(9))]
+    star = spark.createDataFrame(
+        [("A", 9, [[{"x": x, "y": y} for x, y in corners + corners[:1]]])], "area string, utm_zone int, boundary array<array<struct<x:double,y:double>>>"
+    )
+    pieces = [(9, *(rnd.uniform(-3500, 3500) for _ in range(4))) for _ in range(40)]
+
+    def inside(x, y):
+        sides = zip(corners, corners[1:] + corners[:1])
+        return sum((ay > y) != (by > y) and x < ax + (y - ay) * (bx - ax) / (by - ay) for (ax, ay), (bx, by) in sides) % 2
+
+    steps = 4000
+    want = sum(
+        math.hypot(x2 - x1, y2 - y1) / steps * sum(inside(x1 + (i + 0.5) / steps * (x2 - x1), y1 + (i + 0.5) / steps * (y2 - y1)) for i in range(steps))
+        for _, x1, y1, x2, y2 in pieces
+    )
+    got = length_in_polygons(spark.createDataFrame(pieces, "utm_zone int, x1 double, y1 double, x2 double, y2 double"), star, "area")
+    assert abs(got.first().length_m - want) < 40 * 2

@@ -237,6 +237,77 @@ def point_segment_distance(px, py, x1, y1, x2, y2) -> F.Column:
     return F.hypot(px - (x1 + t * dx), py - (y1 + t * dy))
 
 
+def signed_area(ring: F.Column) -> F.Column:
+    """Area of a closed ring, positive if it runs anticlockwise."""
+    x0, y0 = F.get(ring, 0)["x"], F.get(ring, 0)["y"]
+    sides = F.arrays_zip(F.slice(ring, 1, F.size(ring) - 1).alias("a"), F.slice(ring, 2, F.size(ring)).alias("b"))
+
+    def twice(total, e):
+        a, b = e["a"], e["b"]
+        return total + (a["x"] - x0) * (b["y"] - y0) - (b["x"] - x0) * (a["y"] - y0)
+
+    return F.aggregate(sides, F.lit(0.0), twice) / 2
+
+
+# A piece this close to an edge (m) runs along it.
+ALONG_EDGE_M = 1e-6
+
+
+def length_in_polygons(pieces: DataFrame, polygons: DataFrame, polygon_id: str, band: float = 1000.0) -> DataFrame:
+    """``polygon_id, length_m``: length of the straight ``pieces`` inside each polygon they reach.
+
+    ``pieces`` has ``utm_zone, x1, y1, x2, y2``; a polygon's ``boundary`` has its
+    outer ring first, then holes. What runs along an edge, a hole's too, is inside.
+
+    With every ring turned so that the polygon lies to its left, a point is
+    inside if more edges to its right run up than down. So the length inside
+    is a plain sum over pairs of piece and edge, of the part of the piece that
+    has the edge to its right. Nothing is cut or gathered per piece, and sums
+    are partial before the shuffle. Pairs meet by horizontal bands as in
+    ``point_in_polygon_join``.
+    """
+    turned = F.transform("boundary", lambda r, i: F.when((signed_area(r) < 0) != (i > 0), F.reverse(r)).otherwise(r))
+    edges = polygon_edges(polygons.withColumn("boundary", turned), polygon_id).toDF(polygon_id, "utm_zone", "ex1", "ey1", "ex2", "ey2")
+
+    def banded(df: DataFrame, a: str, b: str) -> DataFrame:
+        first, last = F.floor(F.least(a, b) / band).cast("long"), F.floor(F.greatest(a, b) / band).cast("long")
+        return df.withColumn("_band", F.explode(F.sequence(first, last)))
+
+    x1, y1, x2, y2, ex1, ey1, ex2, ey2 = [F.col(c) for c in ("x1", "y1", "x2", "y2", "ex1", "ey1", "ex2", "ey2")]
+    pairs = banded(pieces, "y1", "y2").join(bounded_broadcast(banded(edges, "ey1", "ey2"), 2_000_000), ["utm_zone", "_band"])
+    pairs = pairs.where(F.greatest(ex1, ex2) >= F.least(x1, x2) - 1)
+
+    # The stretch of the piece that is level with the edge, within the band.
+    level = y1 == y2
+    low = F.greatest(F.least(y1, y2), F.least(ey1, ey2), F.col("_band") * band)
+    high = F.least(F.greatest(y1, y2), F.greatest(ey1, ey2), (F.col("_band") + 1) * band)
+    straddled = (ey1 > y1) != (ey2 > y1)
+    share = F.when(level, straddled.cast("double")).otherwise(F.greatest(high - low, F.lit(0.0)) / F.abs(y2 - y1))
+
+    # How far its two ends lie to the left of the edge.
+    up = F.when(ey2 > ey1, 1.0).otherwise(-1.0)
+
+    def left_by(x, y):
+        return up * ((ex2 - ex1) * (y - ey1) - (ey2 - ey1) * (x - ex1)) / F.hypot(ex2 - ex1, ey2 - ey1)
+
+    def at(y):
+        return x1 + (y - y1) * (x2 - x1) / (y2 - y1)
+
+    a = F.when(level, left_by(x1, y1)).otherwise(left_by(at(low), low))
+    b = F.when(level, left_by(x2, y2)).otherwise(left_by(at(high), high))
+    left = (
+        F.when(F.greatest(F.abs(a), F.abs(b)) <= ALONG_EDGE_M, F.when(up > 0, 1.0).otherwise(0.0))
+        .when(F.least(a, b) >= 0, 1.0)
+        .when(F.greatest(a, b) <= 0, 0.0)
+        .otherwise(F.greatest(a, b) / (F.abs(a) + F.abs(b)))
+    )
+    # A level piece counts as just above its line: along a top edge that is outside.
+    on_top = level & (ey1 == y1) & (ey2 == y1) & (ex2 < ex1)
+    overlap = F.greatest(F.least(F.greatest(x1, x2), ex1) - F.greatest(F.least(x1, x2), ex2), F.lit(0.0))
+    inside = F.when(on_top, overlap).when((ey1 != ey2) & (share > 0), up * F.hypot(x2 - x1, y2 - y1) * share * left)
+    return pairs.groupBy(polygon_id).agg(F.coalesce(F.sum(inside), F.lit(0.0)).alias("length_m"))
+
+
 def lines_near_points(
     points: DataFrame,
     lines: DataFrame,

@@ -14,12 +14,14 @@ from troutline.functions.text import norm_lower
 from troutline.operators.spatial import (
     by_place,
     in_box,
+    length_in_polygons,
     line_segments,
     lines_near_points,
     nearest_join,
     piece_meets_box,
     point_in_polygon_join,
     range_extents,
+    signed_area,
 )
 from troutline.plans.crossings import distinct_assessments, latest_model
 from troutline.plans.fish import keyed_fish
@@ -236,3 +238,27 @@ def road_tenure_nearby(
         F.concat_ws(" ", holder, F.col("map_label")).alias("road_tenure"),
     )
     return pts.drop("utm_zone", "easting", "northing").join(named, "assessment_id", "left")
+
+
+def road_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area, length of active roads and crossings of each watershed group.
+
+    Roads count as far as they lie inside, so a road that crosses a border
+    adds to both sides and splitting it changes nothing.
+    """
+    areas = read_table(spark, tables_dir, "watershed_areas")
+    roads = read_table(spark, tables_dir, "road_lines").where(F.col("life_cycle_status_code") == "ACTIVE")
+    inside = length_in_polygons(line_segments(roads, "road_id", "line"), areas, "watershed_group_code")
+    model = latest_model(spark, tables_dir).select("stream_crossing_id", "utm_zone", "utm_easting", "utm_northing")
+    held = point_in_polygon_join(model, areas, "stream_crossing_id", "watershed_group_code", "utm_easting", "utm_northing")
+    crossings = held.groupBy("watershed_group_code").agg(F.count(F.lit(1)).alias("n_crossings"))
+    sizes = F.transform("boundary", lambda ring, i: F.when(i == 0, 1).otherwise(-1) * F.abs(signed_area(ring)))
+    area = F.aggregate(sizes, F.lit(0.0), lambda total, size: total + size) / 1e6
+    # Sums of parts to the left and right of edges leave noise below a micrometre.
+    km = F.coalesce(F.round(F.col("length_m") / 1000, 9), F.lit(0.0))
+    return (
+        areas.join(inside, "watershed_group_code", "left")
+        .join(crossings, "watershed_group_code", "left")
+        .select("watershed_group_code", area.alias("area_km2"), km.alias("road_km"), F.coalesce("n_crossings", F.lit(0)).alias("n_crossings"))
+        .withColumn("km_per_km2", F.when(F.col("area_km2") != 0, F.col("road_km") / F.col("area_km2")))
+    )

@@ -82,3 +82,48 @@ SELECT a.assessment_id, pscis_crossing_id, my_crossing_reference, d.road_id, cli
        CASE WHEN d.road_id IS NOT NULL THEN concat_ws(' ', trim(client_name), map_label) END AS road_tenure
 FROM a LEFT JOIN d USING (assessment_id) LEFT JOIN r ON r.road_id = d.road_id
 """
+
+# Every piece is cut at every edge it meets; a part is inside where its midpoint is.
+ROAD_DENSITY_SQL = """
+WITH ri AS (SELECT watershed_group_code, utm_zone, unnest(boundary) AS ring, unnest(generate_series(1, len(boundary))) AS k
+            FROM watershed_areas),
+ei AS (SELECT *, unnest(generate_series(1, len(ring) - 1)) AS i FROM ri),
+e AS (SELECT watershed_group_code, utm_zone, k, ring[1].x AS x0, ring[1].y AS y0,
+             ring[i].x AS ax, ring[i].y AS ay, ring[i + 1].x AS zx, ring[i + 1].y AS zy FROM ei),
+area AS (
+  SELECT watershed_group_code, sum(CASE WHEN k = 1 THEN a ELSE -a END) / 1e6 AS area_km2 FROM (
+    SELECT watershed_group_code, k, abs(sum((ax - x0) * (zy - y0) - (zx - x0) * (ay - y0))) / 2 AS a FROM e GROUP BY ALL)
+  GROUP BY ALL),
+li AS (SELECT road_id, utm_zone, line, unnest(generate_series(1, len(line) - 1)) AS i FROM road_lines
+       WHERE life_cycle_status_code = 'ACTIVE'),
+s AS (SELECT row_number() OVER () AS piece, utm_zone, line[i].x AS x1, line[i].y AS y1, line[i + 1].x AS x2, line[i + 1].y AS y2
+      FROM li WHERE line[i].x + line[i].y + line[i + 1].x + line[i + 1].y IS NOT NULL),
+se AS (SELECT s.*, e.*, (x2 - x1) * (zy - ay) - (y2 - y1) * (zx - ax) AS den FROM s JOIN e ON s.utm_zone = e.utm_zone
+       WHERE greatest(ax, zx) >= least(x1, x2) - 1 AND least(ax, zx) <= greatest(x1, x2) + 1
+         AND greatest(ay, zy) >= least(y1, y2) - 1 AND least(ay, zy) <= greatest(y1, y2) + 1),
+len2 AS (SELECT *, (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1) AS l2 FROM se),
+cut AS (
+  SELECT piece, 0.0::DOUBLE AS t FROM s UNION SELECT piece, 1.0 FROM s
+  UNION SELECT piece, ((ax - x1) * (zy - ay) - (ay - y1) * (zx - ax)) / den FROM se WHERE den <> 0
+  UNION SELECT piece, ((ax - x1) * (x2 - x1) + (ay - y1) * (y2 - y1)) / l2 FROM len2 WHERE l2 > 0
+  UNION SELECT piece, ((zx - x1) * (x2 - x1) + (zy - y1) * (y2 - y1)) / l2 FROM len2 WHERE l2 > 0),
+span AS (SELECT piece, t AS t0, lead(t) OVER (PARTITION BY piece ORDER BY t) AS t1 FROM cut WHERE t BETWEEN 0 AND 1),
+mid AS (SELECT row_number() OVER () AS part, utm_zone, x1 + (t0 + t1) / 2 * (x2 - x1) AS px, y1 + (t0 + t1) / 2 * (y2 - y1) AS py,
+               (t1 - t0) * sqrt((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)) AS m
+        FROM span JOIN s USING (piece) WHERE t1 > t0
+        UNION ALL
+        SELECT -stream_crossing_id, utm_zone, utm_easting, utm_northing, NULL FROM modelled_crossings
+        WHERE model_run_id = (SELECT max(model_run_id) FROM modelled_crossings)),
+held AS (
+  SELECT watershed_group_code, part, any_value(m) AS m FROM mid JOIN e USING (utm_zone)
+  GROUP BY ALL
+  HAVING count(*) FILTER ((ay > py) <> (zy > py) AND px < ax + (py - ay) * (zx - ax) / (zy - ay)) % 2 = 1
+    OR bool_or(abs((zx - ax) * (py - ay) - (zy - ay) * (px - ax)) <= 1e-6 * sqrt((zx - ax) * (zx - ax) + (zy - ay) * (zy - ay))
+               AND px BETWEEN least(ax, zx) - 1e-6 AND greatest(ax, zx) + 1e-6
+               AND py BETWEEN least(ay, zy) - 1e-6 AND greatest(ay, zy) + 1e-6)),
+total AS (SELECT watershed_group_code, round(coalesce(sum(m), 0) / 1000, 9) AS road_km, count(*) FILTER (m IS NULL) AS n_crossings
+          FROM held GROUP BY ALL)
+SELECT watershed_group_code, area_km2, coalesce(road_km, 0) AS road_km, coalesce(n_crossings, 0) AS n_crossings,
+       CASE WHEN area_km2 <> 0 THEN coalesce(road_km, 0) / area_km2 END AS km_per_km2
+FROM area LEFT JOIN total USING (watershed_group_code)
+"""
