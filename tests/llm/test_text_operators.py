@@ -6,17 +6,20 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import known_language
+from troutline.llm import chat_format
 from troutline.llm import near_duplicates as near
 from troutline.llm.chat_format import chat_digests, format_chats, read_chat, unescape
-from troutline.llm.decontaminate import drop_contaminated, find_benchmark_passages
+from troutline.llm.decontaminate import build_searches, drop_contaminated, find_benchmark_passages
 from troutline.llm.language_id import UNKNOWN, keep_known_languages, label_spans, label_texts, learn_languages
 from troutline.llm.packing import CONTROL, WindowPacker, encode, pack_documents
 from troutline.llm.private_data import find_private_data, mask, mask_private_data
@@ -95,6 +98,16 @@ def test_chat_round_trip(spark):
     assert chat_digests(format_chats(turns.limit(0))).count() == 0
 
 
+def test_chats_are_copied_alike_in_any_stretch(monkeypatch):
+    # Made up: chat turns, some of them empty.
+    roles, said = ["user", "assistant", "user", "assistant", "user"], pa.array(["héllo", "", "<|x", "y" * 50, ""])
+    whole = chat_format.assemble(roles, said, np.array([0, 2]))
+    for size in (1, 7, 64):
+        monkeypatch.setattr(chat_format, "COPY_BYTES", size)
+        assert chat_format.assemble(roles, said, np.array([0, 2])) == whole
+    assert list(read_chat(whole[0][1].as_py())) == list(zip(roles, said.to_pylist()))[2:]
+
+
 def test_secrets(spark):
     rng = random.Random(1)
     # Made up: random strings in the shape of credentials.
@@ -114,6 +127,20 @@ def test_secrets(spark):
     assert learn_randomness(table.limit(0)).shape == (128, 128)
 
 
+def test_window_tables_stay_small():
+    rng = random.Random(5)
+    # Made up: items in which nearly every word is new, the costliest case.
+    items = [(str(i), words(rng, 80, "abcdefghijklmnop")) for i in range(2000)]
+    size = sum(len(text) for _, text in items)
+    tracemalloc.start()
+    (search,) = build_searches(items)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 20 * size and peak < 40 * size
+    own = items[7][1].encode().split()
+    assert [(start, found) for start, found in search.find([b"x", *own])] == [(i, {"7"}) for i in range(1, len(own) - 8)]
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(2)
     items = [words(rng, n, "abc") for n in (30, 12, 10, 4, 1)] + [None, "", "..."]

@@ -6,8 +6,8 @@ as ``<\\|``, and so on), so no text can forge a turn and every text can be
 read back exactly. The loss mask covers the texts of assistant turns.
 
 Each batch is assembled by column: the lengths of all headers, texts and
-footers give cumulative offsets, and one gather copies every byte into a
-preallocated Arrow buffer.
+footers give cumulative offsets, and gathers of bounded size copy every byte
+into a preallocated Arrow buffer.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from troutline.llm.common import map_batches
 START, END = "<|im_start|>", "<|im_end|>"
 FOOTER = f"{END}\n"
 TRAINED_ROLE = "assistant"
+COPY_BYTES = 1 << 20  # gathered at a time: the indices take 24 bytes per byte
 CHAT_COLUMNS = "part int, n_turns long, formatted string, loss array<struct<start: long, end: long>>"
 
 
@@ -62,7 +63,12 @@ def assemble(roles: list[str], texts: pa.Array, first: np.ndarray) -> tuple[pa.A
     origin = np.stack([ends[which], ends[-1] + at[:-1], np.full(n, ends[-2])], 1).ravel()
     target = np.concatenate([[0], np.cumsum(sizes)])
     buffer = pa.allocate_buffer(int(target[-1]))
-    np.frombuffer(buffer, np.uint8)[:] = source[np.arange(target[-1]) + np.repeat(origin - target[:-1], sizes)]
+    out, move = np.frombuffer(buffer, np.uint8), origin - target[:-1]
+    for a in range(0, int(target[-1]), COPY_BYTES):
+        b = min(a + COPY_BYTES, int(target[-1]))
+        i, j = np.searchsorted(target, a, "right") - 1, np.searchsorted(target, b)
+        widths = np.diff(np.clip(target[i : j + 1], a, b))
+        out[a:b] = source[np.arange(a, b) + np.repeat(move[i:j], widths)]
     offsets = np.append(target[:-1:3][first], target[-1]).astype(np.int32)
     chats = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), buffer)
 

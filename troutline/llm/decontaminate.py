@@ -10,9 +10,11 @@ comparison confirms them. Ordinary text is skipped about nine words at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from troutline.llm.common import bounded_slices, map_batches, publish, table
 
 WINDOW = 10
+MIX = np.uint64(31)  # joins the hashes of neighbouring words
 # Letters A-Z lower-cased, digits and non-ASCII bytes kept, all else blank.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -31,45 +34,79 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WindowSearch:
-    """Wu-Manber tables for windows of one length."""
+    """Wu-Manber tables for the windows of one length.
 
-    def __init__(self, length: int, windows: dict[tuple, set[str]]):
+    Everything is kept in flat arrays: about ten bytes per byte of the items,
+    whatever their words. Words are told apart by their 64-bit hashes while the
+    tables are built; an occurrence is confirmed on the words themselves. A
+    clash in the shift table only makes a jump shorter.
+    """
+
+    def __init__(self, length: int, items: list[tuple[str, str]]):
         self.length, self.block = length, min(2, length)
-        self.far = length - self.block + 1
-        self.shift: dict[tuple, int] = {}
-        self.buckets: dict[tuple, dict[tuple, set[str]]] = {}
-        for window, items in windows.items():
-            for end in range(self.block, length + 1):
-                block = window[end - self.block : end]
-                self.shift[block] = min(self.shift.get(block, self.far), length - end)
-            self.buckets.setdefault((window[-self.block :], window[0]), {})[window] = items
+        self.names = [item for item, _ in items]
+        far = length - self.block + 1
+        lines, codes, sizes = [], [], []
+        for _, text in items:
+            words = words_of(text)
+            lines.append(b" ".join(words))
+            codes.append(np.fromiter(map(hash, words), np.int64, len(words)))
+            sizes.append(np.fromiter(map(len, words), np.int32, len(words)))
+        self.text = b" ".join(lines)
+        owner = np.repeat(np.arange(len(items), dtype=np.int32), [len(c) for c in codes])
+        word, size = np.concatenate(codes).view(np.uint64), np.concatenate(sizes)
+        begin = np.cumsum(size + 1, dtype=np.int64) - size - 1
+        start = np.flatnonzero(owner[: len(owner) - length + 1] == owner[length - 1 :])
+
+        blocks = word[:-1] * MIX + word[1:] if self.block == 2 else word
+        self.mask = (1 << int(4 * len(word)).bit_length()) - 1
+        shift = np.full(self.mask + 1, far, np.uint8)
+        for left in range(far - 1, -1, -1):  # the smallest shift is written last
+            shift[blocks[start + far - 1 - left] & np.uint64(self.mask)] = left
+        self.shift = shift.tobytes()
+
+        key, whole = blocks[start + far - 1] * MIX + word[start], word[start]
+        for j in range(1, length):
+            whole = whole * MIX + word[start + j]
+        order = np.lexsort((whole, key))
+        start, key = start[order], key[order]
+        new = np.ones(len(start), bool)
+        new[1:] = np.any([word[start[1:] + j] != word[start[:-1] + j] for j in range(length)], axis=0)
+        first = np.flatnonzero(new)
+        self.keys = memoryview(key[first])
+        self.begin, self.end = begin[start[first]], (begin + size)[start[first] + length - 1]
+        self.owners, self.first = owner[start], np.append(first, len(start))
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """(start, items) of every window that occurs."""
-        end, size, block, far, shift = self.length, self.length, self.block, self.far, self.shift
+        end, size, pair, shift, mask = self.length, self.length, self.block == 2, self.shift, self.mask
+        mix = int(MIX)
         while end <= len(words):
-            last = tuple(words[end - block : end])
-            jump = shift.get(last, far)
+            last = hash(words[end - 1])
+            if pair:
+                last += hash(words[end - 2]) * mix
+            jump = shift[last & mask]
             if jump:
                 end += jump
                 continue
-            near = self.buckets.get((last, words[end - size]))
-            items = near and near.get(tuple(words[end - size : end]))
-            if items:
-                yield end - size, items
+            key = (last * mix + hash(words[end - size])) & 0xFFFFFFFFFFFFFFFF
+            i = bisect_left(self.keys, key)
+            while i < len(self.keys) and self.keys[i] == key:
+                if self.text[self.begin[i] : self.end[i]] == b" ".join(words[end - size : end]):
+                    yield end - size, {self.names[o] for o in self.owners[self.first[i] : self.first[i + 1]]}
+                i += 1
             end += 1
 
 
 def build_searches(items: list[tuple[str, str]]) -> list[WindowSearch]:
     """Searches over all windows of the items, one per window length; an item
     of fewer words than a window is one shorter window."""
-    by_length: dict[int, dict[tuple, set[str]]] = {}
+    by_length: dict[int, list[tuple[str, str]]] = {}
     for item, text in items:
-        words = words_of(text)
-        size = min(WINDOW, len(words))
-        for i in range(len(words) - size + 1 if size else 0):
-            by_length.setdefault(size, {}).setdefault(tuple(words[i : i + size]), set()).add(item)
-    return [WindowSearch(n, windows) for n, windows in sorted(by_length.items())]
+        size = min(WINDOW, len(words_of(text)))
+        if size:
+            by_length.setdefault(size, []).append((item, text))
+    return [WindowSearch(n, part) for n, part in sorted(by_length.items())]
 
 
 def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
