@@ -3,6 +3,7 @@ hand-built networks."""
 
 from __future__ import annotations
 
+import glob
 import os
 
 import numpy as np
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir, duck
 from troutline.operators.network import euler_ranks, path_to_outlet, subtree_sums, with_parent
+from troutline.operators.stage import stage_rounds
 from troutline.plans import network as N
 from troutline.plans import network_sql as Q
+from troutline.sources.workspace import checkpoint_root
 
 CASES = {
     "segment_outlet_paths": (N.segment_outlet_paths, Q.SEGMENT_OUTLET_PATHS_SQL),
@@ -83,3 +86,15 @@ def test_next_sibling_spreads_a_parent_with_many_children(spark):
         for a, b in zip(sids, sids[1:] + [None]):
             want[a] = b
     assert got == want
+
+
+def test_only_the_last_round_stays_on_disk(spark):
+    folder = f"{checkpoint_root(spark)}/troutline/_stages"
+    numbers = spark.range(10).withColumn("left", F.col("id"))
+    fewer = lambda state: state.withColumn("left", F.greatest(F.col("left") - 2, F.lit(0)))
+    done = stage_rounds(numbers, F.col("left") > 0, fewer, "counting-down", 5)
+    assert done.agg(F.count("left"), F.max("left")).first() == (10, 0)
+    kept = glob.glob(f"{folder.removeprefix('file:')}/counting-down-*")
+    assert len(kept) == 1
+    with pytest.raises(ValueError):
+        stage_rounds(numbers, F.col("left") > 0, fewer, "counting-down", 4)

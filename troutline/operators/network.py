@@ -24,25 +24,17 @@ short and a lost executor costs one round, not the whole job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troutline.operators.joins import left_join_nonnull
 from troutline.operators.ordered import with_previous
-from troutline.operators.stage import stage, stage_counting
+from troutline.operators.stage import stage, stage_rounds
 
 # Pointer doubling follows 2^48 steps in so many rounds; only a loop is longer.
 MAX_ROUNDS = 48
 
 
-def _rounds() -> Iterator[int]:
-    """Round numbers for a doubling loop, which leaves when no node is active."""
-    yield from range(MAX_ROUNDS)
-    raise ValueError("the downstream pointers form a loop")
-
-
 def with_parent(segments: DataFrame, id_col: str = "segment_id", down_col: str = "downstream_segment_id") -> DataFrame:
     """Add ``parent``: the downstream segment when it exists in the table, else null."""
     ids = segments.select(F.col(id_col).alias("_pid"), F.lit(True).alias("_present"))
@@ -65,10 +57,8 @@ def path_to_outlet(nodes: DataFrame, sums: dict[str, Column], maxes: dict[str, C
         *[expr.alias(name) for name, expr in sums.items()],
         *[expr.alias(name) for name, expr in maxes.items()],
     )
-    state, n_active = stage_counting(state, F.col("jump").isNotNull(), "paths")
-    for _ in _rounds():
-        if n_active == 0:
-            break
+
+    def double(state: DataFrame) -> DataFrame:
         active = state.where(F.col("jump").isNotNull())
         look = state.select(
             F.col("segment_id").alias("_j"),
@@ -85,9 +75,9 @@ def path_to_outlet(nodes: DataFrame, sums: dict[str, Column], maxes: dict[str, C
             *[(F.coalesce(F.col(c), F.lit(0.0)) + F.coalesce(F.col(f"_{c}"), F.lit(0.0))).alias(c) for c in sums],
             *[F.greatest(F.col(c), F.col(f"_{c}")).alias(c) for c in maxes],
         )
-        state, n_active = stage_counting(
-            state.where(F.col("jump").isNull()).unionByName(step), F.col("jump").isNotNull(), "paths"
-        )
+        return state.where(F.col("jump").isNull()).unionByName(step)
+
+    state = stage_rounds(state, F.col("jump").isNotNull(), double, "paths", MAX_ROUNDS)
     return state.drop("jump").withColumnRenamed("last", "outlet_id")
 
 
@@ -101,10 +91,8 @@ def nearest_marked_below(nodes: DataFrame, marked: Column) -> DataFrame:
         F.when(marked, F.lit(None).cast("long")).otherwise(F.col("parent")).alias("jump"),
         F.when(marked, F.col("segment_id")).alias("found"),
     )
-    state, n_active = stage_counting(state, F.col("jump").isNotNull(), "marked")
-    for _ in _rounds():
-        if n_active == 0:
-            break
+
+    def double(state: DataFrame) -> DataFrame:
         active = state.where(F.col("jump").isNotNull())
         look = state.select(F.col("segment_id").alias("_j"), F.col("jump").alias("_jump"), F.col("found").alias("_found"))
         step = active.join(look, active["jump"] == look["_j"]).select(
@@ -112,9 +100,9 @@ def nearest_marked_below(nodes: DataFrame, marked: Column) -> DataFrame:
             F.when(F.col("_found").isNotNull(), F.lit(None).cast("long")).otherwise(F.col("_jump")).alias("jump"),
             F.col("_found").alias("found"),
         )
-        state, n_active = stage_counting(
-            state.where(F.col("jump").isNull()).unionByName(step), F.col("jump").isNotNull(), "marked"
-        )
+        return state.where(F.col("jump").isNull()).unionByName(step)
+
+    state = stage_rounds(state, F.col("jump").isNotNull(), double, "marked", MAX_ROUNDS)
     return state.select("segment_id", F.col("found").alias("marked_below"))
 
 
@@ -128,10 +116,8 @@ def chain_below(tree: DataFrame, items: str, total: str) -> DataFrame:
     state = tree.select(
         "node", F.col("up").alias("jump"), F.col(items).alias("chain"), F.col(total).alias("chain_total")
     )
-    state, n_active = stage_counting(state, F.col("jump").isNotNull(), "chain")
-    for _ in _rounds():
-        if n_active == 0:
-            break
+
+    def double(state: DataFrame) -> DataFrame:
         active = state.where(F.col("jump").isNotNull())
         look = state.select(
             F.col("node").alias("_j"), F.col("jump").alias("_jump"), F.col("chain").alias("_chain"), F.col("chain_total").alias("_t")
@@ -142,9 +128,9 @@ def chain_below(tree: DataFrame, items: str, total: str) -> DataFrame:
             F.concat(F.col("chain"), F.col("_chain")).alias("chain"),
             (F.col("chain_total") + F.col("_t")).alias("chain_total"),
         )
-        state, n_active = stage_counting(
-            state.where(F.col("jump").isNull()).unionByName(step), F.col("jump").isNotNull(), "chain"
-        )
+        return state.where(F.col("jump").isNull()).unionByName(step)
+
+    state = stage_rounds(state, F.col("jump").isNotNull(), double, "chain", MAX_ROUNDS)
     return state.drop("jump")
 
 
@@ -186,10 +172,8 @@ def euler_ranks(nodes: DataFrame) -> DataFrame:
         down.unionByName(up)
         .withColumn("d", F.when(F.col("snode").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"))
     )
-    state, n_active = stage_counting(state, F.col("snode").isNotNull(), "tour")
-    for _ in _rounds():
-        if n_active == 0:
-            break
+
+    def double(state: DataFrame) -> DataFrame:
         active = state.where(F.col("snode").isNotNull())
         look = state.select(
             F.col("node").alias("_n"), F.col("kind").alias("_k"), F.col("snode").alias("_sn"), F.col("skind").alias("_sk"), F.col("d").alias("_d")
@@ -197,9 +181,9 @@ def euler_ranks(nodes: DataFrame) -> DataFrame:
         step = active.join(look, (active["snode"] == look["_n"]) & (active["skind"] == look["_k"])).select(
             "node", "kind", F.col("_sn").alias("snode"), F.col("_sk").alias("skind"), (F.col("d") + F.col("_d")).alias("d")
         )
-        state, n_active = stage_counting(
-            state.where(F.col("snode").isNull()).unionByName(step), F.col("snode").isNotNull(), "tour"
-        )
+        return state.where(F.col("snode").isNull()).unionByName(step)
+
+    state = stage_rounds(state, F.col("snode").isNotNull(), double, "tour", MAX_ROUNDS)
     return state.groupBy(F.col("node").alias("segment_id")).agg(
         F.max(F.when(F.col("kind") == 0, F.col("d"))).alias("rank_down"),
         F.max(F.when(F.col("kind") == 1, F.col("d"))).alias("rank_up"),

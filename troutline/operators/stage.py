@@ -11,6 +11,7 @@ out of memory.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 from troutline.sources.workspace import checkpoint_root
 
 
+def _new_path(df: DataFrame, label: str) -> str:
+    return f"{checkpoint_root(df.sparkSession)}/troutline/_stages/{label}-{uuid.uuid4().hex}"
+
+
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/troutline/_stages/{label}-{uuid.uuid4().hex}"
+    path = _new_path(df, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def stage_counting(df: DataFrame, condition: Column, label: str = "stage") -> tuple[DataFrame, int]:
@@ -34,3 +38,24 @@ def stage_counting(df: DataFrame, condition: Column, label: str = "stage") -> tu
     obs = Observation(label)
     staged = stage(df.observe(obs, F.count_if(condition).alias("n")), label)
     return staged, int(obs.get["n"])
+
+
+def stage_rounds(state: DataFrame, active: Column, step: Callable[[DataFrame], DataFrame], label: str, max_rounds: int) -> DataFrame:
+    """Repeat ``step`` on the stored state until no row is ``active``.
+
+    Each round is removed once the next one is written, so the loop takes the
+    disk of two rounds however long it runs. Raises ``ValueError`` if rows are
+    still active after ``max_rounds``.
+    """
+    spark, before = state.sparkSession, None
+    for _ in range(max_rounds + 1):
+        path, seen = _new_path(state, label), Observation(label)
+        state.observe(seen, F.count_if(active).alias("n")).write.parquet(path)
+        if before:
+            old = spark._jvm.org.apache.hadoop.fs.Path(before)
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        state, before = spark.read.parquet(path), path
+        if not seen.get["n"]:
+            return state
+        state = step(state)
+    raise ValueError(f"{label}: rows are still active after {max_rounds} rounds, as with pointers in a loop")
