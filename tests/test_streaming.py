@@ -74,3 +74,23 @@ def test_stream_on_whole_table(spark, scratch, scale, job, sql):
     tables = data_dir(scale)
     got = job(spark, tables, out_dir=os.path.join(scratch, "out"))
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(tables), sql), job.__name__)
+
+
+def test_waiting_files_share_a_batch(spark, scratch):
+    tables = data_dir("sf0.001")
+    inputs = _stage_inputs(scratch, tables, "tag_reads", "log_name, line_no", parts=4, keep=4)
+    job = lambda: S.tag_read_stream(spark, inputs, out_dir=os.path.join(scratch, "out"), pattern="tag_reads_part*.parquet")
+    assert_same_rows(rows_of_spark(job()), rows_of_duck(duck(tables), Q.TAG_READ_STREAM_SQL))
+    (checkpoint,) = [d for d in os.listdir(os.path.join(scratch, "out")) if "checkpoint" in d]
+    commits = os.path.join(scratch, "out", checkpoint, "commits")
+    assert sorted(f for f in os.listdir(commits) if f.isdigit()) == ["0"]
+
+
+def test_empty_keys_stay_the_same_row(spark, scratch):
+    inputs, out = os.path.join(scratch, "inputs"), os.path.join(scratch, "out")
+    row = "SELECT '  ' AS station, DATE '2020-01-02' AS flow_date, 1.5 AS value, 'E' AS symbol"
+    os.makedirs(inputs)
+    for i in range(2):  # the same made-up download twice, in two runs
+        duckdb.sql(f"COPY ({row}) TO '{inputs}/flows{i}.parquet' (FORMAT parquet)")
+        got = rows_of_spark(S.flow_ingest(spark, inputs, out_dir=out, pattern="flows*.parquet").select("station", "is_estimated"))
+        assert got == [("", True)]

@@ -27,13 +27,17 @@ from troutline.sources.workspace import job_dir, path_exists
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: StructType, pattern: str, max_files: int = 1
+    spark: SparkSession, folder: str, schema: StructType, pattern: str, max_bytes: int = 64 << 30
 ) -> DataFrame:
-    """Parquet files named like ``pattern`` in ``folder``, as a stream, a few files per batch."""
+    """Parquet files named like ``pattern`` in ``folder``, as a stream.
+
+    A batch takes as many waiting files as fit in ``max_bytes``, at least one,
+    so many small downloads cost one merge and a backlog comes in parts.
+    """
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxBytesPerTrigger", max_bytes)
         .parquet(folder)
     )
 
@@ -46,6 +50,8 @@ def _append_new(batch: DataFrame, table: str, keys: list[str], partition_by: str
     if path_exists(spark, table):
         stored = spark.read.schema(batch.schema).parquet(table).select(*keys)
         if partition_by:
+            # An empty text comes back from a partition's name as null.
+            stored = stored.withColumn(partition_by, F.coalesce(partition_by, F.lit("")))
             # Only the partitions this batch touches are read (partition pruning).
             stored = stored.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
         rows = rows.join(stored, keys, "left_anti")
@@ -81,7 +87,8 @@ def flow_ingest(
         F.coalesce(norm_lower("symbol") == "e", F.lit(False)).alias("is_estimated"),
     )
     _run(src, f"{base}/_checkpoint", lambda df, _: _append_new(df, table, ["station", "flow_date"], "station"))
-    return spark.read.schema(src.schema).parquet(table).select(*FLOW_COLUMNS)
+    stored = spark.read.schema(src.schema).parquet(table)
+    return stored.withColumn("station", F.coalesce("station", F.lit(""))).select(*FLOW_COLUMNS)
 
 
 TAG_COLUMNS = ["log_name", "line_no", "read_time", "tag_id", "in_year"]
@@ -90,13 +97,13 @@ TAG_COLUMNS = ["log_name", "line_no", "read_time", "tag_id", "in_year"]
 def tag_read_stream(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, pattern: str = "tag_reads.parquet"
 ) -> DataFrame:
-    """Parse reader-log lines into dated tag reads keyed by (log, line).
+    """Parse reader-log lines into dated tag reads keyed by (log, line), stored by log.
 
     ``in_year`` tells whether the read's year is the year in the log's name;
     lines with another year's date are kept and flagged, not dropped.
     """
     base = out_dir or job_dir(spark, "tag_read_stream", tables_dir)
-    table = f"{base}/tag_reads"
+    table = f"{base}/reads_by_log"
     parsed = parse_tag_lines(file_stream(spark, tables_dir, SCHEMAS["tag_reads"], pattern))
     read_time = parse_dmy_time(F.col("date_text"))
     log_year = F.regexp_extract(F.col("log_name"), r"(\d{4})", 1).try_cast("int")
@@ -107,8 +114,9 @@ def tag_read_stream(
         "tag_id",
         F.coalesce(F.year(read_time) == log_year, F.lit(False)).alias("in_year"),
     )
-    _run(src, f"{base}/_checkpoint", lambda df, _: _append_new(df, table, ["log_name", "line_no"]))
-    return spark.read.parquet(table).select(*TAG_COLUMNS)
+    _run(src, f"{base}/_checkpoint_by_log", lambda df, _: _append_new(df, table, ["log_name", "line_no"], "log_name"))
+    stored = spark.read.schema(src.schema).parquet(table)
+    return stored.withColumn("log_name", F.coalesce("log_name", F.lit(""))).select(*TAG_COLUMNS)
 
 
 STATE_COLUMNS = ["site_id", "assessment_id", "date_time_start", "source", "n_assessments"]
