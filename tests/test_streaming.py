@@ -76,6 +76,21 @@ def test_stream_on_whole_table(spark, scratch, scale, job, sql):
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(tables), sql), job.__name__)
 
 
+@pytest.mark.parametrize(
+    "job,table,order,sql",
+    [
+        (S.flow_ingest, "daily_flows", "flow_date, station", Q.FLOW_INGEST_SQL),
+    ],
+)
+def test_table_stored_as_a_folder_of_parts(spark, scratch, job, table, order, sql):
+    tables, inputs = data_dir("sf0.001"), os.path.join(scratch, "inputs")
+    os.makedirs(os.path.join(inputs, f"{table}.parquet"))
+    _split(tables, table, order, 3, os.path.join(inputs, f"{table}.parquet"))
+    duckdb.sql(f"COPY (SELECT * FROM '{tables}/crossing_ids.parquet') TO '{inputs}/crossing_ids.parquet' (FORMAT parquet)")
+    got = job(spark, inputs, out_dir=os.path.join(scratch, "out"))
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(tables), sql), table)
+
+
 def test_waiting_files_share_a_batch(spark, scratch):
     tables = data_dir("sf0.001")
     inputs = _stage_inputs(scratch, tables, "tag_reads", "log_name, line_no", parts=4, keep=4)

@@ -29,17 +29,14 @@ from troutline.sources.workspace import job_dir, path_exists
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, pattern: str, max_bytes: int = 64 << 30
 ) -> DataFrame:
-    """Parquet files named like ``pattern`` in ``folder``, as a stream.
+    """Parquet files, or folders of part files, named like ``pattern`` in ``folder``, as a stream.
 
     A batch takes as many waiting files as fit in ``max_bytes``, at least one,
     so many small downloads cost one merge and a backlog comes in parts.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxBytesPerTrigger", max_bytes)
-        .parquet(folder)
-    )
+    # In braces even a plain name is a pattern, which may match a file or a folder.
+    path = f"{folder.rstrip('/')}/{{{pattern}}}"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(path)
 
 
 def _append_new(batch: DataFrame, table: str, keys: list[str], partition_by: str | None = None) -> None:
