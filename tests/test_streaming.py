@@ -81,6 +81,7 @@ def test_stream_on_whole_table(spark, scratch, scale, job, sql):
     [
         (S.flow_ingest, "daily_flows", "flow_date, station", Q.FLOW_INGEST_SQL),
         (S.tag_read_stream, "tag_reads", "log_name, line_no", Q.TAG_READ_STREAM_SQL),
+        (S.assessment_current_state, "crossing_assessments", "assessment_id", Q.ASSESSMENT_CURRENT_STATE_SQL),
     ],
 )
 def test_table_stored_as_a_folder_of_parts(spark, scratch, job, table, order, sql):
