@@ -309,6 +309,17 @@ def test_scripts_of_no_learned_language(spark):
     assert sorted(r.doc_id for r in kept) == [0, 1, 5, 6]
 
 
+def test_texts_unlike_all_learned_languages(spark):
+    # Made-up languages; the third uses the same letters in other orders.
+    rng = random.Random(8)
+    sounds = {"xx": ["ka", "ti", "ro"], "yy": ["sch", "ung", "ei"], "other": ["kto", "gsi", "rhea"]}
+    say = lambda lang, n: " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(n))
+    model = learn_languages(docs(spark, [say(lang, 30) for lang in ("xx", "yy") * 40], ["xx", "yy"] * 40))
+    texts = [say("xx", 50), say("other", 50), f"{say('xx', 30)} {say('yy', 30)}", say("other", 1), f"{say('yy', 50)} {say('other', 10)}"]
+    kept = keep_known_languages(docs(spark, texts), model).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 2, 3, 4]
+
+
 def test_language_stage_without_labels(spark):
     texts = ["the cat", "кошка", "猫", "12", "", None]
     unlabelled = docs(spark, texts, [None] * len(texts))

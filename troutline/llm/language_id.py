@@ -232,21 +232,41 @@ def label_spans(
     )
 
 
-def keep_known_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def likely_in_a_language(texts: list[str | None], model: LanguageModel, penalty: float) -> np.ndarray:
+    """Whether the languages that the words are labelled with explain each text.
+
+    They do not if its letters are likelier as triples drawn at random, by more
+    than a switch of language costs. Words in scripts that their language does
+    not use say nothing either way.
+    """
+    words, n = split_words(texts), len(texts)
+    if not len(words.start) or not model.languages:
+        return np.ones(n, bool)
+    scores = model.scores(words)
+    labels = label_words(scores, words.text, n, penalty)
+    gain = scores[np.arange(len(labels)), labels] + np.log(FEATURES) * (words.end - words.start)
+    return np.bincount(words.text, gain * model.scripts[labels, words.script], n) >= -penalty
+
+
+def keep_known_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text", penalty: float = PENALTY) -> DataFrame:
     """``documents`` without the rows whose text is in no language of the
-    model: null texts, texts without letters, and texts with most letters in
-    scripts that none of its languages uses. A model without languages keeps
-    every text with a letter. All columns stay as they are."""
+    model: null texts, texts without letters, texts with most letters in
+    scripts that none of its languages uses, and texts that are unlike all its
+    languages once every word has the label that fits it best. A model without
+    languages keeps every text with a letter. All columns stay as they are."""
     used = model.scripts.any(axis=0) if model.languages else np.ones(N_SCRIPTS, bool)
 
-    def is_known(text: str | None) -> bool:
+    def has_known_script(text: str | None) -> bool:
         codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
         codes = codes[letters()[codes] > 0]
         return len(codes) > 0 and 2 * int(used[scripts_of(codes)].sum()) >= len(codes)
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
-        return pd.Series([is_known(t) for t in texts], dtype=bool)
+        kept = np.array([has_known_script(t) for t in texts], bool)
+        for start in range(0, len(texts), 256):
+            kept[start : start + 256] &= likely_in_a_language(texts.iloc[start : start + 256].tolist(), model, penalty)
+        return pd.Series(kept)
 
     return documents.where(known(F.col(text_col)))
 
