@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir, duck
-from troutline.operators.network import euler_ranks, path_to_outlet, subtree_sums, with_parent
+from troutline.operators import network
+from troutline.operators.network import euler_ranks, follow, path_to_outlet, subtree_sums, with_parent
 from troutline.operators.stage import stage_rounds
 from troutline.plans import network as N
 from troutline.plans import network_sql as Q
@@ -54,6 +55,27 @@ def test_subtree_sums_on_a_small_forest(spark):
     assert sums == {1: 10.0, 2: 6.0, 3: 3.0, 4: 4.0, 10: 21.0, 11: 11.0, 99: 99.0}
 
 
+def test_long_paths_store_a_few_times_their_rows(spark, monkeypatch):
+    # One river of 3,000 segments with a side stream at every third.
+    below = {i: i - 1 if i else None for i in range(3000)} | {10_000 + i: i for i in range(0, 3000, 3)}
+    rows = [(i, to, [i], float(i)) for i, to in below.items()]
+    state = spark.createDataFrame(rows, "id long, to long, first array<long>, most double")
+    stored = []
+
+    def counted(df, label, condition=None):
+        path, n = store(df, label, condition)
+        stored.append(n)
+        return path, n
+
+    store = network.store
+    monkeypatch.setattr(network, "store", counted)
+    merge = {"first": lambda own, after: F.slice(F.concat(own, after), 1, 3), "most": F.greatest}
+    got = {r.id: (r.first, r.most) for r in follow(state, ["id"], ["to"], merge, "river", doubled_rows=500).collect()}
+    line = lambda i: [i, *range(below[i] if below[i] is not None else 0, -1, -1)] if i else [0]
+    assert got == {i: (line(i)[:3], float(i)) for i in below}
+    assert len(stored) > 4 and sum(stored) < 6 * len(below)
+
+
 def test_power_fit_leaves_the_common_line_row_by_row(spark):
     # Group "a": y = 2 + 0.5 x exactly; group "b": one row; "c" has none.
     rows = [("a", x, 2.0 + 0.5 * x) for x in (0.0, 1.0, 2.5, 4.0)] + [("b", 1.0, 5.0)]

@@ -1,17 +1,17 @@
 """Tree operators for stream networks given as downstream pointers.
 
-Everything here runs in O(log depth) rounds of distributed joins, and never
+Everything here runs in a logarithmic number of rounds of distributed joins, and never
 emits (segment, ancestor) pairs, which would grow with the square of the
 path length on long main stems:
 
-* ``path_to_outlet`` - pointer doubling: each segment's outlet, depth,
+* ``path_to_outlet`` - pointers followed: each segment's outlet, depth,
   length below it and maxima along its path.
-* ``nearest_marked_below`` - pointer doubling: the first marked segment at
+* ``nearest_marked_below`` - pointers followed: the first marked segment at
   or below each segment (for example the next barrier downstream).
-* ``chain_below`` - pointer doubling over a marked sub-tree, concatenating
+* ``chain_below`` - pointers followed in a marked sub-tree, concatenating
   per-node arrays and sums along the path.
 * ``euler_ranks`` + ``subtree_sums`` - an Euler tour of each tree, ranked by
-  pointer doubling (list ranking), turns "sum over everything upstream"
+  following pointers (list ranking), turns "sum over everything upstream"
   into a difference of two prefix sums. Prefix sums are computed in rank
   buckets with per-bucket offsets, so even one very large tree is spread
   over many tasks.
@@ -24,15 +24,85 @@ short and a lost executor costs one round, not the whole job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troutline.operators.joins import left_join_nonnull
 from troutline.operators.ordered import with_previous
-from troutline.operators.stage import stage, stage_rounds
+from troutline.operators.stage import remove_stored, stage, stage_rounds, store
 
 # Pointer doubling follows 2^48 steps in so many rounds; only a loop is longer.
 MAX_ROUNDS = 48
+# Pointer doubling stores all rows in every round; more rows than these are thinned out first.
+DOUBLED_ROWS = 1 << 18
+
+
+def follow(
+    state: DataFrame, key: list[str], to: list[str], merge: dict[str, Callable[[Column, Column], Column]], label: str, doubled_rows: int = DOUBLED_ROWS
+) -> DataFrame:
+    """Merge each row's values with those of every row that its pointers lead to.
+
+    ``to`` names the ``key`` of the next row, or is null at the end. ``merge``
+    says for each value how a row's own and the merged value after it combine.
+    Returns ``key`` and the values.
+
+    In each round a random quarter of the rows is taken out, no two of them in
+    line, and the pointers to them lead past them. The few rows left are solved
+    by pointer doubling. Then the others come back, last ones first, and need
+    one look at the row after them. All rounds together thus store and shuffle
+    a fixed multiple of the rows, however long the paths are.
+    """
+    spark, columns = state.sparkSession, [*key, *to, *merge]
+
+    def drawn(names: list[str], n: int) -> Column:
+        return F.xxhash64(*names, F.lit(n)).bitwiseAND(F.lit(1)) == 1
+
+    def after(rows: DataFrame, later: DataFrame, how: str, pointers: list[str]) -> DataFrame:
+        """``rows`` merged with the row of ``later`` that they point to, if there is one."""
+        later = later.select(*[F.col(c).alias(f"_{c}") for c in [*key, *pointers, *merge]])
+        met = F.col(f"_{key[0]}").isNotNull()
+        same = [F.col(t) == F.col(f"_{k}") for t, k in zip(to, key)]
+        return rows.join(later, same, how).select(
+            *key,
+            *[F.when(met, F.col(f"_{t}")).otherwise(F.col(t)).alias(t) for t in pointers],
+            *[F.when(met, fn(F.col(c), F.col(f"_{c}"))).otherwise(F.col(c)).alias(c) for c, fn in merge.items()],
+        )
+
+    rounds: list[str] = []
+    path, n = store(state.select(*columns), label)
+    state = spark.read.parquet(path)
+    while n > doubled_rows and len(rounds) < MAX_ROUNDS:
+        i = len(rounds)
+        past = F.col(to[0]).isNotNull() & ~drawn(to, i)
+        out = F.col(to[0]).isNotNull() & ~drawn(key, i) & drawn(to, i)
+        thinned = state.where(~out & ~past).unionByName(after(state.where(past), state.where(out), "left", to))
+        rounds.append(path)
+        path, n = store(thinned, label)
+        state = spark.read.parquet(path)
+
+    active = F.col(to[0]).isNotNull()
+    double = lambda rows: rows.where(~active).unionByName(after(rows.where(active), rows, "inner", to))
+    done = stage_rounds(state, active, double, label, MAX_ROUNDS).drop(*to)
+    remove_stored(spark, path)
+    if not rounds:
+        return done
+    solved = [store(done, label)[0]]
+    for i in reversed(range(len(rounds))):
+        rows = spark.read.parquet(rounds[i]).where(F.col(to[0]).isNotNull() & ~drawn(key, i) & drawn(to, i))
+        back = after(rows, spark.read.parquet(*solved).where(drawn(key, i)), "inner", [])
+        solved.append(store(back, label)[0])
+        remove_stored(spark, rounds[i])
+    return spark.read.parquet(*solved)
+
+
+def _add(own: Column, after: Column) -> Column:
+    return own + after
+
+
+def _last(own: Column, after: Column) -> Column:
+    return after
 
 
 def with_parent(segments: DataFrame, id_col: str = "segment_id", down_col: str = "downstream_segment_id") -> DataFrame:
@@ -58,27 +128,9 @@ def path_to_outlet(nodes: DataFrame, sums: dict[str, Column], maxes: dict[str, C
         *[expr.alias(name) for name, expr in maxes.items()],
     )
 
-    def double(state: DataFrame) -> DataFrame:
-        active = state.where(F.col("jump").isNotNull())
-        look = state.select(
-            F.col("segment_id").alias("_j"),
-            F.col("jump").alias("_jump"),
-            F.col("last").alias("_last"),
-            F.col("n_path").alias("_n"),
-            *[F.col(c).alias(f"_{c}") for c in list(sums) + list(maxes)],
-        )
-        step = active.join(look, active["jump"] == look["_j"]).select(
-            "segment_id",
-            F.col("_jump").alias("jump"),
-            F.col("_last").alias("last"),
-            (F.col("n_path") + F.col("_n")).alias("n_path"),
-            *[(F.coalesce(F.col(c), F.lit(0.0)) + F.coalesce(F.col(f"_{c}"), F.lit(0.0))).alias(c) for c in sums],
-            *[F.greatest(F.col(c), F.col(f"_{c}")).alias(c) for c in maxes],
-        )
-        return state.where(F.col("jump").isNull()).unionByName(step)
-
-    state = stage_rounds(state, F.col("jump").isNotNull(), double, "paths", MAX_ROUNDS)
-    return state.drop("jump").withColumnRenamed("last", "outlet_id")
+    add_known = lambda own, after: F.coalesce(own, F.lit(0.0)) + F.coalesce(after, F.lit(0.0))
+    merge = {"last": _last, "n_path": _add, **dict.fromkeys(sums, add_known), **dict.fromkeys(maxes, F.greatest)}
+    return follow(state, ["segment_id"], ["jump"], merge, "paths").withColumnRenamed("last", "outlet_id")
 
 
 def nearest_marked_below(nodes: DataFrame, marked: Column) -> DataFrame:
@@ -92,18 +144,8 @@ def nearest_marked_below(nodes: DataFrame, marked: Column) -> DataFrame:
         F.when(marked, F.col("segment_id")).alias("found"),
     )
 
-    def double(state: DataFrame) -> DataFrame:
-        active = state.where(F.col("jump").isNotNull())
-        look = state.select(F.col("segment_id").alias("_j"), F.col("jump").alias("_jump"), F.col("found").alias("_found"))
-        step = active.join(look, active["jump"] == look["_j"]).select(
-            "segment_id",
-            F.when(F.col("_found").isNotNull(), F.lit(None).cast("long")).otherwise(F.col("_jump")).alias("jump"),
-            F.col("_found").alias("found"),
-        )
-        return state.where(F.col("jump").isNull()).unionByName(step)
-
-    state = stage_rounds(state, F.col("jump").isNotNull(), double, "marked", MAX_ROUNDS)
-    return state.select("segment_id", F.col("found").alias("marked_below"))
+    found = follow(state, ["segment_id"], ["jump"], {"found": _last}, "marked")
+    return found.withColumnRenamed("found", "marked_below")
 
 
 def chain_below(tree: DataFrame, items: str, total: str) -> DataFrame:
@@ -117,21 +159,7 @@ def chain_below(tree: DataFrame, items: str, total: str) -> DataFrame:
         "node", F.col("up").alias("jump"), F.col(items).alias("chain"), F.col(total).alias("chain_total")
     )
 
-    def double(state: DataFrame) -> DataFrame:
-        active = state.where(F.col("jump").isNotNull())
-        look = state.select(
-            F.col("node").alias("_j"), F.col("jump").alias("_jump"), F.col("chain").alias("_chain"), F.col("chain_total").alias("_t")
-        )
-        step = active.join(look, active["jump"] == look["_j"]).select(
-            "node",
-            F.col("_jump").alias("jump"),
-            F.concat(F.col("chain"), F.col("_chain")).alias("chain"),
-            (F.col("chain_total") + F.col("_t")).alias("chain_total"),
-        )
-        return state.where(F.col("jump").isNull()).unionByName(step)
-
-    state = stage_rounds(state, F.col("jump").isNotNull(), double, "chain", MAX_ROUNDS)
-    return state.drop("jump")
+    return follow(state, ["node"], ["jump"], {"chain": F.concat, "chain_total": _add}, "chain")
 
 
 def next_sibling(children: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -173,17 +201,7 @@ def euler_ranks(nodes: DataFrame) -> DataFrame:
         .withColumn("d", F.when(F.col("snode").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long"))
     )
 
-    def double(state: DataFrame) -> DataFrame:
-        active = state.where(F.col("snode").isNotNull())
-        look = state.select(
-            F.col("node").alias("_n"), F.col("kind").alias("_k"), F.col("snode").alias("_sn"), F.col("skind").alias("_sk"), F.col("d").alias("_d")
-        )
-        step = active.join(look, (active["snode"] == look["_n"]) & (active["skind"] == look["_k"])).select(
-            "node", "kind", F.col("_sn").alias("snode"), F.col("_sk").alias("skind"), (F.col("d") + F.col("_d")).alias("d")
-        )
-        return state.where(F.col("snode").isNull()).unionByName(step)
-
-    state = stage_rounds(state, F.col("snode").isNotNull(), double, "tour", MAX_ROUNDS)
+    state = follow(state, ["node", "kind"], ["snode", "skind"], {"d": _add}, "tour")
     return state.groupBy(F.col("node").alias("segment_id")).agg(
         F.max(F.when(F.col("kind") == 0, F.col("d"))).alias("rank_down"),
         F.max(F.when(F.col("kind") == 1, F.col("d"))).alias("rank_up"),
