@@ -195,6 +195,26 @@ def test_nearest_join_with_repeated_positions(spark):
     assert got[500] == (4, 5.0) and got[501] == (None, None)
 
 
+def test_nearest_join_sends_no_growing_table_through_the_driver(spark, monkeypatch):
+    from troutline.operators import spatial
+
+    plans = []
+
+    def seen(df, condition, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage_counting(df, condition, label)
+
+    stage_counting = spatial.stage_counting
+    monkeypatch.setattr(spatial, "stage_counting", seen)
+    p = spark.range(200).selectExpr("id AS pid", "9 AS utm_zone", "id * 10D AS px", "id * 7D AS py")
+    t = spark.range(300).selectExpr("id AS tid", "9 AS utm_zone", "id * 6D + 1 AS tx", "id * 5D AS ty")
+    found = nearest_join(p, t, "pid", "tid")
+    assert found.where("tid IS NOT NULL").count() == 200
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    # Only the coarse cells, whose number is bounded, are sent to all tasks.
+    assert plans[0].count("BroadcastHashJoin") == 1 and not any("BroadcastHashJoin" in plan for plan in plans[1:])
+
+
 def test_far_points_and_dense_clusters_meet_few_targets(spark):
     import numpy as np
 

@@ -103,13 +103,13 @@ def nearest_join(points: DataFrame, targets: DataFrame, point_id: str, target_id
     distinct_pos = points.where(located).select(pos.alias("_pos"), "utm_zone", "px", "py").distinct()
     found = _nearest_by_grid(distinct_pos, tg, "_pos", target_id)
     keyed = points.select(point_id, F.when(located, pos).alias("_pos"))
-    return keyed.join(found, "_pos", "left").select(point_id, target_id, "distance_m")
+    return keyed.join(found.hint("merge"), "_pos", "left").select(point_id, target_id, "distance_m")
 
 
 # A cell of the pyramid with so few targets is searched, not parted further.
 _LEAF_TARGETS = 16
-# Levels down to which all cells together stay under 70,000 for each zone.
-_COARSE_LEVELS = 4
+# Levels down to which all cells together stay under 4,400 for each zone.
+_COARSE_LEVELS = 3
 
 
 def _nearest_by_grid(points: DataFrame, targets: DataFrame, point_id: str, target_id: str) -> DataFrame:
@@ -118,17 +118,20 @@ def _nearest_by_grid(points: DataFrame, targets: DataFrame, point_id: str, targe
     ``points`` has ``(point_id, utm_zone, px, py)``, ``targets`` has
     ``(target_id, utm_zone, tx, ty)``. Ties go to the smaller target id; points
     whose zone has no target get nulls.
+
+    Joins with tables that grow are merge joins: such tables are many times
+    smaller on disk than as a lookup table that Spark's driver would send out.
     """
     cells, held, cell = cells_to_search(points, targets, point_id, target_id)
     d = F.sqrt((F.col("px") - F.col("tx")) ** 2 + (F.col("py") - F.col("ty")) ** 2)
     best = (
         cells.select(point_id, "px", "py", *cell)
-        .join(held, cell)
+        .join(held.hint("merge"), cell)
         .groupBy(point_id)
         .agg(F.min(F.struct(d.alias("d"), F.col(target_id).alias("t"))).alias("b"))
         .select(point_id, F.col("b.t").alias(target_id), F.col("b.d").alias("distance_m"))
     )
-    return points.select(point_id).join(best, point_id, "left")
+    return points.select(point_id).join(best.hint("merge"), point_id, "left")
 
 
 def cells_to_search(
@@ -171,7 +174,7 @@ def cells_to_search(
     coarse = F.col("level") <= _COARSE_LEVELS
     known = pyramid.select(*cell, "one")
     to_one = F.hypot(F.col("px") - F.col("one.tx"), F.col("py") - F.col("one.ty"))
-    bounds = own.where(coarse).join(F.broadcast(known.where(coarse)), cell).unionByName(own.where(~coarse).join(known.where(~coarse), cell))
+    bounds = own.where(coarse).join(F.broadcast(known.where(coarse)), cell).unionByName(own.where(~coarse).join(known.where(~coarse).hint("merge"), cell))
     bounds = bounds.groupBy(point_id, "utm_zone", "px", "py").agg(F.min(to_one).alias("bound"))
     # The 3 x 3 cells around a point, each as wide as the bound at least, hold all that is within it.
     level = F.greatest(F.lit(0), F.lit(depth) - F.ceil(F.log2(F.greatest("bound", F.lit(1.0))) / 2).cast("int"))
@@ -193,14 +196,14 @@ def cells_to_search(
 
     columns = [point_id, "px", "py", "bound", *cell, "n", "one"]
     crowded = (F.col("n") > _LEAF_TARGETS) & (F.col("level") < depth)
-    cells, n_crowded = stage_counting(within(near.join(pyramid, cell).select(*columns)), crowded, "near")
+    cells, n_crowded = stage_counting(within(near.join(pyramid.hint("merge"), cell).select(*columns)), crowded, "near")
     searched = cells.where(~crowded)
     while n_crowded:
         whole = cells.where(crowded).select(
             point_id, "px", "py", "bound", "utm_zone", (F.col("level") + 1).alias("level"), F.col("cx").alias("wx"), F.col("cy").alias("wy")
         )
         parts = pyramid.withColumns({"wx": F.floor(F.col("cx") / 4), "wy": F.floor(F.col("cy") / 4)})
-        opened = whole.join(parts, ["level", "utm_zone", "wx", "wy"]).select(*columns)
+        opened = whole.join(parts.hint("merge"), ["level", "utm_zone", "wx", "wy"]).select(*columns)
         cells, n_crowded = stage_counting(within(opened), crowded, "near")
         searched = searched.unionByName(cells.where(~crowded))
 
