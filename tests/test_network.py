@@ -55,6 +55,14 @@ def test_subtree_sums_on_a_small_forest(spark):
     assert sums == {1: 10.0, 2: 6.0, 3: 3.0, 4: 4.0, 10: 21.0, 11: 11.0, 99: 99.0}
 
 
+def test_subtree_sums_shuffle_the_tour_once(spark):
+    ranked = spark.createDataFrame([(1, 1, 4, 1, 2.0), (2, 1, 3, 2, 3.0)], "segment_id long, outlet_id long, rank_down long, rank_up long, v double")
+    sums = subtree_sums(ranked, ["v"])
+    assert {r.segment_id: r.up_v for r in sums.collect()} == {1: 5.0, 2: 3.0}
+    # One window for the running sums over all segments, one for the few bucket totals.
+    assert sums._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
+
+
 def test_long_paths_store_a_few_times_their_rows(spark, monkeypatch):
     # One river of 3,000 segments with a side stream at every third.
     below = {i: i - 1 if i else None for i in range(3000)} | {10_000 + i: i for i in range(0, 3000, 3)}

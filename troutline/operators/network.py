@@ -222,9 +222,10 @@ def subtree_sums(ranked: DataFrame, values: list[str], bucket: int = 1 << 16) ->
         "segment_id", "outlet_id", F.col("rank_up").alias("r"), F.lit(1).alias("kind"), *[F.lit(0.0).alias(v) for v in values]
     )
     ev = ev_down.unionByName(ev_up).withColumn("b", (F.col("r") / F.lit(bucket)).cast("long"))
+    # Added up before the running sums: one row per bucket is shuffled, not every event again.
+    totals = ev.groupBy("outlet_id", "b").agg(*[F.sum(v).alias(v) for v in values])
     w_in = Window.partitionBy("outlet_id", "b").orderBy("r").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ev = ev.select("segment_id", "outlet_id", "kind", "r", "b", *[F.sum(v).over(w_in).alias(v) for v in values])
-    totals = ev.groupBy("outlet_id", "b").agg(*[F.max(F.struct("r", v))[v].alias(v) for v in values])
     w_off = Window.partitionBy("outlet_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("outlet_id", "b", *[F.coalesce(F.sum(v).over(w_off), F.lit(0.0)).alias(f"_o_{v}") for v in values])
     q = ev.join(offsets, ["outlet_id", "b"]).select(
