@@ -63,6 +63,15 @@ def test_subtree_sums_shuffle_the_tour_once(spark):
     assert sums._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
 
 
+def test_barrier_network_stores_what_its_sums_need(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(N, "stage", lambda df: stored.append(df.columns) or df)
+    tables = data_dir("sf0.001")
+    N._build_barrier_network(spark, tables, N._model_crossings(spark, tables))
+    (columns,) = stored
+    assert len(columns) <= 12 and not {"wscode", "lake_ha", "km_0_3", "path_m"} & set(columns)
+
+
 def test_long_paths_store_a_few_times_their_rows(spark, monkeypatch):
     # One river of 3,000 segments with a side stream at every third.
     below = {i: i - 1 if i else None for i in range(3000)} | {10_000 + i: i for i in range(0, 3000, 3)}

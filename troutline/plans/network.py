@@ -194,6 +194,8 @@ def barrier_network(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 
 def _build_barrier_network(spark: SparkSession, tables_dir: str, x: DataFrame) -> DataFrame:
     p = _habitat_values(network_index(spark, tables_dir), _report_threshold(spark, tables_dir))
+    # Every segment is shuffled and stored below, with these columns only.
+    p = p.select("segment_id", "parent", "outlet_id", "rank_down", "rank_up", "total_km")
     per_seg = (
         x.where(F.col("barrier_status").isin(*BARRIER_STATUSES))
         .groupBy("segment_id")
@@ -221,7 +223,7 @@ def _build_barrier_network(spark: SparkSession, tables_dir: str, x: DataFrame) -
         ).alias("km_below"),
         (F.col("up_n_barriers") - F.col("n_barriers")).cast("bigint").alias("n_up_barriers"),
     )
-    below = seg.select("segment_id", "parent").join(
+    below = p.select("segment_id", "parent").join(
         nb.select(F.col("segment_id").alias("parent"), F.col("marked_below").alias("barrier_below")), "parent", "left"
     ).select("segment_id", "barrier_below")
     return seg.join(below, "segment_id")
