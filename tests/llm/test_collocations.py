@@ -76,3 +76,16 @@ def test_full_bitmaps_hide_nothing(spark):
 
 def test_empty_table(spark):
     assert found(spark.createDataFrame([], SCHEMA)) == set()
+
+
+def test_short_rows_are_shuffled(spark):
+    texts = spark.createDataFrame([("one two. Two one two", "en")], "text string, lang string")
+    assert C._frequent_keys(texts, 1, [], 1).where("key NOT BETWEEN 0 AND (1L << 40) - 1").isEmpty()
+    plan = C.phrase_counts(texts, 1)._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(lang#\d+, phrase#\d+", plan)
+
+
+def test_rare_broken_words(spark):
+    # Made up: bytes that are no UTF-8, in a word that is too rare to be written out.
+    df = spark.createDataFrame([(b"a b a b x\xff\xfe y",), (b"A b",)], "raw binary").selectExpr("cast(raw AS string) AS text", "'en' AS lang")
+    assert found(df, least=2) == {("en", 1, "a b", 3, 3, 3, 8, 2666)}

op12_collocations: count phrases with shorter rows, spelled by column

Symptom: CPU time and shuffle grow faster than the texts, because more phrases reach the minimum count as texts are added.
Evidence: From 0.10 to 0.51 GB CPU seconds grew with power 1.18 and moved data with 1.24. Half of the task time went to the last pass, which built a Python list for each of 48 million phrases and shuffled arrays of words; the passes before it shuffle 64-bit random keys.
Fix: The last pass spells phrases with Arrow column functions and groups them as one string. The earlier passes count by 40 bits of a key, still more than the bitmap they fill; phrases that share them go on to the last pass, which tells them apart by their words.
Effect: at 0.6 GB of input CPU 1192 -> 875 s, shuffle 1.01 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 12864 -> 6918 s, shuffle 13.98 -> 10.74 GB, spill 9.83 -> 6.56 GB, read 30.50 -> 30.49 GB, longest task 224 -> 75 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 442 -> 453 s, shuffle 0.25 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -26,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ LONGEST = 5
 # Most bits of a bitmap of possibly frequent phrases, 128 MB, and bits wanted for each phrase.
 FILTER_BITS, BITS_EACH = 1 << 30, 32
 CHUNK_BYTES = 1 << 20
+# Phrases are first counted by these bits of their keys: more than a bitmap tells
+# apart, and fewer bytes to shuffle. Phrases that share them are let through together.
+_COUNTED = np.uint64((1 << 40) - 1)
 BREAK = re.compile(rb"[.,;:!?\n-\r]")
 
 # A byte's part in a word: 0 letter or other sign, 1 blank, 2 break between pieces.
@@ -46,6 +50,8 @@ _KIND[list(b" \t")] = 1
 _KIND[list(b".,;:!?\n\x0b\x0c\r")] = 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# Small letters, and blanks for all that parts words.
+_SPELLED = np.where(_KIND == 0, _LOWER, 32).astype(np.uint8).tobytes()
 _CODES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
@@ -151,7 +157,7 @@ def _frequent_keys(texts: DataFrame, length: int, filters: list[str], least: int
         for chunk in _chunks(batches):
             for size, _, keys in _Words(*chunk).phrases(passed, length):
                 if size == length:
-                    found, n = np.unique(keys, return_counts=True)
+                    found, n = np.unique(keys & _COUNTED, return_counts=True)
                     yield [found.view(np.int64), n]
 
     counts = map_batches(texts, make, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
@@ -188,20 +194,21 @@ def phrase_counts(texts: DataFrame, least: int, filter_bits: int = FILTER_BITS)
         for data, begins, langs in _chunks(batches):
             words = _Words(data, begins, langs)
             totals = np.bincount(words.lang, minlength=len(words.names))
-            out = [(words.names[i], [], int(n)) for i, n in enumerate(totals) if n]
-            data = data.lower()  # of bytes: A to Z only
+            yield [words.names, [""] * len(totals), totals]
+            names, spelled = pa.array(words.names), pa.array(data.translate(_SPELLED).split(), pa.binary())
             for length, at, keys in words.phrases(passed, LONGEST):
                 if length < LONGEST:
                     good = passed(length, keys)
                     at, keys = at[good], keys[good]
                 _, first, n = np.unique(keys, return_index=True, return_counts=True)
-                for i, count in zip(at[first].tolist(), n.tolist()):
-                    spans = zip(words.start[i : i + length].tolist(), words.end[i : i + length].tolist())
-                    out.append((words.names[words.lang[i]], [data[a:b].decode() for a, b in spans], count))
-            yield [list(column) for column in zip(*out)] if out else [[], [], []]
-
-    rows = map_batches(texts, make, "lang string, words array<string>, n bigint")
-    return rows.groupBy("lang", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.size("words") == 0))
+                first = at[first]
+                phrase = pc.binary_join_element_wise(*[spelled.take(pa.array(first + i)) for i in range(length)], b" ")
+                yield [names.take(pa.array(words.lang[first])), phrase.cast(pa.string()), n]
+
+    # One string for a phrase is shorter to shuffle than an array; no word holds a blank.
+    rows = map_batches(texts, make, "lang string, phrase string, n bigint").where("n > 0")
+    counts = rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+    return counts.select("lang", F.filter(F.split("phrase", " "), lambda word: word != "").alias("words"), "n")
 
 
 def _beginnings(counts: DataFrame, words: str, name: str) -> DataFrame:
