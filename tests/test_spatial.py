@@ -195,6 +195,17 @@ def test_nearest_join_with_repeated_positions(spark):
     assert got[500] == (4, 5.0) and got[501] == (None, None)
 
 
+def test_nearest_join_reads_its_inputs_once(spark):
+    nothing = [(7, None, 1.0, 1.0), (8, 9, None, 1.0), (9, 11, 5.0, 5.0)]  # no zone, no position, no target in the zone
+    p = spark.createDataFrame([(1, 9, 0.0, 0.0), (1, 9, 0.0, 0.0), (2, 9, -0.0, 0.0), *nothing], "pid long, utm_zone int, px double, py double")
+    t = spark.createDataFrame([(5, 9, 3.0, 4.0), (4, 9, -3.0, 4.0), (3, None, 0.0, 0.0)], "tid long, utm_zone int, tx double, ty double")
+    found = nearest_join(p, t, "pid", "tid")
+    want = [(1, 4, 5.0), (1, 4, 5.0), (2, 4, 5.0), (7, None, None), (8, None, None), (9, None, None)]
+    assert sorted(map(tuple, found.collect())) == want
+    # The search itself works on stored positions, so only the last join reads the points again.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
 def test_nearest_join_sends_no_growing_table_through_the_driver(spark, monkeypatch):
     from troutline.operators import spatial
 

nearest_modelled_crossing: join only cells within reach, in narrower rows

Symptom: The job shuffles about 20 times what it reads.
Evidence: On 0.02 GB it wrote 455 MB of shuffle. All nine cells around each position went into the join with the pyramid of targets, most of them beyond the bound already known; rows then carried a sample target through the windows, and positions were made distinct anew for each step.
Fix: Cells out of reach are dropped before the join. A sample target tightens the bound as soon as it is met and is not carried on. Distinct positions and targets are stored once, and a second join back to the positions is gone.
Effect: at 1 GB of input CPU 970 -> 864 s, shuffle 5.51 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.83 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 906 -> 503 MB; at 6 GB of input CPU 4074 -> 3324 s, shuffle 31.22 -> 21.12 GB, spill 2.87 -> 2.35 GB, read 5.37 -> 4.37 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 1242 -> 1208 MB; with hot keys, at 1 GB of input CPU 969 -> 942 s, shuffle 5.51 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.83 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 906 -> 503 MB.

@@ -93,14 +93,15 @@ def nearest_join(points: DataFrame, targets: DataFrame, point_id: str, target_id
     Exact duplicates are searched once, so many rows at one position never
     multiply the candidate pairs of a grid block: targets at one position
     keep the smallest id (the tie-break below), and points at one position
-    share one search whose result is joined back to each of them. Points
-    without a position get nulls. See ``_nearest_by_grid`` for the search.
+    share one search whose result is joined back to each of them. Both are
+    stored once for the steps of the search. Points without a position, or in a
+    zone without targets, get nulls. See ``_nearest_by_grid`` for the search.
     """
     have = F.col("utm_zone").isNotNull() & F.col("tx").isNotNull() & F.col("ty").isNotNull()
-    tg = targets.where(have).groupBy("utm_zone", "tx", "ty").agg(F.min(target_id).alias(target_id))
+    tg = stage(targets.where(have).groupBy("utm_zone", "tx", "ty").agg(F.min(target_id).alias(target_id)), "targets")
     pos = F.struct("utm_zone", "px", "py")
     located = F.col("utm_zone").isNotNull() & F.col("px").isNotNull() & F.col("py").isNotNull()
-    distinct_pos = points.where(located).select(pos.alias("_pos"), "utm_zone", "px", "py").distinct()
+    distinct_pos = stage(points.where(located).select("utm_zone", "px", "py").distinct(), "positions").withColumn("_pos", pos)
     found = _nearest_by_grid(distinct_pos, tg, "_pos", target_id)
     keyed = points.select(point_id, F.when(located, pos).alias("_pos"))
     return keyed.join(found.hint("merge"), "_pos", "left").select(point_id, target_id, "distance_m")
@@ -117,21 +118,20 @@ def _nearest_by_grid(points: DataFrame, targets: DataFrame, point_id: str, targe
 
     ``points`` has ``(point_id, utm_zone, px, py)``, ``targets`` has
     ``(target_id, utm_zone, tx, ty)``. Ties go to the smaller target id; points
-    whose zone has no target get nulls.
+    whose zone has no target are left out.
 
     Joins with tables that grow are merge joins: such tables are many times
     smaller on disk than as a lookup table that Spark's driver would send out.
     """
     cells, held, cell = cells_to_search(points, targets, point_id, target_id)
     d = F.sqrt((F.col("px") - F.col("tx")) ** 2 + (F.col("py") - F.col("ty")) ** 2)
-    best = (
+    return (
         cells.select(point_id, "px", "py", *cell)
         .join(held.hint("merge"), cell)
         .groupBy(point_id)
         .agg(F.min(F.struct(d.alias("d"), F.col(target_id).alias("t"))).alias("b"))
         .select(point_id, F.col("b.t").alias(target_id), F.col("b.d").alias("distance_m"))
     )
-    return points.select(point_id).join(best.hint("merge"), point_id, "left")
 
 
 def cells_to_search(
@@ -167,7 +167,7 @@ def cells_to_search(
         return rows.withColumns({"cx": F.floor((F.col(x) - x0) / size), "cy": F.floor((F.col(y) - y0) / size)})
 
     held = on_all_levels(targets, "tx", "ty")
-    pyramid = held.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(target_id, "tx", "ty")).alias("one"))
+    pyramid = held.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("tx", "ty")).alias("one"))
     pyramid = stage(pyramid, "pyramid")
 
     own = on_all_levels(wanted, "px", "py")
@@ -188,15 +188,16 @@ def cells_to_search(
         low = F.col(index) * size + origin
         return F.greatest(low - F.col(position), F.col(position) - low - size, F.lit(0.0))
 
+    # Rounding must not part a target from its cell.
+    reached = F.hypot(gap("px", x0, "cx"), gap("py", y0, "cy")) <= F.col("bound") * (1 + 1e-9) + 1e-6
+
     def within(df: DataFrame) -> DataFrame:
-        """Cells that may hold a point's nearest target; rounding must not part a target from its cell."""
-        tightest = F.min(F.least("bound", to_one)).over(Window.partitionBy(point_id))
-        reach = F.hypot(gap("px", x0, "cx"), gap("py", y0, "cy"))
-        return df.withColumn("bound", tightest).where(reach <= F.col("bound") * (1 + 1e-9) + 1e-6)
+        """Cells that may hold a point's nearest target, by the tightest bound any of its cells gives."""
+        return df.withColumn("bound", F.min("bound").over(Window.partitionBy(point_id))).where(reached)
 
-    columns = [point_id, "px", "py", "bound", *cell, "n", "one"]
+    columns = [point_id, "px", "py", F.least("bound", to_one).alias("bound"), *cell, "n"]
     crowded = (F.col("n") > _LEAF_TARGETS) & (F.col("level") < depth)
-    cells, n_crowded = stage_counting(within(near.join(pyramid.hint("merge"), cell).select(*columns)), crowded, "near")
+    cells, n_crowded = stage_counting(within(near.where(reached).join(pyramid.hint("merge"), cell).select(*columns)), crowded, "near")
     searched = cells.where(~crowded)
     while n_crowded:
         whole = cells.where(crowded).select(
